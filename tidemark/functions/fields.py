@@ -1,8 +1,12 @@
-"""Coercion and checks of single event fields, as (value, error) column pairs.
-
-Every function takes the Variant value of one JSON field (SQL NULL when the
-key is absent) and returns two columns: the typed value, NULL on error, and
-the error code, NULL when the field passes.
+"""Coercion and checks of single event fields.
+
+Each field is described by columns computed once in an earlier projection
+(see ``tidemark.operators.validate``): its JSON type (``kind``, from
+``schema_of_variant``: SQL NULL when the key is absent, ``VOID`` for JSON
+null), its text, its trimmed text and its value read as a 64-bit integer and
+as a double. The functions below combine those into the typed value and the
+error code of the field; the value is NULL on error, the error is NULL when
+the field passes.
 """
 
 from __future__ import annotations
@@ -12,121 +16,94 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import as_string, json_type
-from tidemark.functions.timestamps import parse_time_text, strip_text
-
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
-def _is_null_or_absent(kind: Column) -> Column:
+def absent_or_null(kind: Column) -> Column:
     return kind.isNull() | (kind == "VOID")
 
 
-def _is_number(kind: Column) -> Column:
+def is_number(kind: Column) -> Column:
     return (kind == "BIGINT") | kind.startswith("DECIMAL") | (kind == "DOUBLE")
 
 
-def required_string(value: Column, name: str) -> tuple[Column, Column]:
-    """A present, non-null JSON string, kept exactly as sent (after unescaping)."""
-    kind = json_type(value)
-    error = (
-        F.when(_is_null_or_absent(kind), F.lit(f"{name}:missing"))
-        .when(kind != "STRING", F.lit(f"{name}:invalid"))
-    )
-    return F.when(error.isNull(), as_string(value)), error
+def required_string_error(kind: Column, name: str) -> Column:
+    """A present, non-null JSON string is required; it is kept exactly as sent."""
+    return F.when(absent_or_null(kind), F.lit(f"{name}:missing")).when(kind != "STRING", F.lit(f"{name}:invalid"))
 
 
-def event_time(value: Column, name: str = "timestamp") -> tuple[Column, Column]:
-    """A required time string in one of the accepted forms, as a UTC timestamp."""
-    kind = json_type(value)
-    parsed = parse_time_text(as_string(value))
-    error = (
-        F.when(_is_null_or_absent(kind), F.lit(f"{name}:missing"))
-        .when(kind != "STRING", F.lit(f"{name}:invalid"))
-        .when(parsed.isNull(), F.lit(f"{name}:invalid"))
+def required_time_error(kind: Column, parsed: Column, name: str = "timestamp") -> Column:
+    """A present time string in an accepted form is required."""
+    return (
+        F.when(absent_or_null(kind), F.lit(f"{name}:missing"))
+        .when((kind != "STRING") | parsed.isNull(), F.lit(f"{name}:invalid"))
     )
-    return F.when(error.isNull(), parsed), error
 
 
-def member(value: Column, members: Sequence[str], name: str, required: bool) -> tuple[Column, Column]:
-    """Exact, case-sensitive membership of a string in a fixed list."""
-    kind = json_type(value)
-    text = as_string(value)
+def member_error(kind: Column, text: Column, members: Sequence[str], name: str, required: bool) -> Column:
+    """Exact, case-sensitive membership of a JSON string in a fixed list."""
     ok = (kind == "STRING") & text.isin(*members)
     missing = F.lit(f"{name}:missing") if required else F.lit(None).cast("string")
-    error = (
-        F.when(_is_null_or_absent(kind), missing)
-        .when(~ok, F.lit(f"{name}:invalid"))
-    )
-    return F.when(ok, text), error
+    return F.when(absent_or_null(kind), missing).when(~ok, F.lit(f"{name}:invalid"))
 
 
-def latency(value: Column, name: str = "latency_ms") -> tuple[Column, Column]:
-    """Latency in whole milliseconds.
+def latency_value(kind: Column, as_long: Column, as_double: Column, trimmed: Column, digits: Column) -> Column:
+    """Latency in whole milliseconds, NULL when absent, null, empty or invalid.
 
-    JSON null or absence gives NULL. Integers are kept, numbers with a zero
-    fraction give that integer, true and false give 1 and 0. Text is trimmed,
-    empty text gives NULL, one trailing lower-case ``ms`` is dropped and the
-    rest, trimmed again, must be a signed ASCII integer within 64 bits.
+    Integers are kept, numbers with a zero fraction give that integer, true
+    and false give 1 and 0. Text is trimmed, one trailing lower-case ``ms`` is
+    dropped and the rest (``digits``, trimmed again) must be a signed ASCII
+    integer within 64 bits.
     """
-    kind = json_type(value)
-    as_long = F.try_variant_get(value, "$", "bigint")
-    as_double = F.try_variant_get(value, "$", "double")
-    text = strip_text(as_string(value))
-    digits = strip_text(F.regexp_replace(text, "ms$", ""))
-    from_text = F.when(digits.rlike(INTEGER_TEXT), digits.try_cast("bigint"))
-    parsed = (
+    return (
         F.when(kind == "BIGINT", as_long)
-        .when(_is_number(kind) & (as_double == as_long.cast("double")), as_long)
+        .when(is_number(kind) & (as_double == as_long.cast("double")), as_long)
         .when(kind == "BOOLEAN", as_long)
-        .when((kind == "STRING") & (text != ""), from_text)
+        .when((kind == "STRING") & digits.rlike(INTEGER_TEXT), digits.try_cast("bigint"))
     )
-    passes_as_null = _is_null_or_absent(kind) | ((kind == "STRING") & (text == ""))
-    error = F.when(~passes_as_null & parsed.isNull(), F.lit(f"{name}:invalid"))
-    return F.when(error.isNull(), parsed), error
 
 
-def status_code(value: Column, low: int = 100, high: int = 599, name: str = "status_code") -> tuple[Column, Column]:
-    """HTTP status as an integer in ``[low, high]``.
+def latency_error(kind: Column, trimmed: Column, value: Column, name: str = "latency_ms") -> Column:
+    passes_as_null = absent_or_null(kind) | ((kind == "STRING") & (trimmed == ""))
+    return F.when(~passes_as_null & value.isNull(), F.lit(f"{name}:invalid"))
 
-    JSON null or absence gives NULL. Numbers truncate toward zero, true and
-    false count as 1 and 0, text must be a signed ASCII integer after
-    trimming. A well-formed integer outside the range is out of range.
-    """
-    kind = json_type(value)
-    as_long = F.try_variant_get(value, "$", "bigint")
-    as_double = F.try_variant_get(value, "$", "double")
-    digits = strip_text(as_string(value))
-    text_ok = (kind == "STRING") & digits.rlike(INTEGER_TEXT)
-    parsed = (
-        F.when(_is_number(kind) | (kind == "BOOLEAN"), as_long)
-        .when(text_ok, digits.try_cast("bigint"))
+
+def status_value(kind: Column, as_long: Column, trimmed: Column) -> Column:
+    """Status as a 64-bit integer before the range check: numbers truncate
+    toward zero, true and false count as 1 and 0, text must be a signed ASCII
+    integer after trimming."""
+    return (
+        F.when(is_number(kind) | (kind == "BOOLEAN"), as_long)
+        .when((kind == "STRING") & trimmed.rlike(INTEGER_TEXT), trimmed.try_cast("bigint"))
     )
+
+
+def status_error(
+    kind: Column,
+    as_double: Column,
+    trimmed: Column,
+    value: Column,
+    low: int = 100,
+    high: int = 599,
+    name: str = "status_code",
+) -> Column:
     # A finite number or integer text too large for 64 bits is still an
     # integer, just far outside the range.
-    huge = (
-        (_is_number(kind) & as_long.isNull() & ~F.isnan(as_double) & (F.abs(as_double) < F.lit(float("inf"))))
-        | (text_ok & parsed.isNull())
+    huge = (is_number(kind) & value.isNull() & (F.abs(as_double) < F.lit(float("inf")))) | (
+        (kind == "STRING") & trimmed.rlike(INTEGER_TEXT) & value.isNull()
     )
-    well_formed = parsed.isNotNull() | huge
-    error = (
-        F.when(_is_null_or_absent(kind), F.lit(None).cast("string"))
-        .when(~well_formed, F.lit(f"{name}:invalid"))
-        .when(huge | ~parsed.between(low, high), F.lit(f"{name}:out_of_range"))
+    return (
+        F.when(absent_or_null(kind), F.lit(None).cast("string"))
+        .when(value.isNull() & ~huge, F.lit(f"{name}:invalid"))
+        .when(huge | ~value.between(low, high), F.lit(f"{name}:out_of_range"))
     )
-    return F.when(error.isNull() & ~_is_null_or_absent(kind), parsed), error
 
 
-def lineage_time(value: Column, default: Column, name: str = "processed_at") -> tuple[Column, Column]:
-    """A supplied processing time, parsed like event times; absent gives ``default``."""
-    kind = json_type(value)
-    parsed = parse_time_text(as_string(value))
-    error = F.when(kind.isNotNull() & ((kind != "STRING") | parsed.isNull()), F.lit(f"{name}:invalid"))
-    return F.when(error.isNull(), F.when(kind.isNull(), default).otherwise(parsed)), error
+def lineage_time_error(kind: Column, parsed: Column, name: str = "processed_at") -> Column:
+    """A supplied processing time must be a time string in an accepted form."""
+    return F.when(kind.isNotNull() & ((kind != "STRING") | parsed.isNull()), F.lit(f"{name}:invalid"))
 
 
-def lineage_name(value: Column, default: Column, name: str = "processed_by") -> tuple[Column, Column]:
-    """A supplied processor name; absent gives ``default``."""
-    kind = json_type(value)
-    error = F.when(kind.isNotNull() & (kind != "STRING"), F.lit(f"{name}:invalid"))
-    return F.when(error.isNull(), F.when(kind.isNull(), default).otherwise(as_string(value))), error
+def lineage_name_error(kind: Column, name: str = "processed_by") -> Column:
+    """A supplied processor name must be a JSON string."""
+    return F.when(kind.isNotNull() & (kind != "STRING"), F.lit(f"{name}:invalid"))

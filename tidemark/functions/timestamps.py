@@ -11,6 +11,12 @@ Two forms are accepted after trimming white space:
   are converted to UTC.
 
 Anything else, including impossible calendar dates or times, gives NULL.
+
+The work is split in two steps so that each regular expression runs once per
+value: ``time_parts`` turns the text into an array of its eight parts (year,
+month, day, hour, minute, second, fraction, zone), and ``time_from_parts``
+builds the timestamp from that array. Callers put the two steps in separate
+projections.
 """
 
 from __future__ import annotations
@@ -23,6 +29,7 @@ TRIM_PATTERN = r"(?U)^\s+|\s+$"
 
 # Day-first form: day, month, year, hour, minute, second.
 SLASH_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})\s+(\d{1,2}):(\d{1,2}):(\d{1,2})$"
+SLASH_PARTS = "$3|$2|$1|$4|$5|$6||"
 
 # ISO form. Group 2 is the date separator and group 6 the time separator, each
 # reused by a back-reference so that a date or a time is either fully extended
@@ -33,6 +40,7 @@ ISO_PATTERN = (
     r"(?:[T ](\d{2})(:?)(\d{2})(?:\6(\d{2})(?:[.,](\d+))?)?"
     r"(Z|[+-]\d{2}(?::?\d{2})?)?)?$"
 )
+ISO_PARTS = "$1|$3|$4|$5|$7|$8|$9|$10"
 
 
 def strip_text(text: Column) -> Column:
@@ -40,48 +48,53 @@ def strip_text(text: Column) -> Column:
     return F.regexp_replace(text, TRIM_PATTERN, "")
 
 
-def _int(text: Column) -> Column:
-    return F.when(text != "", text.cast("int"))
+def time_parts(trimmed: Column) -> Column:
+    """The eight text parts of a trimmed time value, or NULL when it has
+    neither accepted shape."""
 
+    def parts(pattern: str, layout: str) -> Column:
+        return F.when(
+            trimmed.rlike(pattern), F.split(F.regexp_replace(trimmed, pattern, layout), r"\|", -1)
+        )
 
-def _utc_timestamp(year, month, day, hour, minute, second, micros) -> Column:
-    seconds = (second.cast("decimal(16,6)") + micros.cast("decimal(16,6)") / F.lit(1_000_000)).cast(
-        "decimal(8,6)"
-    )
-    valid = (year >= 1) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(valid, F.try_make_timestamp(year, month, day, hour, minute, seconds, F.lit("UTC")))
-
-
-def _slash(text: Column) -> Column:
-    part = [_int(F.regexp_extract(text, SLASH_PATTERN, i)) for i in range(1, 7)]
-    day, month, year, hour, minute, second = part
-    return _utc_timestamp(year, month, day, hour, minute, second, F.lit(0))
-
-
-def _iso(text: Column) -> Column:
-    def grp(i: int) -> Column:
-        return F.regexp_extract(text, ISO_PATTERN, i)
-
-    year, month, day = _int(grp(1)), _int(grp(3)), _int(grp(4))
-    hour = F.coalesce(_int(grp(5)), F.lit(0))
-    minute = F.coalesce(_int(grp(7)), F.lit(0))
-    second = F.coalesce(_int(grp(8)), F.lit(0))
-    micros = F.coalesce(_int(F.rpad(F.substring(grp(9), 1, 6), 6, "0")), F.lit(0))
-    zone = grp(10)
-    zone_digits = F.regexp_replace(zone, r"[+\-:Z]", "")
-    zone_hours = F.coalesce(_int(F.substring(zone_digits, 1, 2)), F.lit(0))
-    zone_minutes = F.coalesce(_int(F.substring(zone_digits, 3, 2)), F.lit(0))
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = sign * (zone_hours * 60 + zone_minutes)
-    local = _utc_timestamp(year, month, day, hour, minute, second, micros)
-    zone_ok = (zone_hours <= 23) & (zone_minutes <= 59)
-    return F.when(
-        zone_ok & local.isNotNull(),
-        F.timestamp_micros(F.unix_micros(local) - offset_minutes.cast("long") * F.lit(60_000_000)),
+    return F.when(trimmed.contains("/"), parts(SLASH_PATTERN, SLASH_PARTS)).otherwise(
+        parts(ISO_PATTERN, ISO_PARTS)
     )
 
 
-def parse_time_text(text: Column) -> Column:
-    """UTC timestamp of a time text in one of the accepted forms, else NULL."""
-    trimmed = strip_text(text)
-    return F.when(trimmed.contains("/"), _slash(trimmed)).otherwise(_iso(trimmed))
+def _part(parts: Column, i: int) -> Column:
+    text = F.get(parts, i)
+    return F.when(text != "", text.cast("int"))
+
+
+def time_from_parts(parts: Column) -> Column:
+    """UTC timestamp from ``time_parts`` output; NULL for impossible values."""
+    year, month, day = _part(parts, 0), _part(parts, 1), _part(parts, 2)
+    hour = F.coalesce(_part(parts, 3), F.lit(0))
+    minute = F.coalesce(_part(parts, 4), F.lit(0))
+    second = F.coalesce(_part(parts, 5), F.lit(0))
+    fraction = F.get(parts, 6)
+    micros = F.when(fraction != "", F.rpad(F.substring(fraction, 1, 6), 6, "0").cast("int")).otherwise(F.lit(0))
+    zone = F.get(parts, 7)
+    # The zone is '', 'Z', '+hh', '+hhmm' or '+hh:mm'.
+    has_offset = F.length(zone) >= 3
+    zone_hours = F.when(has_offset, F.substring(zone, 2, 2).cast("int")).otherwise(F.lit(0))
+    zone_minutes = (
+        F.when(F.length(zone) == 5, F.substring(zone, 4, 2).cast("int"))
+        .when(F.length(zone) == 6, F.substring(zone, 5, 2).cast("int"))
+        .otherwise(F.lit(0))
+    )
+    sign = F.when(F.startswith(zone, F.lit("-")), F.lit(-1)).otherwise(F.lit(1))
+    offset_micros = (sign * (zone_hours * 60 + zone_minutes)).cast("long") * F.lit(60_000_000)
+    seconds = F.concat(second.cast("string"), F.lit("."), F.lpad(micros.cast("string"), 6, "0")).cast("decimal(8,6)")
+    ok = (
+        parts.isNotNull()
+        & (year >= 1)
+        & (hour <= 23)
+        & (minute <= 59)
+        & (second <= 59)
+        & (zone_hours <= 23)
+        & (zone_minutes <= 59)
+    )
+    local_micros = F.unix_micros(F.try_make_timestamp(year, month, day, hour, minute, seconds, F.lit("UTC")))
+    return F.when(ok, F.timestamp_micros(local_micros - offset_micros))

@@ -1,10 +1,18 @@
 """Validation of raw feed lines: decoding, field checks, routing and quarantine.
 
-All of it is one projection over the feed. Each line is decoded once into a
-Variant, every field is checked with built-in expressions, and the per-field
-error codes are gathered in schema order. ``valid_events`` and ``quarantine``
-are the two complementary filters of that projection, so every line lands in
-exactly one of them.
+All of it is a chain of projections over the feed, with no shuffle. Each line
+is decoded once into a Variant, every field is checked with built-in
+expressions, and the per-field error codes are gathered in schema order.
+``valid_events`` and ``quarantine`` are the two complementary filters of that
+projection, so every line lands in exactly one of them.
+
+Every expensive intermediate (the parse, each field's JSON type and text,
+trimmed text, the parts of a time value) is computed once in its own
+projection and referenced by name afterwards. Catalyst does not inline a
+non-trivial expression into a projection that references it more than once,
+so the generated code evaluates each of them a single time. The result ends
+in a fence (see ``_fence``) so that filters on the outcome do not copy the
+parse back into a predicate.
 """
 
 from __future__ import annotations
@@ -15,76 +23,112 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import fields
-from tidemark.functions.json import STATUS_OBJECT, decode_status, document, field, wrapped_parse
+from tidemark.functions.literals import string_lit, timestamp_lit
+from tidemark.functions.json import STATUS_OBJECT, as_string, decode_status, document, field, json_type, wrapped_parse
+from tidemark.functions.timestamps import strip_text, time_from_parts, time_parts
 from tidemark.schemas import DEFAULT_JOB_NAME, ERROR_FIELD_ORDER, EVENT_COLUMNS, EVENT_TYPES, SERVICES
 
-# JSON keys read from a line. The event time may come under either key; the
-# first one present wins, even when its value is null or bad.
-_KEYS = (
-    "event_id",
-    "timestamp",
-    "event_ts",
-    "service",
-    "event_type",
-    "latency_ms",
-    "status_code",
-    "user_id",
-    "processed_at",
-    "processed_by",
-)
-
-
-def _lit_ts(run_ts: dt.datetime | Column) -> Column:
-    if isinstance(run_ts, Column):
-        return run_ts.cast("timestamp")
-    if run_ts.tzinfo is None:
-        run_ts = run_ts.replace(tzinfo=dt.UTC)
-    return F.lit(run_ts).cast("timestamp")
-
-
-def _lit_name(job_name: str | Column) -> Column:
-    return job_name if isinstance(job_name, Column) else F.lit(job_name)
+_FIELDS = ERROR_FIELD_ORDER  # the nine checked fields, in error-list order
 
 
 def decode_lines(feed: DataFrame, raw: str = "raw") -> DataFrame:
-    """Add ``decode_status`` ('object', 'json:malformed', 'json:not_object')
-    and the decoded Variant fields ``_v_<key>`` to every line."""
+    """Add ``decode_status`` ('object', 'json:malformed' or 'json:not_object')
+    and, for objects, the Variant value ``_v_<field>`` of each checked field.
+
+    The time field is the key ``timestamp`` when present, even if its value
+    is null or bad, and ``event_ts`` otherwise.
+    """
     wrapped = feed.select("*", wrapped_parse(F.col(raw)).alias("_wrapped"))
     decoded = wrapped.select(
-        "*",
+        *feed.columns,
         decode_status(F.col(raw), F.col("_wrapped")).alias("decode_status"),
         document(F.col("_wrapped")).alias("_doc"),
-    ).drop("_wrapped")
+    )
+    doc = F.col("_doc")
+    is_object = F.col("decode_status") == STATUS_OBJECT
+    values = {f: field(doc, f) for f in _FIELDS if f != "timestamp"}
+    values["timestamp"] = F.coalesce(field(doc, "timestamp"), field(doc, "event_ts"))
     return decoded.select(
-        [c for c in decoded.columns if c != "_doc"]
-        + [
-            F.when(F.col("decode_status") == STATUS_OBJECT, field(F.col("_doc"), key)).alias(f"_v_{key}")
-            for key in _KEYS
-        ]
+        *feed.columns,
+        "decode_status",
+        *[F.when(is_object, values[f]).alias(f"_v_{f}") for f in _FIELDS],
     )
 
 
 def check_fields(decoded: DataFrame, run_ts: dt.datetime | Column, job_name: str | Column) -> DataFrame:
     """Add the typed event columns and one ``<field>_error`` column per field."""
-    v = {key: F.col(f"_v_{key}") for key in _KEYS}
-    time_value = F.coalesce(v["timestamp"], v["event_ts"])
-    pairs = {
-        "event_id": fields.required_string(v["event_id"], "event_id"),
-        "timestamp": fields.event_time(time_value, "timestamp"),
-        "service": fields.member(v["service"], SERVICES, "service", required=False),
-        "event_type": fields.member(v["event_type"], EVENT_TYPES, "event_type", required=True),
-        "latency_ms": fields.latency(v["latency_ms"]),
-        "status_code": fields.status_code(v["status_code"]),
-        "user_id": fields.required_string(v["user_id"], "user_id"),
-        "processed_at": fields.lineage_time(v["processed_at"], _lit_ts(run_ts)),
-        "processed_by": fields.lineage_name(v["processed_by"], _lit_name(job_name)),
+    base = [c for c in decoded.columns if not c.startswith("_")]
+    v = {f: F.col(f"_v_{f}") for f in _FIELDS}
+
+    # JSON type and text of every field, and numeric readings where needed.
+    s = decoded.select(
+        *base,
+        *[json_type(v[f]).alias(f"_k_{f}") for f in _FIELDS],
+        *[as_string(v[f]).alias(f"_s_{f}") for f in _FIELDS],
+        *[F.try_variant_get(v[f], "$", "bigint").alias(f"_l_{f}") for f in ("latency_ms", "status_code")],
+        *[F.try_variant_get(v[f], "$", "double").alias(f"_d_{f}") for f in ("latency_ms", "status_code")],
+    )
+    k = {f: F.col(f"_k_{f}") for f in _FIELDS}
+    text = {f: F.col(f"_s_{f}") for f in _FIELDS}
+    trimmed_fields = ("timestamp", "latency_ms", "status_code", "processed_at")
+    s = s.select("*", *[strip_text(text[f]).alias(f"_t_{f}") for f in trimmed_fields])
+    t = {f: F.col(f"_t_{f}") for f in trimmed_fields}
+    s = s.select(
+        "*",
+        time_parts(t["timestamp"]).alias("_p_timestamp"),
+        time_parts(t["processed_at"]).alias("_p_processed_at"),
+        strip_text(F.regexp_replace(t["latency_ms"], "ms$", "")).alias("_digits_latency_ms"),
+    )
+    s = s.select(
+        "*",
+        time_from_parts(F.col("_p_timestamp")).alias("_ts_timestamp"),
+        time_from_parts(F.col("_p_processed_at")).alias("_ts_processed_at"),
+        fields.latency_value(
+            k["latency_ms"],
+            F.col("_l_latency_ms"),
+            F.col("_d_latency_ms"),
+            t["latency_ms"],
+            F.col("_digits_latency_ms"),
+        ).alias("_val_latency_ms"),
+        fields.status_value(k["status_code"], F.col("_l_status_code"), t["status_code"]).alias(
+            "_val_status_code"
+        ),
+    )
+    ts, val = F.col("_ts_timestamp"), {f: F.col(f"_val_{f}") for f in ("latency_ms", "status_code")}
+    errors = {
+        "event_id": fields.required_string_error(k["event_id"], "event_id"),
+        "timestamp": fields.required_time_error(k["timestamp"], ts, "timestamp"),
+        "service": fields.member_error(k["service"], text["service"], SERVICES, "service", required=False),
+        "event_type": fields.member_error(
+            k["event_type"], text["event_type"], EVENT_TYPES, "event_type", required=True
+        ),
+        "latency_ms": fields.latency_error(k["latency_ms"], t["latency_ms"], val["latency_ms"]),
+        "status_code": fields.status_error(k["status_code"], F.col("_d_status_code"), t["status_code"], val["status_code"]),
+        "user_id": fields.required_string_error(k["user_id"], "user_id"),
+        "processed_at": fields.lineage_time_error(k["processed_at"], F.col("_ts_processed_at")),
+        "processed_by": fields.lineage_name_error(k["processed_by"]),
     }
-    out_name = {"timestamp": "event_ts"}
-    keep = [c for c in decoded.columns if not c.startswith("_v_")]
-    return decoded.select(
-        keep
-        + [pairs[f][0].alias(out_name.get(f, f)) for f in ERROR_FIELD_ORDER]
-        + [pairs[f][1].alias(f"{f}_error") for f in ERROR_FIELD_ORDER]
+    s = s.select("*", *[errors[f].alias(f"{f}_error") for f in _FIELDS])
+    ok = {f: F.col(f"{f}_error").isNull() for f in _FIELDS}
+    values = {
+        "event_id": text["event_id"],
+        "event_ts": ts,
+        "service": text["service"],
+        "event_type": text["event_type"],
+        "latency_ms": val["latency_ms"],
+        "status_code": val["status_code"],
+        "user_id": text["user_id"],
+        "processed_at": F.when(k["processed_at"].isNull(), timestamp_lit(run_ts)).otherwise(F.col("_ts_processed_at")),
+        "processed_by": F.when(k["processed_by"].isNull(), string_lit(job_name)).otherwise(text["processed_by"]),
+    }
+    source_field = {"event_ts": "timestamp"}
+    return s.select(
+        *base,
+        *[
+            F.when(ok[source_field.get(c, c)], values[c]).alias(c)
+            for c in EVENT_COLUMNS
+        ],
+        *[f"{f}_error" for f in _FIELDS],
     )
 
 
@@ -101,11 +145,23 @@ def parse_lines(
     status; any other line lists one code per failing field.
     """
     checked = check_fields(decode_lines(feed, raw), run_ts, job_name)
-    field_errors = F.array_compact(F.array(*[F.col(f"{f}_error") for f in ERROR_FIELD_ORDER]))
-    errors = F.when(F.col("decode_status") == STATUS_OBJECT, field_errors).otherwise(
-        F.array(F.col("decode_status"))
-    )
-    return checked.withColumn("errors", errors).withColumn("is_valid", F.size("errors") == 0)
+    field_errors = F.array_compact(F.array(*[F.col(f"{f}_error") for f in _FIELDS]))
+    errors = F.when(F.col("decode_status") == STATUS_OBJECT, field_errors).otherwise(F.array(F.col("decode_status")))
+    with_errors = checked.select("*", errors.alias("errors"))
+    routed = with_errors.select("*", (F.size("errors") == 0).alias("is_valid"))
+    return _fence(routed)
+
+
+def _fence(df: DataFrame) -> DataFrame:
+    """Stop later filters from being pushed into the validation projection.
+
+    Pushing a filter such as ``is_valid`` below a projection substitutes every
+    alias it depends on, which would copy the whole parse into the filter
+    condition, once per reference. A one-element ``explode`` is a generator,
+    and filters on a generator's output stay above it.
+    """
+    packed = df.select(F.explode(F.array(F.struct(*df.columns))).alias("_line"))
+    return packed.select("_line.*")
 
 
 def valid_events(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -123,6 +179,6 @@ def quarantine(
     return parsed.filter(~F.col("is_valid")).select(
         F.col(raw).alias("raw"),
         "errors",
-        _lit_ts(run_ts).alias("processed_at"),
-        _lit_name(job_name).alias("processed_by"),
+        timestamp_lit(run_ts).alias("processed_at"),
+        string_lit(job_name).alias("processed_by"),
     )
