@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -18,13 +20,34 @@ REQUIRED_SQL_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the SQL settings the operators assume. Idempotent."""
+    """Apply the SQL settings the operators assume and make the package
+    importable by Python workers. Idempotent."""
     for key, value in REQUIRED_SQL_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors once per application, so pandas
+    functions defined in it can be unpickled by the Python workers."""
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tidemark-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "tidemark"), "zip", root_dir=os.path.dirname(package_dir), base_dir="tidemark"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
