@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.metrics import is_error
+from tidemark.operators.serving import STORED_EVENTS_CTE
 
 PERCENTILES = (("p50", 0.50), ("p95", 0.95), ("p99", 0.99))
 
@@ -171,3 +172,82 @@ def service_traffic_share(events: DataFrame) -> DataFrame:
         "events",
         (F.col("events") / F.sum("events").over(Window.partitionBy("hour_start"))).alias("share"),
     )
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+
+_ERROR_SQL = "CASE WHEN status_code IS NOT NULL AND status_code NOT BETWEEN 200 AND 299 THEN 1 ELSE 0 END"
+
+WORST_ERROR_RATE_LAST_HOUR_SQL = (
+    STORED_EVENTS_CTE
+    + f""", recent AS (
+  SELECT service, count(*) AS request_count, avg({_ERROR_SQL}) AS error_rate
+  FROM stored
+  WHERE service IS NOT NULL
+    AND event_ts BETWEEN (SELECT max(event_ts) FROM stored) - INTERVAL 1 HOUR AND (SELECT max(event_ts) FROM stored)
+  GROUP BY service
+)
+SELECT service, request_count, error_rate, CAST(rank() OVER (ORDER BY error_rate DESC) AS INTEGER) AS rank
+FROM recent"""
+)
+
+DAILY_SERVICE_SUMMARY_SQL = (
+    STORED_EVENTS_CTE
+    + f"""SELECT service, CAST(event_ts AS DATE) AS event_date, count(*) AS requests,
+       avg(latency_ms) AS avg_latency_ms, avg({_ERROR_SQL}) AS error_rate, count(DISTINCT user_id) AS users
+FROM stored GROUP BY service, CAST(event_ts AS DATE)"""
+)
+
+LATENCY_PERCENTILES_SQL = (
+    STORED_EVENTS_CTE
+    + """, ranked AS (
+  SELECT service, date_trunc('hour', event_ts) AS hour_start, latency_ms,
+         row_number() OVER (PARTITION BY service, date_trunc('hour', event_ts) ORDER BY latency_ms) AS k,
+         count(*) OVER (PARTITION BY service, date_trunc('hour', event_ts)) AS n
+  FROM stored WHERE latency_ms IS NOT NULL
+)
+SELECT service, hour_start, max(n) AS samples,
+       min(latency_ms) FILTER (WHERE k >= ceil(0.50 * n)) AS p50,
+       min(latency_ms) FILTER (WHERE k >= ceil(0.95 * n)) AS p95,
+       min(latency_ms) FILTER (WHERE k >= ceil(0.99 * n)) AS p99
+FROM ranked GROUP BY service, hour_start"""
+)
+
+DISTINCT_USERS_BY_HOUR_SQL = (
+    STORED_EVENTS_CTE
+    + """SELECT service, date_trunc('hour', event_ts) AS hour_start, count(DISTINCT user_id) AS users
+FROM stored GROUP BY service, date_trunc('hour', event_ts)"""
+)
+
+TOP_USERS_BY_REQUESTS_SQL = (
+    STORED_EVENTS_CTE
+    + """, per_user AS (SELECT user_id, count(*) AS requests FROM stored GROUP BY user_id)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, user_id ASC) AS INTEGER) AS rank, user_id, requests,
+       requests / (SELECT count(*) FROM stored) AS share
+FROM per_user ORDER BY requests DESC, user_id ASC LIMIT 10"""
+)
+
+STATUS_CODE_BREAKDOWN_SQL = (
+    STORED_EVENTS_CTE
+    + """, classes AS (
+  SELECT service,
+         CASE WHEN status_code IS NULL THEN 'none' ELSE CAST(status_code // 100 AS VARCHAR) || 'xx' END AS status_class,
+         count(*) AS events
+  FROM stored GROUP BY ALL
+)
+SELECT service, status_class, events, events / sum(events) OVER (PARTITION BY service) AS share FROM classes"""
+)
+
+EVENT_TYPE_MIX_SQL = (
+    STORED_EVENTS_CTE
+    + f"""SELECT service, event_type, count(*) AS events, CAST(sum({_ERROR_SQL}) AS BIGINT) AS error_events
+FROM stored GROUP BY service, event_type"""
+)
+
+SERVICE_TRAFFIC_SHARE_SQL = (
+    STORED_EVENTS_CTE
+    + """, per_hour AS (
+  SELECT date_trunc('hour', event_ts) AS hour_start, service, count(*) AS events FROM stored GROUP BY ALL
+)
+SELECT hour_start, service, events, events / sum(events) OVER (PARTITION BY hour_start) AS share FROM per_hour"""
+)

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.validate import EVENT_SELECT, PARSED_FEED_SQL
 from tidemark.schemas import BUCKET_COLUMNS, EVENT_COLUMNS, METRICS_COLUMNS
 
 
@@ -52,3 +53,46 @@ def latest_metric_rows(metrics: DataFrame) -> DataFrame:
     """The current row of each metric bucket: the one from the latest run."""
     order = ["processed_at"]
     return latest_by(metrics.select(*METRICS_COLUMNS), list(BUCKET_COLUMNS), order)
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+
+_LATEST_ORDER = """event_ts DESC, service DESC NULLS LAST, event_type DESC NULLS LAST,
+    latency_ms DESC NULLS LAST, status_code DESC NULLS LAST, user_id DESC NULLS LAST,
+    processed_at DESC NULLS LAST, processed_by DESC NULLS LAST"""
+
+# Appends the CTE `deduplicated` (latest valid version per event id) to the
+# parsed-feed CTEs.
+DEDUPLICATED_CTE = f""", deduplicated AS (
+  SELECT {EVENT_SELECT} FROM valid_lines
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {_LATEST_ORDER}) = 1
+)
+"""
+
+DEDUPLICATED_EVENTS_SQL = PARSED_FEED_SQL + DEDUPLICATED_CTE + f"SELECT {EVENT_SELECT} FROM deduplicated"
+
+DEDUPE_WITHIN_HOUR_SQL = (
+    PARSED_FEED_SQL
+    + f"""SELECT date_trunc('hour', event_ts) AS window_start, {EVENT_SELECT} FROM valid_lines
+QUALIFY row_number() OVER (PARTITION BY event_id, date_trunc('hour', event_ts) ORDER BY {_LATEST_ORDER}) = 1"""
+)
+
+# The current row of each stored metric bucket, as the CTE `current_metrics`.
+CURRENT_METRICS_CTE = """WITH current_metrics AS (
+  SELECT service, event_date, event_hour, event_minute, request_count, avg_latency_ms, error_rate,
+         timezone('UTC', processed_at) AS processed_at, processed_by,
+         timezone('UTC', make_timestamptz(CAST(substr(event_date, 1, 4) AS BIGINT),
+             CAST(substr(event_date, 6, 2) AS BIGINT), CAST(substr(event_date, 9, 2) AS BIGINT),
+             0, 0, 0.0, 'UTC')) + to_hours(event_hour) + to_minutes(event_minute) AS bucket_start
+  FROM metric_store
+  QUALIFY row_number() OVER (PARTITION BY service, event_date, event_hour, event_minute
+                             ORDER BY processed_at DESC, request_count DESC, avg_latency_ms DESC,
+                                      error_rate DESC, processed_by DESC) = 1
+)
+"""
+
+LATEST_METRIC_ROWS_SQL = (
+    CURRENT_METRICS_CTE
+    + """SELECT service, event_date, event_hour, event_minute, request_count, avg_latency_ms, error_rate,
+       processed_at, processed_by FROM current_metrics"""
+)

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.literals import string_lit, timestamp_lit
+from tidemark.operators.dedup import DEDUPLICATED_CTE
+from tidemark.operators.validate import EVENT_SELECT, PARSED_FEED_SQL
 from tidemark.schemas import DEFAULT_JOB_NAME, EVENT_COLUMNS, METRICS_COLUMNS
 
 
@@ -136,3 +138,56 @@ def sliding_error_rate(events: DataFrame, width_minutes: int = 5) -> DataFrame:
             (F.col("errors") / F.col("requests")).alias("error_rate"),
         )
     )
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+
+_ERROR = "CASE WHEN status_code IS NOT NULL AND status_code NOT BETWEEN 200 AND 299 THEN 1 ELSE 0 END"
+
+CLASSIFIED_EVENTS_SQL = (
+    PARSED_FEED_SQL
+    + DEDUPLICATED_CTE
+    + f"""SELECT event_id, service, strftime(event_ts, '%Y-%m-%d') AS event_date,
+       CAST(hour(event_ts) AS BIGINT) AS event_hour, CAST(minute(event_ts) AS BIGINT) AS event_minute,
+       CAST({_ERROR} AS INTEGER) AS is_error
+FROM deduplicated"""
+)
+
+EVENTS_WITH_SERVICE_SQL = (
+    PARSED_FEED_SQL + DEDUPLICATED_CTE + f"SELECT {EVENT_SELECT} FROM deduplicated WHERE service IS NOT NULL"
+)
+
+# Appends the CTE `feed_metrics` (per-minute metrics of the feed) after `deduplicated`.
+FEED_METRICS_CTE = f""", feed_metrics AS (
+  SELECT service, strftime(date_trunc('minute', event_ts), '%Y-%m-%d') AS event_date,
+         CAST(hour(date_trunc('minute', event_ts)) AS BIGINT) AS event_hour,
+         CAST(minute(date_trunc('minute', event_ts)) AS BIGINT) AS event_minute,
+         count(*) AS request_count,
+         CAST(sum(coalesce(latency_ms, 0)) AS DOUBLE) / count(*) AS avg_latency_ms,
+         CAST(sum({_ERROR}) AS DOUBLE) / count(*) AS error_rate,
+         (SELECT run_ts FROM run) AS processed_at, (SELECT job_name FROM run) AS processed_by,
+         date_trunc('minute', event_ts) AS bucket_start
+  FROM deduplicated WHERE service IS NOT NULL
+  GROUP BY service, date_trunc('minute', event_ts)
+)
+"""
+
+METRICS_SELECT = (
+    "service, event_date, event_hour, event_minute, request_count, avg_latency_ms, error_rate, "
+    "processed_at, processed_by"
+)
+
+MINUTE_METRICS_SQL = PARSED_FEED_SQL + DEDUPLICATED_CTE + FEED_METRICS_CTE + f"SELECT {METRICS_SELECT} FROM feed_metrics"
+
+SLIDING_ERROR_RATE_SQL = (
+    PARSED_FEED_SQL
+    + DEDUPLICATED_CTE
+    + f""", spread AS (
+  SELECT service, date_trunc('minute', event_ts) - to_minutes(k) AS window_start, {_ERROR} AS is_error
+  FROM deduplicated, unnest(range(5)) AS t(k)
+  WHERE service IS NOT NULL
+)
+SELECT service, window_start, window_start + to_minutes(5) AS window_end, count(*) AS requests,
+       CAST(sum(is_error) AS BIGINT) AS errors, CAST(sum(is_error) AS DOUBLE) / count(*) AS error_rate
+FROM spread GROUP BY service, window_start"""
+)

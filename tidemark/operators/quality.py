@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.literals import string_lit, timestamp_lit
 from tidemark.operators.analytics import hour_start
+from tidemark.operators.dedup import DEDUPLICATED_CTE
+from tidemark.operators.validate import PARSED_FEED_SQL
 from tidemark.schemas import DEFAULT_JOB_NAME, EVENT_COLUMNS
 
 
@@ -186,3 +188,102 @@ def run_summary(
             "requests_in_metrics"
         ),
     )
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+
+REJECT_RATE_BY_SOURCE_SQL = (
+    PARSED_FEED_SQL
+    + """SELECT source, count(*) AS lines, count(*) FILTER (WHERE len(errors) > 0) AS invalid_lines,
+       count(*) FILTER (WHERE len(errors) > 0) / count(*) AS reject_rate,
+       min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
+FROM parsed GROUP BY source"""
+)
+
+ERROR_CODE_COUNTS_SQL = (
+    PARSED_FEED_SQL
+    + """, invalid AS (SELECT line_id, errors FROM parsed WHERE len(errors) > 0),
+codes AS (SELECT unnest(list_distinct(errors)) AS error_code FROM invalid)
+SELECT error_code, count(*) AS lines, count(*) / (SELECT count(*) FROM invalid) AS share
+FROM codes GROUP BY error_code"""
+)
+
+MISSING_LATENCY_RATE_SQL = (
+    PARSED_FEED_SQL
+    + DEDUPLICATED_CTE
+    + """SELECT service, count(*) AS events, count(*) FILTER (WHERE latency_ms IS NULL) AS missing_latency,
+       count(*) FILTER (WHERE latency_ms IS NULL) / count(*) AS missing_rate,
+       count(*) FILTER (WHERE latency_ms < 0) AS negative_latency
+FROM deduplicated GROUP BY service"""
+)
+
+DATA_FRESHNESS_SQL = (
+    PARSED_FEED_SQL
+    + """SELECT service, max(event_ts) AS last_event_ts, max(arrived_at) AS last_arrived_at,
+       (epoch_us(max(arrived_at)) - epoch_us(max(event_ts))) / 1e6 AS lag_seconds
+FROM valid_lines GROUP BY service"""
+)
+
+DUPLICATE_DELIVERIES_SQL = (
+    PARSED_FEED_SQL
+    + """SELECT event_id, count(*) AS deliveries, count(DISTINCT event_ts) AS versions,
+       min(event_ts) AS first_event_ts, max(event_ts) AS last_event_ts,
+       min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at
+FROM valid_lines GROUP BY event_id HAVING count(*) >= 2"""
+)
+
+RETRY_SHARE_BY_SERVICE_SQL = (
+    PARSED_FEED_SQL
+    + DEDUPLICATED_CTE
+    + """, per_id AS (
+  SELECT d.event_id, d.service, (SELECT count(*) FROM valid_lines v WHERE v.event_id = d.event_id) AS deliveries
+  FROM deduplicated d
+)
+SELECT service, count(*) AS events, count(*) FILTER (WHERE deliveries >= 2) AS retried_events,
+       count(*) FILTER (WHERE deliveries >= 2) / count(*) AS retry_share,
+       CAST(coalesce(sum(deliveries - 1) FILTER (WHERE deliveries >= 2), 0) AS BIGINT) AS extra_deliveries
+FROM per_id GROUP BY service"""
+)
+
+LATE_ARRIVALS_BY_HOUR_SQL = (
+    PARSED_FEED_SQL
+    + """, lags AS (
+  SELECT date_trunc('hour', event_ts) AS hour_start, (epoch_us(arrived_at) - epoch_us(event_ts)) / 1e6 AS lag
+  FROM valid_lines
+)
+SELECT hour_start, count(*) AS lines, count(*) FILTER (WHERE lag > 600) AS late_lines,
+       count(*) FILTER (WHERE lag < 0) AS early_lines, max(lag) AS max_delay_seconds
+FROM lags GROUP BY hour_start"""
+)
+
+REDELIVERED_SOURCES_SQL = """WITH per_line AS (
+  SELECT source, line_no, count(*) AS copies FROM feed_lines GROUP BY source, line_no
+), per_source AS (
+  SELECT source, max(copies) AS copies, count(*) AS lines FROM per_line GROUP BY source
+), arrivals AS (
+  SELECT source, timezone('UTC', min(arrived_at)) AS first_arrival, timezone('UTC', max(arrived_at)) AS last_arrival
+  FROM feed_lines GROUP BY source
+)
+SELECT p.source, p.copies, p.lines, a.first_arrival, a.last_arrival
+FROM per_source p JOIN arrivals a USING (source) WHERE p.copies > 1"""
+
+CLOCK_SKEW_LINES_SQL = (
+    PARSED_FEED_SQL
+    + """SELECT line_id, event_id, service, event_ts, arrived_at,
+       (epoch_us(event_ts) - epoch_us(arrived_at)) / 1e6 AS skew_seconds
+FROM valid_lines WHERE event_ts > arrived_at"""
+)
+
+EVENTS_WITHOUT_SERVICE_SQL = (
+    PARSED_FEED_SQL
+    + DEDUPLICATED_CTE
+    + """, lost AS (
+  SELECT d.event_id FROM deduplicated d
+  WHERE d.service IS NULL
+    AND EXISTS (SELECT 1 FROM valid_lines v WHERE v.event_id = d.event_id AND v.service IS NOT NULL)
+)
+SELECT count(*) AS events, count(*) FILTER (WHERE service IS NULL) AS without_service,
+       coalesce(count(*) FILTER (WHERE service IS NULL) / count(*), 0.0) AS share,
+       (SELECT count(*) FROM lost) AS lost_by_dedup
+FROM deduplicated"""
+)

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.dedup import latest_metric_rows
-from tidemark.operators.metrics import with_bucket_start
+from tidemark.operators.dedup import CURRENT_METRICS_CTE, DEDUPLICATED_CTE, latest_metric_rows
+from tidemark.operators.metrics import FEED_METRICS_CTE, with_bucket_start
 from tidemark.operators.serving import check_member
+from tidemark.operators.validate import PARSED_FEED_SQL
 from tidemark.schemas import SERVICES
 
 
@@ -174,3 +175,72 @@ def error_spike_minutes(metrics: DataFrame, theta: float = 0.2, n: int = 5) -> D
         F.lag("error_rate").over(_by_service_in_time()).alias("prev_error_rate"),
     )
     return series.filter((F.col("request_count") >= n) & (F.col("error_rate") > theta))
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+
+METRIC_ROW_KEYS_SQL = (
+    CURRENT_METRICS_CTE
+    + """SELECT service || '#' || translate(strftime(bucket_start, '%Y-%m-%dT%H:%M'), '0123456789', '9876543210')
+         AS row_key, service, bucket_start, request_count, avg_latency_ms, error_rate
+FROM current_metrics"""
+)
+
+LATENCY_TREND_SQL = (
+    CURRENT_METRICS_CTE
+    + """SELECT service, bucket_start, avg_latency_ms,
+       lag(avg_latency_ms) OVER (PARTITION BY service ORDER BY bucket_start) AS prev_avg_latency_ms,
+       avg_latency_ms - lag(avg_latency_ms) OVER (PARTITION BY service ORDER BY bucket_start) AS delta_ms
+FROM current_metrics"""
+)
+
+HOURLY_SERVICE_METRICS_SQL = (
+    CURRENT_METRICS_CTE
+    + """SELECT service, event_date, event_hour, CAST(sum(request_count) AS BIGINT) AS request_count,
+       sum(avg_latency_ms * request_count) / sum(request_count) AS avg_latency_ms,
+       sum(error_rate * request_count) / sum(request_count) AS error_rate,
+       count(*) AS minutes
+FROM current_metrics GROUP BY service, event_date, event_hour"""
+)
+
+RECENT_CHECKOUT_METRICS_SQL = (
+    CURRENT_METRICS_CTE
+    + """SELECT CAST(row_number() OVER (ORDER BY bucket_start DESC) AS INTEGER) AS rank, bucket_start,
+       request_count, avg_latency_ms, error_rate
+FROM current_metrics WHERE service = 'checkout' ORDER BY bucket_start DESC LIMIT 10"""
+)
+
+_FEED_METRICS = PARSED_FEED_SQL + DEDUPLICATED_CTE + FEED_METRICS_CTE
+
+BUSIEST_MINUTES_SQL = (
+    _FEED_METRICS
+    + """SELECT CAST(row_number() OVER (ORDER BY request_count DESC, service, bucket_start) AS INTEGER) AS rank,
+       service, bucket_start, request_count, avg_latency_ms, error_rate
+FROM feed_metrics ORDER BY request_count DESC, service, bucket_start LIMIT 10"""
+)
+
+ERROR_SPIKE_MINUTES_SQL = (
+    _FEED_METRICS
+    + """, with_prev AS (
+  SELECT service, bucket_start, request_count, error_rate,
+         lag(error_rate) OVER (PARTITION BY service ORDER BY bucket_start) AS prev_error_rate
+  FROM feed_metrics
+)
+SELECT * FROM with_prev WHERE request_count >= 5 AND error_rate > 0.2"""
+)
+
+EWMA_LATENCY_BASELINE_SQL = (
+    _FEED_METRICS.replace("WITH run AS", "WITH RECURSIVE run AS", 1)
+    + """, numbered AS (
+  SELECT service, bucket_start, avg_latency_ms,
+         row_number() OVER (PARTITION BY service ORDER BY bucket_start) AS i
+  FROM feed_metrics
+), smoothed(service, i, bucket_start, avg_latency_ms, baseline, deviation) AS (
+  SELECT service, i, bucket_start, avg_latency_ms, avg_latency_ms, CAST(NULL AS DOUBLE) FROM numbered WHERE i = 1
+  UNION ALL
+  SELECT n.service, n.i, n.bucket_start, n.avg_latency_ms,
+         0.3 * n.avg_latency_ms + (1 - 0.3) * s.baseline, n.avg_latency_ms - s.baseline
+  FROM smoothed s JOIN numbered n ON n.service = s.service AND n.i = s.i + 1
+)
+SELECT service, bucket_start, avg_latency_ms, baseline, deviation FROM smoothed"""
+)

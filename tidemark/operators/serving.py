@@ -170,3 +170,40 @@ def run_sql(
 
 
 AGGREGATE_COLUMNS = tuple(f.name for f in AGGREGATE_SCHEMA.fields)
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+
+# Stored events with times as naive UTC timestamps, as the CTE `stored`.
+STORED_EVENTS_CTE = """WITH stored AS (
+  SELECT event_id, timezone('UTC', event_ts) AS event_ts, service, event_type, latency_ms, status_code,
+         user_id, timezone('UTC', processed_at) AS processed_at, processed_by
+  FROM event_store
+)
+"""
+
+STORED_METRICS_SQL = """SELECT service, event_date, event_hour, event_minute, request_count, avg_latency_ms,
+       error_rate, timezone('UTC', processed_at) AS processed_at, processed_by
+FROM metric_store"""
+
+ALL_STORED_EVENTS_SQL = STORED_EVENTS_CTE + "SELECT * FROM stored"
+
+PLACEHOLDER_EVENT_SQL = (
+    STORED_EVENTS_CTE + "SELECT * FROM stored WHERE event_id = '00000000-0000-0000-0000-000000000000' LIMIT 1"
+)
+
+_ERROR_SQL = "CASE WHEN status_code IS NOT NULL AND status_code NOT BETWEEN 200 AND 299 THEN 1 ELSE 0 END"
+
+OVERALL_AGGREGATE_SQL = (
+    STORED_EVENTS_CTE
+    + f"""SELECT CAST(NULL AS VARCHAR) AS service, count(*) AS request_count,
+       coalesce(avg(latency_ms), 0.0) AS avg_latency_ms, coalesce(avg({_ERROR_SQL}), 0.0) AS error_rate
+FROM stored"""
+)
+
+AGGREGATE_BY_SERVICE_SQL = (
+    STORED_EVENTS_CTE
+    + f"""SELECT service, count(*) AS request_count, coalesce(avg(latency_ms), 0.0) AS avg_latency_ms,
+       avg({_ERROR_SQL}) AS error_rate
+FROM stored GROUP BY service"""
+)

@@ -18,6 +18,7 @@ parse back into a predicate.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -182,3 +183,52 @@ def quarantine(
         timestamp_lit(run_ts).alias("processed_at"),
         string_lit(job_name).alias("processed_by"),
     )
+
+
+# Reference SQL (DuckDB, over the feed_lines table) ---------------------------------
+
+with open(os.path.join(os.path.dirname(__file__), "parsed_feed.sql"), encoding="utf-8") as _sql:
+    PARSED_FEED_SQL = _sql.read()
+
+DECODE_JSON_SQL = PARSED_FEED_SQL + "SELECT line_id, decode_status AS status FROM parsed"
+
+NORMALIZE_TIMESTAMPS_SQL = (
+    PARSED_FEED_SQL + "SELECT line_id, event_ts, timestamp_error AS error FROM parsed WHERE decode_status = 'object'"
+)
+
+NORMALIZE_LATENCY_SQL = (
+    PARSED_FEED_SQL + "SELECT line_id, latency_ms, latency_ms_error AS error FROM parsed WHERE decode_status = 'object'"
+)
+
+VALIDATE_STATUS_CODE_SQL = (
+    PARSED_FEED_SQL
+    + "SELECT line_id, status_code, status_code_error AS error FROM parsed WHERE decode_status = 'object'"
+)
+
+VALIDATE_ENUMS_SQL = (
+    PARSED_FEED_SQL
+    + "SELECT line_id, service, event_type, service_error, event_type_error FROM parsed WHERE decode_status = 'object'"
+)
+
+VALIDATE_REQUIRED_SQL = (
+    PARSED_FEED_SQL
+    + """SELECT line_id, event_id, user_id,
+       list_filter([event_id_error, user_id_error], lambda x: x IS NOT NULL) AS errors
+FROM parsed WHERE decode_status = 'object'"""
+)
+
+EVENT_SELECT = (
+    "event_id, event_ts, service, event_type, latency_ms, status_code, user_id, processed_at, processed_by"
+)
+
+CONFORM_EVENTS_SQL = PARSED_FEED_SQL + f"SELECT line_id, {EVENT_SELECT} FROM valid_lines"
+
+STAMP_LINEAGE_SQL = PARSED_FEED_SQL + "SELECT line_id, processed_at, processed_by FROM valid_lines"
+
+VALID_EVENTS_SQL = PARSED_FEED_SQL + f"SELECT {EVENT_SELECT} FROM valid_lines"
+
+QUARANTINE_SQL = (
+    PARSED_FEED_SQL
+    + """SELECT raw, errors, (SELECT run_ts FROM run) AS processed_at, (SELECT job_name FROM run) AS processed_by
+FROM parsed WHERE len(errors) > 0"""
+)

@@ -454,3 +454,13 @@ def clock_skew_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_without_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.events_without_service(_valid_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of the default parameterised query.
+SERVICE_HEALTH_REFERENCE_SQL = """
+SELECT e.service, count(*) AS events, avg(e.latency_ms) AS avg_latency_ms, m.minutes
+FROM event_store e
+LEFT JOIN (SELECT service, count(*) AS minutes FROM metric_store GROUP BY service) m ON e.service = m.service
+WHERE e.event_ts >= TIMESTAMPTZ '1970-01-01 00:00:00+00'
+GROUP BY e.service, m.minutes
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.dedup import latest_by
+from tidemark.operators.validate import EVENT_SELECT, PARSED_FEED_SQL
 from tidemark.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from tidemark.session import configure
 
@@ -69,3 +70,10 @@ def latest_view(spark: SparkSession, versions: Mapping[int, str], schema: T.Stru
     key = schema.fieldNames()[0]
     rest = [c for c in schema.fieldNames() if c != key]
     return latest_by(union, [key], ["schema_version", *rest])
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+
+RAW_EVENTS_BY_INGEST_DATE_SQL = (
+    PARSED_FEED_SQL + f"SELECT {EVENT_SELECT}, CAST(arrived_at AS DATE) AS ingest_date FROM valid_lines"
+)

@@ -18,9 +18,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.dedup import deduplicate_events
-from tidemark.operators.metrics import minute_metrics
-from tidemark.operators.validate import parse_lines, quarantine, valid_events
+from tidemark.operators.dedup import DEDUPLICATED_CTE, deduplicate_events
+from tidemark.operators.metrics import FEED_METRICS_CTE, MINUTE_METRICS_SQL, minute_metrics
+from tidemark.operators.validate import PARSED_FEED_SQL, parse_lines, quarantine, valid_events
 from tidemark.schemas import (
     DEFAULT_JOB_NAME,
     EVENT_COLUMNS,
@@ -105,3 +105,22 @@ def read_refresh(spark: SparkSession, out: RefreshOutput) -> dict[str, DataFrame
         TABLE_EVENTS: scan_table(spark, out.events, EVENT_SCHEMA),
         TABLE_METRICS: scan_table(spark, out.metrics, METRICS_SCHEMA),
     }
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+
+REFRESHED_METRICS_SQL = MINUTE_METRICS_SQL
+
+RUN_SUMMARY_SQL = (
+    PARSED_FEED_SQL
+    + DEDUPLICATED_CTE
+    + FEED_METRICS_CTE
+    + """SELECT (SELECT run_ts FROM run) AS processed_at, (SELECT job_name FROM run) AS processed_by,
+       (SELECT count(*) FROM parsed) AS lines,
+       (SELECT count(*) FROM valid_lines) AS valid_lines,
+       (SELECT count(*) FROM parsed WHERE len(errors) > 0) AS invalid_lines,
+       (SELECT count(*) FROM deduplicated) AS events,
+       (SELECT count(*) FROM deduplicated WHERE service IS NOT NULL) AS events_with_service,
+       (SELECT count(*) FROM feed_metrics) AS metric_rows,
+       (SELECT CAST(coalesce(sum(request_count), 0) AS BIGINT) FROM feed_metrics) AS requests_in_metrics"""
+)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import latest_metric_rows
 from tidemark.operators.metrics import metrics_from_totals, minute_totals
+from tidemark.operators.validate import EVENT_SELECT, PARSED_FEED_SQL
 from tidemark.schemas import BUCKET_COLUMNS, DEFAULT_JOB_NAME, EVENT_COLUMNS, METRICS_COLUMNS
 
 _ORDER = [c for c in EVENT_COLUMNS if c != "event_id"]
@@ -83,3 +84,64 @@ def upsert_metrics(
     )
     kept = latest_metric_rows(metric_store).join(touched_keys, list(BUCKET_COLUMNS), "left_anti")
     return kept.select(*METRICS_COLUMNS).unionByName(recomputed.select(*METRICS_COLUMNS))
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+
+# Appends the CTE `merged` (stored events upserted with the feed's valid
+# events; `from_feed` tells where the winner came from) and `replaced`.
+MERGED_CTE = f""", candidates AS (
+  SELECT event_id, timezone('UTC', event_ts) AS event_ts, service, event_type, latency_ms, status_code, user_id,
+         timezone('UTC', processed_at) AS processed_at, processed_by, 0 AS from_feed
+  FROM event_store
+  UNION ALL
+  SELECT {EVENT_SELECT}, 1 AS from_feed FROM valid_lines
+), merged AS (
+  SELECT * FROM candidates
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY event_ts DESC, from_feed DESC,
+      service DESC NULLS LAST, event_type DESC NULLS LAST, latency_ms DESC NULLS LAST,
+      status_code DESC NULLS LAST, user_id DESC NULLS LAST, processed_at DESC NULLS LAST,
+      processed_by DESC NULLS LAST) = 1
+)
+"""
+
+MERGED_EVENTS_SQL = PARSED_FEED_SQL + MERGED_CTE + f"SELECT {EVENT_SELECT} FROM merged"
+
+_ERROR_SQL = "CASE WHEN status_code IS NOT NULL AND status_code NOT BETWEEN 200 AND 299 THEN 1 ELSE 0 END"
+
+UPSERTED_METRICS_SQL = (
+    PARSED_FEED_SQL
+    + MERGED_CTE
+    + f""", replaced AS (
+  SELECT c.service, date_trunc('minute', c.event_ts) AS minute_start
+  FROM candidates c JOIN merged m ON c.event_id = m.event_id
+  WHERE c.from_feed = 0 AND m.from_feed = 1
+), touched AS (
+  SELECT DISTINCT service, minute_start FROM (
+    SELECT service, date_trunc('minute', event_ts) AS minute_start FROM valid_lines
+    UNION ALL SELECT service, minute_start FROM replaced
+  ) WHERE service IS NOT NULL
+), recomputed AS (
+  SELECT m.service, strftime(date_trunc('minute', m.event_ts), '%Y-%m-%d') AS event_date,
+         CAST(hour(m.event_ts) AS BIGINT) AS event_hour, CAST(minute(m.event_ts) AS BIGINT) AS event_minute,
+         count(*) AS request_count, CAST(sum(coalesce(m.latency_ms, 0)) AS DOUBLE) / count(*) AS avg_latency_ms,
+         CAST(sum({_ERROR_SQL}) AS DOUBLE) / count(*) AS error_rate,
+         (SELECT run_ts FROM run) AS processed_at, (SELECT job_name FROM run) AS processed_by
+  FROM merged m JOIN touched t ON m.service = t.service AND date_trunc('minute', m.event_ts) = t.minute_start
+  GROUP BY m.service, date_trunc('minute', m.event_ts), hour(m.event_ts), minute(m.event_ts)
+), stored_current AS (
+  SELECT service, event_date, event_hour, event_minute, request_count, avg_latency_ms, error_rate,
+         timezone('UTC', processed_at) AS processed_at, processed_by
+  FROM metric_store
+  QUALIFY row_number() OVER (PARTITION BY service, event_date, event_hour, event_minute
+                             ORDER BY processed_at DESC, request_count DESC, avg_latency_ms DESC,
+                                      error_rate DESC, processed_by DESC) = 1
+), kept AS (
+  SELECT s.* FROM stored_current s
+  WHERE NOT EXISTS (
+    SELECT 1 FROM touched t
+    WHERE t.service = s.service AND strftime(t.minute_start, '%Y-%m-%d') = s.event_date
+      AND hour(t.minute_start) = s.event_hour AND minute(t.minute_start) = s.event_minute)
+)
+SELECT * FROM kept UNION ALL SELECT * FROM recomputed"""
+)
