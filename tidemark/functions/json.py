@@ -38,25 +38,14 @@ def decode_status(raw: Column, wrapped: Column) -> Column:
     )
 
 
-def document(wrapped: Column) -> Column:
-    """The decoded line, element 0 of the wrapped array, as a Variant."""
-    return F.variant_get(wrapped, "$[0]", "variant")
-
-
-def field(doc: Column, key: str) -> Column:
-    """The Variant value under ``key``: SQL NULL when absent, Variant null for JSON null."""
-    return F.variant_get(doc, f"$.{key}", "variant")
+def element_field(wrapped: Column, key: str) -> Column:
+    """The Variant value under ``key`` of the decoded line (element 0 of the
+    wrapped array): SQL NULL when absent, Variant null for JSON null. Only
+    the value is copied out, never the whole line."""
+    return F.variant_get(wrapped, f"$[0].{key}", "variant")
 
 
 def json_type(value: Column) -> Column:
     """JSON type of a Variant field: STRING, BIGINT, DECIMAL(p,s), DOUBLE,
     BOOLEAN, VOID (JSON null), ARRAY<...> or OBJECT<...>; NULL when absent."""
     return F.schema_of_variant(value)
-
-
-def as_string(value: Column) -> Column:
-    """The field rendered as text; JSON strings come back unescaped.
-
-    Other scalar types are rendered too, so callers check ``json_type`` first
-    wherever the JSON type matters."""
-    return F.try_variant_get(value, "$", "string")

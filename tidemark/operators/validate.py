@@ -22,37 +22,54 @@ import os
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions import fields
 from tidemark.functions.literals import string_lit, timestamp_lit
-from tidemark.functions.json import STATUS_OBJECT, as_string, decode_status, document, field, json_type, wrapped_parse
+from tidemark.functions.json import STATUS_OBJECT, decode_status, element_field, json_type, wrapped_parse
 from tidemark.functions.timestamps import strip_text, time_from_parts, time_parts
 from tidemark.schemas import DEFAULT_JOB_NAME, ERROR_FIELD_ORDER, EVENT_COLUMNS, EVENT_TYPES, SERVICES
 
 _FIELDS = ERROR_FIELD_ORDER  # the nine checked fields, in error-list order
+# JSON keys read from a line; the time may come under either of two keys.
+_KEYS = tuple(f for f in _FIELDS if f != "timestamp") + ("timestamp", "event_ts")
+_TEXT_SCHEMA = T.StructType([T.StructField(key, T.StringType()) for key in _KEYS])
 
 
 def decode_lines(feed: DataFrame, raw: str = "raw") -> DataFrame:
     """Add ``decode_status`` ('object', 'json:malformed' or 'json:not_object')
-    and, for objects, the Variant value ``_v_<field>`` of each checked field.
+    and, for objects, the Variant value ``_v_<field>`` and the text
+    ``_s_<field>`` of each checked field.
 
     The time field is the key ``timestamp`` when present, even if its value
-    is null or bad, and ``event_ts`` otherwise.
+    is null or bad, and ``event_ts`` otherwise. Texts come from one
+    ``from_json`` pass that reads every checked key as a string: JSON strings
+    arrive unescaped and other values as their JSON text, while the Variant
+    keeps the JSON type of each value.
     """
     wrapped = feed.select("*", wrapped_parse(F.col(raw)).alias("_wrapped"))
     decoded = wrapped.select(
         *feed.columns,
         decode_status(F.col(raw), F.col("_wrapped")).alias("decode_status"),
-        document(F.col("_wrapped")).alias("_doc"),
+        "_wrapped",
     )
-    doc = F.col("_doc")
+    doc_field = {key: element_field(F.col("_wrapped"), key) for key in _KEYS}
     is_object = F.col("decode_status") == STATUS_OBJECT
-    values = {f: field(doc, f) for f in _FIELDS if f != "timestamp"}
-    values["timestamp"] = F.coalesce(field(doc, "timestamp"), field(doc, "event_ts"))
-    return decoded.select(
+    texts = F.when(is_object, F.from_json(F.col(raw), _TEXT_SCHEMA))
+    fields_ = decoded.select(
         *feed.columns,
         "decode_status",
-        *[F.when(is_object, values[f]).alias(f"_v_{f}") for f in _FIELDS],
+        *[F.when(is_object, doc_field[key]).alias(f"_v_{key}") for key in _KEYS],
+        texts.alias("_texts"),
+    )
+    timestamp_present = F.col("_v_timestamp").isNotNull()
+    return fields_.select(
+        *feed.columns,
+        "decode_status",
+        *[F.col(f"_v_{f}") for f in _FIELDS if f != "timestamp"],
+        F.when(timestamp_present, F.col("_v_timestamp")).otherwise(F.col("_v_event_ts")).alias("_v_timestamp"),
+        *[F.col(f"_texts.{f}").alias(f"_s_{f}") for f in _FIELDS if f != "timestamp"],
+        F.when(timestamp_present, F.col("_texts.timestamp")).otherwise(F.col("_texts.event_ts")).alias("_s_timestamp"),
     )
 
 
@@ -61,13 +78,29 @@ def check_fields(decoded: DataFrame, run_ts: dt.datetime | Column, job_name: str
     base = [c for c in decoded.columns if not c.startswith("_")]
     v = {f: F.col(f"_v_{f}") for f in _FIELDS}
 
-    # JSON type and text of every field, and numeric readings where needed.
+    # JSON type of every field, and numeric readings of the two number fields.
     s = decoded.select(
         *base,
         *[json_type(v[f]).alias(f"_k_{f}") for f in _FIELDS],
-        *[as_string(v[f]).alias(f"_s_{f}") for f in _FIELDS],
-        *[F.try_variant_get(v[f], "$", "bigint").alias(f"_l_{f}") for f in ("latency_ms", "status_code")],
-        *[F.try_variant_get(v[f], "$", "double").alias(f"_d_{f}") for f in ("latency_ms", "status_code")],
+        *[F.col(f"_s_{f}") for f in _FIELDS],
+    )
+    numeric = ("latency_ms", "status_code")
+    s = s.select(
+        "*",
+        *[
+            F.when(fields.is_number(F.col(f"_k_{f}")), F.col(f"_s_{f}").try_cast("double")).alias(f"_d_{f}")
+            for f in numeric
+        ],
+    )
+    s = s.select(
+        "*",
+        *[
+            F.when(F.col(f"_k_{f}") == "BIGINT", F.col(f"_s_{f}").try_cast("bigint"))
+            .when(fields.is_number(F.col(f"_k_{f}")), F.col(f"_d_{f}").try_cast("bigint"))
+            .when(F.col(f"_k_{f}") == "BOOLEAN", (F.col(f"_s_{f}") == "true").cast("bigint"))
+            .alias(f"_l_{f}")
+            for f in numeric
+        ],
     )
     k = {f: F.col(f"_k_{f}") for f in _FIELDS}
     text = {f: F.col(f"_s_{f}") for f in _FIELDS}

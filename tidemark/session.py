@@ -10,12 +10,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # SQL settings every job needs: UTC everywhere, last-wins duplicate JSON keys,
-# and Parquet timestamps as microseconds (INT96 carries no min/max statistics,
-# which would defeat predicate pushdown on event_ts).
+# Parquet timestamps as microseconds (INT96 carries no min/max statistics,
+# which would defeat predicate pushdown on event_ts), and generated methods
+# no larger than the JVM's JIT compiles (the validation projection is wide;
+# beyond 8000 bytes of bytecode HotSpot would interpret it).
 REQUIRED_SQL_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
