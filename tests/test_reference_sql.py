@@ -64,6 +64,8 @@ PAIRS = [
     (jobs.redelivered_sources, quality.REDELIVERED_SOURCES_SQL),
     (jobs.clock_skew_lines, quality.CLOCK_SKEW_LINES_SQL),
     (jobs.events_without_service, quality.EVENTS_WITHOUT_SERVICE_SQL),
+    (jobs.ingest_lag_percentiles, quality.INGEST_LAG_PERCENTILES_SQL),
+    (jobs.placeholder_id_share, quality.PLACEHOLDER_ID_SHARE_SQL),
 ]
 
 

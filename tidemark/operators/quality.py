@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.literals import string_lit, timestamp_lit
-from tidemark.operators.analytics import hour_start
+from tidemark.operators.analytics import exact_percentiles, hour_start
 from tidemark.operators.dedup import DEDUPLICATED_CTE
 from tidemark.operators.validate import PARSED_FEED_SQL
 from tidemark.schemas import DEFAULT_JOB_NAME, EVENT_COLUMNS
@@ -157,6 +157,35 @@ def clock_skew_lines(valid_lines: DataFrame) -> DataFrame:
     )
 
 
+def ingest_lag_percentiles(valid_lines: DataFrame) -> DataFrame:
+    """Exact p50, p95 and p99 of the arrival delay per service and UTC hour
+    of event time, in whole seconds (arrived_at - event_ts, floored), with
+    the number of lines; negative delays are producer clocks running ahead.
+
+    Delays are floored to seconds so per-value counts stay small: the
+    percentiles come from (group, delay) counts, never from raw lines.
+    """
+    lags = valid_lines.select(
+        "service",
+        hour_start(),
+        F.floor((F.unix_micros("arrived_at") - F.unix_micros("event_ts")) / F.lit(1_000_000)).cast("long").alias(
+            "lag_seconds"
+        ),
+    )
+    return exact_percentiles(lags, ["service", "hour_start"], "lag_seconds", count_name="lines")
+
+
+def placeholder_id_share(parsed: DataFrame, placeholder: str) -> DataFrame:
+    """Per landing file: valid lines, those carrying the placeholder event
+    id, and their share, to find misconfigured producers."""
+    valid = parsed.filter(F.col("is_valid"))
+    return valid.groupBy("source").agg(
+        F.count(F.lit(1)).alias("valid_lines"),
+        F.count_if(F.col("event_id") == F.lit(placeholder)).alias("placeholder_lines"),
+        (F.count_if(F.col("event_id") == F.lit(placeholder)) / F.count(F.lit(1))).alias("placeholder_share"),
+    )
+
+
 def run_summary(
     feed: DataFrame,
     valid: DataFrame,
@@ -287,3 +316,29 @@ SELECT count(*) AS events, count(*) FILTER (WHERE service IS NULL) AS without_se
        (SELECT count(*) FROM lost) AS lost_by_dedup
 FROM deduplicated"""
 )
+
+INGEST_LAG_PERCENTILES_SQL = (
+    PARSED_FEED_SQL
+    + """, lags AS (
+  SELECT service, date_trunc('hour', event_ts) AS hour_start,
+         CAST(floor((epoch_us(arrived_at) - epoch_us(event_ts)) / 1000000) AS BIGINT) AS lag_seconds
+  FROM valid_lines
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY service, hour_start ORDER BY lag_seconds) AS k,
+         count(*) OVER (PARTITION BY service, hour_start) AS n
+  FROM lags
+)
+SELECT service, hour_start, max(n) AS lines,
+       min(lag_seconds) FILTER (WHERE k >= ceil(0.50 * n)) AS p50,
+       min(lag_seconds) FILTER (WHERE k >= ceil(0.95 * n)) AS p95,
+       min(lag_seconds) FILTER (WHERE k >= ceil(0.99 * n)) AS p99
+FROM ranked GROUP BY service, hour_start"""
+)
+
+PLACEHOLDER_ID_SHARE_SQL = (
+    PARSED_FEED_SQL
+    + """SELECT source, count(*) AS valid_lines,
+       count(*) FILTER (WHERE event_id = '00000000-0000-0000-0000-000000000000') AS placeholder_lines,
+       count(*) FILTER (WHERE event_id = '00000000-0000-0000-0000-000000000000') / count(*) AS placeholder_share
+FROM valid_lines GROUP BY source"""
+)

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -240,13 +241,21 @@ def merge_feed_into_event_store(
 
 def upsert_metric_store(spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME) -> DataFrame:
     """Recompute the buckets the feed touches and merge them into the stored
-    metrics, one current row per bucket; write the result and read it back."""
+    metrics, one current row per bucket; write the result and read it back.
+
+    The feed's valid events feed both the merge and the set of touched
+    buckets, so they are validated once and persisted for the write.
+    """
     parsed, run_ts = _parsed(spark, data_dir, run_ts, job_name)
-    result = upsert.upsert_metrics(
-        _events(spark, data_dir), validate.valid_events(parsed), _metric_store(spark, data_dir), run_ts, job_name
-    )
-    path = _out(spark, "upsert_metric_store", data_dir) + "/metrics"
-    write_table(result, path, METRICS_SCHEMA)
+    feed_valid = validate.valid_events(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result = upsert.upsert_metrics(
+            _events(spark, data_dir), feed_valid, _metric_store(spark, data_dir), run_ts, job_name
+        )
+        path = _out(spark, "upsert_metric_store", data_dir) + "/metrics"
+        write_table(result, path, METRICS_SCHEMA)
+    finally:
+        feed_valid.unpersist()
     return scan_table(spark, path, METRICS_SCHEMA)
 
 
@@ -456,6 +465,17 @@ def events_without_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.events_without_service(_valid_lines(spark, data_dir))
 
 
+def ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact arrival-delay percentiles per service and hour of event time."""
+    return quality.ingest_lag_percentiles(_valid_lines(spark, data_dir))
+
+
+def placeholder_id_share(spark: SparkSession, data_dir: str, placeholder: str = PLACEHOLDER_EVENT_ID) -> DataFrame:
+    """Per landing file, the share of valid lines carrying the placeholder id."""
+    parsed, _ = _parsed(spark, data_dir)
+    return quality.placeholder_id_share(parsed, placeholder)
+
+
 # Reference SQL (DuckDB) of the default parameterised query.
 SERVICE_HEALTH_REFERENCE_SQL = """
 SELECT e.service, count(*) AS events, avg(e.latency_ms) AS avg_latency_ms, m.minutes

@@ -155,19 +155,30 @@ def _contribution(v: tuple, sign: int):
     return (service, ts - ts % _MINUTE_US, sign, sign * (latency if has_latency else 0), sign * error)
 
 
+def _latest_row(pdf):
+    """The greatest row of a pandas frame in ``_VERSION_NAMES`` order, found
+    by narrowing column by column with vectorised maxima (no row loop)."""
+    candidates = pdf
+    for name in _VERSION_NAMES:
+        if len(candidates) == 1:
+            break
+        candidates = candidates[candidates[name] == candidates[name].max()]
+    return tuple(v.item() if hasattr(v, "item") else v for v in candidates.iloc[0][_VERSION_NAMES])
+
+
 def _latest_version_deltas(key, batches: Iterator, state: GroupState):
     """Keep the latest version of one event id; emit bucket deltas when it changes."""
     import pandas as pd
 
     best = None
     for pdf in batches:
-        for row in pdf[_VERSION_NAMES].itertuples(index=False, name=None):
+        if len(pdf):
+            row = _latest_row(pdf)
             if best is None or row > best:
                 best = row
     old = tuple(state.get) if state.exists else None
     if best is None or (old is not None and best <= old):
         return
-    best = tuple(v.item() if hasattr(v, "item") else v for v in best)
     changes = [_contribution(old, -1)] if old is not None else []
     changes.append(_contribution(best, +1))
     state.update(best)
