@@ -39,14 +39,19 @@ def _out(spark: SparkSession, job: str, data_dir: str) -> str:
     return job_dir(spark, job, key)
 
 
-def _feed(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None):
+def _feed(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None, columns=("raw",)):
+    """The feed's ``columns`` (only those reach the scan and the validation)
+    and the run timestamp: the given one, else the feed's latest arrival."""
     configure(spark)
-    feed = read_feed(spark, data_dir)
-    return feed, (run_ts or refresh.high_water_mark(feed))
+    if run_ts is None:
+        run_ts = refresh.high_water_mark(read_table(spark, data_dir, "feed_lines"))
+    return read_feed(spark, data_dir, columns), run_ts
 
 
-def _parsed(spark, data_dir, run_ts=None, job_name=DEFAULT_JOB_NAME) -> tuple[DataFrame, dt.datetime]:
-    feed, run_ts = _feed(spark, data_dir, run_ts)
+def _parsed(
+    spark, data_dir, run_ts=None, job_name=DEFAULT_JOB_NAME, columns=("raw",)
+) -> tuple[DataFrame, dt.datetime]:
+    feed, run_ts = _feed(spark, data_dir, run_ts, columns)
     return validate.parse_lines(feed, run_ts, job_name), run_ts
 
 
@@ -92,12 +97,12 @@ def write_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed line: 'object', 'json:malformed' or 'json:not_object'."""
     configure(spark)
-    decoded = validate.decode_lines(read_feed(spark, data_dir))
+    decoded = validate.decode_lines(read_feed(spark, data_dir, ("line_id", "raw")))
     return decoded.select("line_id", F.col("decode_status").alias("status"))
 
 
 def _objects(spark, data_dir, run_ts=None, job_name=DEFAULT_JOB_NAME) -> DataFrame:
-    parsed, _ = _parsed(spark, data_dir, run_ts, job_name)
+    parsed, _ = _parsed(spark, data_dir, run_ts, job_name, ("line_id", "raw"))
     return parsed.filter(F.col("decode_status") == "object")
 
 
@@ -135,13 +140,13 @@ def validate_required(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_events(spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME) -> DataFrame:
     """Per valid line: its line id and the nine typed event columns."""
-    parsed, _ = _parsed(spark, data_dir, run_ts, job_name)
+    parsed, _ = _parsed(spark, data_dir, run_ts, job_name, ("line_id", "raw"))
     return validate.valid_events(parsed, extra=("line_id",))
 
 
 def stamp_lineage(spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME) -> DataFrame:
     """Per valid line: processing time and job name (supplied values kept)."""
-    parsed, _ = _parsed(spark, data_dir, run_ts, job_name)
+    parsed, _ = _parsed(spark, data_dir, run_ts, job_name, ("line_id", "raw"))
     return parsed.filter("is_valid").select("line_id", "processed_at", "processed_by")
 
 
@@ -262,7 +267,7 @@ def upsert_metric_store(spark: SparkSession, data_dir: str, run_ts=None, job_nam
 def write_partitioned_events(spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME) -> DataFrame:
     """Write valid events partitioned by ingestion date, ordered by event
     time, and read the table back."""
-    parsed, _ = _parsed(spark, data_dir, run_ts, job_name)
+    parsed, _ = _parsed(spark, data_dir, run_ts, job_name, ("arrived_at", "raw"))
     rows = layout.with_ingest_date(validate.valid_events(parsed, extra=("arrived_at",)))
     path = _out(spark, "write_partitioned_events", data_dir) + "/raw_events"
     layout.write_by_ingest_date(rows, path)
@@ -416,12 +421,12 @@ def error_spike_detector(spark: SparkSession, data_dir: str, threshold: float =
 
 
 def _valid_lines(spark, data_dir) -> DataFrame:
-    parsed, _ = _parsed(spark, data_dir)
+    parsed, _ = _parsed(spark, data_dir, columns=("line_id", "source", "arrived_at", "raw"))
     return parsed.filter("is_valid").select("line_id", "source", "arrived_at", *EVENT_COLUMNS)
 
 
 def reject_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed, _ = _parsed(spark, data_dir)
+    parsed, _ = _parsed(spark, data_dir, columns=("source", "arrived_at", "raw"))
     return quality.reject_rate_by_source(parsed)
 
 
@@ -472,7 +477,7 @@ def ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def placeholder_id_share(spark: SparkSession, data_dir: str, placeholder: str = PLACEHOLDER_EVENT_ID) -> DataFrame:
     """Per landing file, the share of valid lines carrying the placeholder id."""
-    parsed, _ = _parsed(spark, data_dir)
+    parsed, _ = _parsed(spark, data_dir, columns=("source", "raw"))
     return quality.placeholder_id_share(parsed, placeholder)
 
 

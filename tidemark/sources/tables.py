@@ -52,9 +52,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed lines table, spread over all task slots."""
-    return spread(read_table(spark, data_dir, "feed_lines"))
+def read_feed(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """The feed lines table (only ``columns`` when given), spread over all
+    task slots."""
+    feed = read_table(spark, data_dir, "feed_lines")
+    return spread(feed.select(*columns) if columns else feed)
 
 
 def write_table(df: DataFrame, path: str, schema: T.StructType, partition_by: tuple[str, ...] = ()) -> None:
