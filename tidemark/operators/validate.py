@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,62 +74,71 @@ def decode_lines(feed: DataFrame, raw: str = "raw") -> DataFrame:
     )
 
 
-def check_fields(decoded: DataFrame, run_ts: dt.datetime | Column, job_name: str | Column) -> DataFrame:
-    """Add the typed event columns and one ``<field>_error`` column per field."""
-    base = [c for c in decoded.columns if not c.startswith("_")]
-    v = {f: F.col(f"_v_{f}") for f in _FIELDS}
+_STAGE_CACHE: dict = {}
 
-    # JSON type of every field, and numeric readings of the two number fields.
-    s = decoded.select(
-        *base,
-        *[json_type(v[f]).alias(f"_k_{f}") for f in _FIELDS],
-        *[F.col(f"_s_{f}") for f in _FIELDS],
-    )
+
+def _check_stages() -> list[list[Column]]:
+    """The column lists of the field-check projections, in order.
+
+    Columns are unresolved, name-based expressions, so they are built once
+    per JVM and reused by every validation plan; building them costs
+    thousands of round trips to the JVM.
+    """
+    key = id(SparkContext._jvm)
+    if key not in _STAGE_CACHE:
+        _STAGE_CACHE.clear()
+        _STAGE_CACHE[key] = _build_check_stages()
+    return _STAGE_CACHE[key]
+
+
+def _build_check_stages() -> list[list[Column]]:
+    stages: list[list[Column]] = []
+    v = {f: F.col(f"_v_{f}") for f in _FIELDS}
+    # JSON type of every field.
+    stages.append([json_type(v[f]).alias(f"_k_{f}") for f in _FIELDS])
+    k = {f: F.col(f"_k_{f}") for f in _FIELDS}
+    text = {f: F.col(f"_s_{f}") for f in _FIELDS}
     numeric = ("latency_ms", "status_code")
-    s = s.select(
-        "*",
-        *[
-            F.when(fields.is_number(F.col(f"_k_{f}")), F.col(f"_s_{f}").try_cast("double")).alias(f"_d_{f}")
-            for f in numeric
-        ],
+    # Numeric readings of the two number fields, from their JSON text.
+    stages.append(
+        [F.when(fields.is_number(k[f]), text[f].try_cast("double")).alias(f"_d_{f}") for f in numeric]
     )
-    s = s.select(
-        "*",
-        *[
-            F.when(F.col(f"_k_{f}") == "BIGINT", F.col(f"_s_{f}").try_cast("bigint"))
-            .when(fields.is_number(F.col(f"_k_{f}")), F.col(f"_d_{f}").try_cast("bigint"))
-            .when(F.col(f"_k_{f}") == "BOOLEAN", (F.col(f"_s_{f}") == "true").cast("bigint"))
+    stages.append(
+        [
+            F.when(k[f] == "BIGINT", text[f].try_cast("bigint"))
+            .when(fields.is_number(k[f]), F.col(f"_d_{f}").try_cast("bigint"))
+            .when(k[f] == "BOOLEAN", (text[f] == "true").cast("bigint"))
             .alias(f"_l_{f}")
             for f in numeric
-        ],
+        ]
     )
-    k = {f: F.col(f"_k_{f}") for f in _FIELDS}
-    text = {f: F.col(f"_s_{f}") for f in _FIELDS}
     trimmed_fields = ("timestamp", "latency_ms", "status_code", "processed_at")
-    s = s.select("*", *[strip_text(text[f]).alias(f"_t_{f}") for f in trimmed_fields])
+    stages.append([strip_text(text[f]).alias(f"_t_{f}") for f in trimmed_fields])
     t = {f: F.col(f"_t_{f}") for f in trimmed_fields}
-    s = s.select(
-        "*",
-        time_parts(t["timestamp"]).alias("_p_timestamp"),
-        time_parts(t["processed_at"]).alias("_p_processed_at"),
-        strip_text(F.regexp_replace(t["latency_ms"], "ms$", "")).alias("_digits_latency_ms"),
+    stages.append(
+        [
+            time_parts(t["timestamp"]).alias("_p_timestamp"),
+            time_parts(t["processed_at"]).alias("_p_processed_at"),
+            strip_text(F.regexp_replace(t["latency_ms"], "ms$", "")).alias("_digits_latency_ms"),
+        ]
     )
-    s = s.select(
-        "*",
-        time_from_parts(F.col("_p_timestamp")).alias("_ts_timestamp"),
-        time_from_parts(F.col("_p_processed_at")).alias("_ts_processed_at"),
-        fields.latency_value(
-            k["latency_ms"],
-            F.col("_l_latency_ms"),
-            F.col("_d_latency_ms"),
-            t["latency_ms"],
-            F.col("_digits_latency_ms"),
-        ).alias("_val_latency_ms"),
-        fields.status_value(k["status_code"], F.col("_l_status_code"), t["status_code"]).alias(
-            "_val_status_code"
-        ),
+    stages.append(
+        [
+            time_from_parts(F.col("_p_timestamp")).alias("_ts_timestamp"),
+            time_from_parts(F.col("_p_processed_at")).alias("_ts_processed_at"),
+            fields.latency_value(
+                k["latency_ms"],
+                F.col("_l_latency_ms"),
+                F.col("_d_latency_ms"),
+                t["latency_ms"],
+                F.col("_digits_latency_ms"),
+            ).alias("_val_latency_ms"),
+            fields.status_value(k["status_code"], F.col("_l_status_code"), t["status_code"]).alias(
+                "_val_status_code"
+            ),
+        ]
     )
-    ts, val = F.col("_ts_timestamp"), {f: F.col(f"_val_{f}") for f in ("latency_ms", "status_code")}
+    ts, val = F.col("_ts_timestamp"), {f: F.col(f"_val_{f}") for f in numeric}
     errors = {
         "event_id": fields.required_string_error(k["event_id"], "event_id"),
         "timestamp": fields.required_time_error(k["timestamp"], ts, "timestamp"),
@@ -142,15 +152,25 @@ def check_fields(decoded: DataFrame, run_ts: dt.datetime | Column, job_name: str
         "processed_at": fields.lineage_time_error(k["processed_at"], F.col("_ts_processed_at")),
         "processed_by": fields.lineage_name_error(k["processed_by"]),
     }
-    s = s.select("*", *[errors[f].alias(f"{f}_error") for f in _FIELDS])
-    ok = {f: F.col(f"{f}_error").isNull() for f in _FIELDS}
+    stages.append([errors[f].alias(f"{f}_error") for f in _FIELDS])
+    return stages
+
+
+def check_fields(decoded: DataFrame, run_ts: dt.datetime | Column, job_name: str | Column) -> DataFrame:
+    """Add the typed event columns and one ``<field>_error`` column per field."""
+    base = [c for c in decoded.columns if not c.startswith("_")]
+    s = decoded
+    for stage in _check_stages():
+        s = s.select("*", *stage)
+    k = {f: F.col(f"_k_{f}") for f in ("processed_at", "processed_by")}
+    text = {f: F.col(f"_s_{f}") for f in _FIELDS}
     values = {
         "event_id": text["event_id"],
-        "event_ts": ts,
+        "event_ts": F.col("_ts_timestamp"),
         "service": text["service"],
         "event_type": text["event_type"],
-        "latency_ms": val["latency_ms"],
-        "status_code": val["status_code"],
+        "latency_ms": F.col("_val_latency_ms"),
+        "status_code": F.col("_val_status_code"),
         "user_id": text["user_id"],
         "processed_at": F.when(k["processed_at"].isNull(), timestamp_lit(run_ts)).otherwise(F.col("_ts_processed_at")),
         "processed_by": F.when(k["processed_by"].isNull(), string_lit(job_name)).otherwise(text["processed_by"]),
@@ -158,10 +178,7 @@ def check_fields(decoded: DataFrame, run_ts: dt.datetime | Column, job_name: str
     source_field = {"event_ts": "timestamp"}
     return s.select(
         *base,
-        *[
-            F.when(ok[source_field.get(c, c)], values[c]).alias(c)
-            for c in EVENT_COLUMNS
-        ],
+        *[F.when(F.col(f"{source_field.get(c, c)}_error").isNull(), values[c]).alias(c) for c in EVENT_COLUMNS],
         *[f"{f}_error" for f in _FIELDS],
     )
 
