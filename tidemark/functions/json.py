@@ -38,11 +38,13 @@ def decode_status(raw: Column, wrapped: Column) -> Column:
     )
 
 
-def element_field(wrapped: Column, key: str) -> Column:
-    """The Variant value under ``key`` of the decoded line (element 0 of the
-    wrapped array): SQL NULL when absent, Variant null for JSON null. Only
-    the value is copied out, never the whole line."""
-    return F.variant_get(wrapped, f"$[0].{key}", "variant")
+def element_fields(wrapped: Column, keys) -> Column:
+    """A struct of the Variant values under ``keys`` of the decoded line
+    (element 0 of the wrapped array), read in one pass: a field is SQL NULL
+    when its key is absent and a Variant null for JSON null. Only the values
+    are copied out, never the whole line."""
+    target = "struct<" + ",".join(f"`{key}`:variant" for key in keys) + ">"
+    return F.try_variant_get(wrapped, "$[0]", target)
 
 
 def json_type(value: Column) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import fields
 from tidemark.functions.literals import string_lit, timestamp_lit
-from tidemark.functions.json import STATUS_OBJECT, decode_status, element_field, json_type, wrapped_parse
+from tidemark.functions.json import STATUS_OBJECT, decode_status, element_fields, json_type, wrapped_parse
 from tidemark.functions.timestamps import strip_text, time_from_parts, time_parts
 from tidemark.schemas import DEFAULT_JOB_NAME, ERROR_FIELD_ORDER, EVENT_COLUMNS, EVENT_TYPES, SERVICES
 
@@ -54,14 +54,14 @@ def decode_lines(feed: DataFrame, raw: str = "raw") -> DataFrame:
         decode_status(F.col(raw), F.col("_wrapped")).alias("decode_status"),
         "_wrapped",
     )
-    doc_field = {key: element_field(F.col("_wrapped"), key) for key in _KEYS}
     is_object = F.col("decode_status") == STATUS_OBJECT
+    values = F.when(is_object, element_fields(F.col("_wrapped"), _KEYS))
     texts = F.when(is_object, F.from_json(F.col(raw), _TEXT_SCHEMA))
-    fields_ = decoded.select(
+    fields_ = decoded.select(*feed.columns, "decode_status", values.alias("_values"), texts.alias("_texts")).select(
         *feed.columns,
         "decode_status",
-        *[F.when(is_object, doc_field[key]).alias(f"_v_{key}") for key in _KEYS],
-        texts.alias("_texts"),
+        *[F.col(f"_values.{key}").alias(f"_v_{key}") for key in _KEYS],
+        "_texts",
     )
     timestamp_present = F.col("_v_timestamp").isNotNull()
     return fields_.select(
