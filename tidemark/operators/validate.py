@@ -18,7 +18,7 @@ parse back into a predicate.
 from __future__ import annotations
 
 import datetime as dt
-import os
+import pkgutil
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
@@ -237,8 +237,8 @@ def quarantine(
 
 # Reference SQL (DuckDB, over the feed_lines table) ---------------------------------
 
-with open(os.path.join(os.path.dirname(__file__), "parsed_feed.sql"), encoding="utf-8") as _sql:
-    PARSED_FEED_SQL = _sql.read()
+# Read as package data, so it also loads when the package is shipped as a zip.
+PARSED_FEED_SQL = pkgutil.get_data(__name__, "parsed_feed.sql").decode("utf-8")
 
 DECODE_JSON_SQL = PARSED_FEED_SQL + "SELECT line_id, decode_status AS status FROM parsed"
 
