@@ -43,12 +43,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than there are task
+    """Redistribute a scan that yields fewer partitions than there are task
     slots, so row-local work such as line validation uses every core. Large
-    inputs already have many splits and are returned as they are."""
+    inputs already have many splits and are returned as they are.
+
+    Rows are hash-partitioned on all their columns: deterministic on retry
+    without the sort that a round-robin repartition needs for that."""
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        return df.repartition(slots, *df.columns)
     return df
 
 
