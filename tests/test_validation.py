@@ -14,7 +14,8 @@ from tidemark.schemas import DEFAULT_JOB_NAME
 from tidemark.sources.tables import read_table
 
 T = dt.datetime
-# (raw line, expected errors, expected field values for valid lines)
+# (raw line, expected errors, expected field values for valid lines). The
+# lines are made up for the test, many of them deliberately malformed.
 CASES = [
     # The base record and the reference's own examples.
     (line(), [], {"event_ts": T(2025, 1, 15, 10, 30), "service": "auth", "latency_ms": 100}),

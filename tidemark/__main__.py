@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"tidemark {args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tidemark {args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = catalogue[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
