@@ -17,7 +17,7 @@ T = dt.datetime
 # (raw line, expected errors, expected field values for valid lines). The
 # lines are made up for the test, many of them deliberately malformed.
 CASES = [
-    # The base record and the reference's own examples.
+    # The base record and the basic accept/reject examples.
     (line(), [], {"event_ts": T(2025, 1, 15, 10, 30), "service": "auth", "latency_ms": 100}),
     (line(timestamp="15/01/2025 10:30:00"), [], {"event_ts": T(2025, 1, 15, 10, 30)}),
     (line(timestamp=12345), ["timestamp:invalid"], {}),
