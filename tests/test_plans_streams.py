@@ -192,3 +192,25 @@ def test_watermarked_stream_drops_late_lines(spark, stream_dirs):
     rows = {(r.event_hour, r.event_minute): r.request_count for r in streams.read_watermarked_metrics(spark, out).collect()}
     assert rows.get((10, 0)) == 1
     assert (12, 0) in rows
+
+
+def test_read_lines_numbers_lines_across_many_splits(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "landing")
+    os.makedirs(os.path.join(root, "a"))
+    expected = []
+    for f in range(3):
+        # Made-up lines of varied length, blank ones included.
+        lines = [("x" * ((i * 7 + f) % 50)) + ("\r" if i % 9 == 0 else "") for i in range(400)]
+        name = f"a/file-{f}.jsonl"
+        with open(os.path.join(root, name), "w", newline="") as out:
+            out.write("".join(line + "\n" for line in lines))
+        expected += [(name, i, line.removesuffix("\r")) for i, line in enumerate(lines)]
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        scan = spark.read.option("recursiveFileLookup", "true").text(root)
+        assert scan.rdd.getNumPartitions() > 3
+        got = sorted((r.source, r.line_no, r.raw) for r in read_lines(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == sorted(expected)
