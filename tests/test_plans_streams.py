@@ -214,3 +214,13 @@ def test_read_lines_numbers_lines_across_many_splits(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == sorted(expected)
+
+
+def test_small_feed_merge_equals_full_merge(spark, small_dir):
+    stored_df = read_table(spark, small_dir, "event_store")
+    feed_valid = valid_events(parse_lines(read_table(spark, small_dir, "feed_lines"), RUN_TS))
+    full = sorted(upsert.merge_events(stored_df, feed_valid).collect())
+    small = upsert.merge_small_feed(stored_df, deduplicate_events(feed_valid))
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert sorted(small.collect()) == full

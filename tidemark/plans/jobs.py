@@ -236,11 +236,24 @@ def merge_feed_into_event_store(
     spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME
 ) -> DataFrame:
     """Upsert the feed's valid events into the stored events; write the merged
-    table to a new location and read it back."""
+    table to a new location and read it back.
+
+    The feed is deduplicated first and persisted; when it holds at most
+    ``upsert.BROADCAST_FEED_LIMIT`` events its ids are broadcast, so the
+    stored table is read without being shuffled.
+    """
     parsed, _ = _parsed(spark, data_dir, run_ts, job_name)
-    merged = upsert.merge_events(_events(spark, data_dir), validate.valid_events(parsed))
-    path = _out(spark, "merge_feed_into_event_store", data_dir) + "/events"
-    write_table(merged, path, EVENT_SCHEMA)
+    feed_latest = dedup.deduplicate_events(validate.valid_events(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = _events(spark, data_dir)
+        if feed_latest.count() <= upsert.BROADCAST_FEED_LIMIT:
+            merged = upsert.merge_small_feed(stored, feed_latest)
+        else:
+            merged = upsert.merge_events(stored, feed_latest)
+        path = _out(spark, "merge_feed_into_event_store", data_dir) + "/events"
+        write_table(merged, path, EVENT_SCHEMA)
+    finally:
+        feed_latest.unpersist()
     return scan_table(spark, path, EVENT_SCHEMA)
 
 

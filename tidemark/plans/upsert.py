@@ -45,11 +45,34 @@ def _merge_candidates(stored: DataFrame, feed_valid: DataFrame) -> DataFrame:
 
 def merge_events(stored: DataFrame, feed_valid: DataFrame) -> DataFrame:
     """One row per event id over stored rows and valid feed versions: the
-    version with the greatest event time, feed first on ties."""
+    version with the greatest event time, feed first on ties.
+
+    This form shuffles the stored table by id. When the feed is small, use
+    ``merge_small_feed`` instead."""
     merged = _merge_candidates(stored, feed_valid)
     return merged.select("event_id", *[F.col(f"_win.{c}").alias(c) for c in _ORDER]).select(*EVENT_COLUMNS)
 
 
+# Most deduplicated feed events whose ids may be broadcast to every task.
+BROADCAST_FEED_LIMIT = 2_000_000
+
+
+def merge_small_feed(stored: DataFrame, feed_latest: DataFrame) -> DataFrame:
+    """``merge_events`` for a feed whose deduplicated events (``feed_latest``,
+    one row per id) number at most ``BROADCAST_FEED_LIMIT``; the caller
+    checks that count.
+
+    The feed's ids are broadcast: stored rows with other ids pass through
+    without a shuffle, and only the stored rows of the feed's ids are
+    resolved against the feed by a shuffle of that small set.
+    """
+    ids = F.broadcast(feed_latest.select("event_id"))
+    untouched = stored.join(ids, "event_id", "left_anti")
+    touched = stored.join(ids, "event_id", "left_semi")
+    resolved = merge_events(touched, feed_latest)
+    return untouched.select(*EVENT_COLUMNS).unionByName(resolved.select(*EVENT_COLUMNS))
+
+
 def upsert_metrics(
     stored_events: DataFrame,
     feed_valid: DataFrame,
