@@ -224,3 +224,16 @@ def test_small_feed_merge_equals_full_merge(spark, small_dir):
     plan = small._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert sorted(small.collect()) == full
+
+
+def test_small_feed_upsert_equals_full_upsert(spark, small_dir):
+    stored_df = read_table(spark, small_dir, "event_store")
+    store = read_table(spark, small_dir, "metric_store")
+    feed_valid = valid_events(parse_lines(read_table(spark, small_dir, "feed_lines"), RUN_TS))
+    full = sorted(upsert.upsert_metrics(stored_df, feed_valid, store, RUN_TS).collect())
+    feed_latest = deduplicate_events(feed_valid)
+    ids = feed_latest.select("event_id")
+    candidates = upsert.merge_candidates(stored_df.join(ids, "event_id", "left_semi"), feed_latest)
+    touched = upsert.touched_buckets(feed_valid, candidates)
+    small = upsert.upsert_metrics_small_feed(stored_df, feed_valid, feed_latest, touched, store, RUN_TS)
+    assert sorted(small.collect()) == full

@@ -261,19 +261,32 @@ def upsert_metric_store(spark: SparkSession, data_dir: str, run_ts=None, job_nam
     """Recompute the buckets the feed touches and merge them into the stored
     metrics, one current row per bucket; write the result and read it back.
 
-    The feed's valid events feed both the merge and the set of touched
-    buckets, so they are validated once and persisted for the write.
+    The feed's valid events are validated once and persisted. When the
+    deduplicated feed and its touched buckets are small (counted first), the
+    stored events are filtered through broadcast joins instead of shuffled.
     """
     parsed, run_ts = _parsed(spark, data_dir, run_ts, job_name)
     feed_valid = validate.valid_events(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    feed_latest = dedup.deduplicate_events(feed_valid).persist(StorageLevel.MEMORY_AND_DISK)
+    stored, metric_store = _events(spark, data_dir), _metric_store(spark, data_dir)
+    touched = None
     try:
-        result = upsert.upsert_metrics(
-            _events(spark, data_dir), feed_valid, _metric_store(spark, data_dir), run_ts, job_name
-        )
+        if feed_latest.count() <= upsert.BROADCAST_FEED_LIMIT:
+            ids = F.broadcast(feed_latest.select("event_id"))
+            candidates = upsert.merge_candidates(stored.join(ids, "event_id", "left_semi"), feed_latest)
+            touched = upsert.touched_buckets(feed_valid, candidates).persist(StorageLevel.MEMORY_AND_DISK)
+        if touched is not None and touched.count() <= upsert.BROADCAST_BUCKET_LIMIT:
+            result = upsert.upsert_metrics_small_feed(
+                stored, feed_valid, feed_latest, touched, metric_store, run_ts, job_name
+            )
+        else:
+            result = upsert.upsert_metrics(stored, feed_valid, metric_store, run_ts, job_name)
         path = _out(spark, "upsert_metric_store", data_dir) + "/metrics"
         write_table(result, path, METRICS_SCHEMA)
     finally:
-        feed_valid.unpersist()
+        for df in (touched, feed_latest, feed_valid):
+            if df is not None:
+                df.unpersist()
     return scan_table(spark, path, METRICS_SCHEMA)
 
 

@@ -26,7 +26,7 @@ from tidemark.schemas import BUCKET_COLUMNS, DEFAULT_JOB_NAME, EVENT_COLUMNS, ME
 _ORDER = [c for c in EVENT_COLUMNS if c != "event_id"]
 
 
-def _merge_candidates(stored: DataFrame, feed_valid: DataFrame) -> DataFrame:
+def merge_candidates(stored: DataFrame, feed_valid: DataFrame) -> DataFrame:
     """Per event id: the winning version, whether it came from the feed, and
     the stored version (if any)."""
     tagged = stored.select(*EVENT_COLUMNS, F.lit(0).alias("_from_feed")).unionByName(
@@ -49,7 +49,7 @@ def merge_events(stored: DataFrame, feed_valid: DataFrame) -> DataFrame:
 
     This form shuffles the stored table by id. When the feed is small, use
     ``merge_small_feed`` instead."""
-    merged = _merge_candidates(stored, feed_valid)
+    merged = merge_candidates(stored, feed_valid)
     return merged.select("event_id", *[F.col(f"_win.{c}").alias(c) for c in _ORDER]).select(*EVENT_COLUMNS)
 
 
@@ -87,7 +87,7 @@ def upsert_metrics(
     A bucket is touched when a valid feed line with a service falls into it,
     or when a stored event that the feed replaced did.
     """
-    merged = _merge_candidates(stored_events, feed_valid)
+    merged = merge_candidates(stored_events, feed_valid)
     merged_events = merged.select("event_id", *[F.col(f"_win.{c}").alias(c) for c in _ORDER])
     replaced = merged.filter((F.col("_win._from_feed") == 1) & F.col("_stored").isNotNull()).select(
         F.col("_stored.service").alias("service"), F.col("_stored.minute_start").alias("minute_start")
@@ -109,6 +109,60 @@ def upsert_metrics(
     return kept.select(*METRICS_COLUMNS).unionByName(recomputed.select(*METRICS_COLUMNS))
 
 
+# Most touched (service, minute) buckets that may be broadcast to every task.
+BROADCAST_BUCKET_LIMIT = 1_000_000
+
+
+def touched_buckets(feed_valid: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Distinct (service, minute_start) buckets a feed touches: those of its
+    valid lines with a service, and those of stored versions it replaced
+    (``candidates`` as built by ``merge_candidates``)."""
+    replaced = candidates.filter((F.col("_win._from_feed") == 1) & F.col("_stored").isNotNull()).select(
+        F.col("_stored.service").alias("service"), F.col("_stored.minute_start").alias("minute_start")
+    )
+    from_feed = feed_valid.select("service", F.date_trunc("minute", "event_ts").alias("minute_start"))
+    return from_feed.unionByName(replaced).filter(F.col("service").isNotNull()).distinct()
+
+
+def upsert_metrics_small_feed(
+    stored_events: DataFrame,
+    feed_valid: DataFrame,
+    feed_latest: DataFrame,
+    touched: DataFrame,
+    metric_store: DataFrame,
+    run_ts: dt.datetime,
+    job_name: str = DEFAULT_JOB_NAME,
+) -> DataFrame:
+    """``upsert_metrics`` for a small feed, without shuffling the stored events.
+
+    ``feed_latest`` is the deduplicated feed and ``touched`` its touched
+    buckets (``touched_buckets``); the caller has checked that they number at
+    most ``BROADCAST_FEED_LIMIT`` and ``BROADCAST_BUCKET_LIMIT``. Stored events
+    of other ids are only filtered to the touched buckets, through broadcast
+    joins; the feed's own ids are resolved by a shuffle of that small set.
+    """
+    ids = F.broadcast(feed_latest.select("event_id"))
+    resolved = merge_events(stored_events.join(ids, "event_id", "left_semi"), feed_latest)
+    untouched = stored_events.join(ids, "event_id", "left_anti")
+    buckets = F.broadcast(touched)
+    in_touched = (
+        untouched.select(*EVENT_COLUMNS)
+        .unionByName(resolved.select(*EVENT_COLUMNS))
+        .withColumn("minute_start", F.date_trunc("minute", "event_ts"))
+        .join(buckets, ["service", "minute_start"], "left_semi")
+        .select(*EVENT_COLUMNS)
+    )
+    recomputed = metrics_from_totals(minute_totals(in_touched), run_ts, job_name)
+    touched_keys = buckets.select(
+        "service",
+        F.date_format("minute_start", "yyyy-MM-dd").alias("event_date"),
+        F.hour("minute_start").cast("long").alias("event_hour"),
+        F.minute("minute_start").cast("long").alias("event_minute"),
+    )
+    kept = latest_metric_rows(metric_store).join(touched_keys, list(BUCKET_COLUMNS), "left_anti")
+    return kept.select(*METRICS_COLUMNS).unionByName(recomputed.select(*METRICS_COLUMNS))
+
+
 # Reference SQL (DuckDB) --------------------------------------------------------------
 
 # Appends the CTE `merged` (stored events upserted with the feed's valid
