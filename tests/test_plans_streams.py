@@ -237,3 +237,9 @@ def test_small_feed_upsert_equals_full_upsert(spark, small_dir):
     touched = upsert.touched_buckets(feed_valid, candidates)
     small = upsert.upsert_metrics_small_feed(stored_df, feed_valid, feed_latest, touched, store, RUN_TS)
     assert sorted(small.collect()) == full
+
+
+def test_broadcast_merge_only_for_small_feeds():
+    assert upsert.prefer_broadcast(1_000, 1_000_000)
+    assert not upsert.prefer_broadcast(1_000, 2_000)
+    assert not upsert.prefer_broadcast(upsert.BROADCAST_FEED_LIMIT + 1, 10**12)

@@ -238,15 +238,15 @@ def merge_feed_into_event_store(
     """Upsert the feed's valid events into the stored events; write the merged
     table to a new location and read it back.
 
-    The feed is deduplicated first and persisted; when it holds at most
-    ``upsert.BROADCAST_FEED_LIMIT`` events its ids are broadcast, so the
-    stored table is read without being shuffled.
+    The feed is deduplicated first and persisted; when it is small, both
+    absolutely and next to the stored table (``upsert.prefer_broadcast``),
+    its ids are broadcast, so the stored table is read without a shuffle.
     """
     parsed, _ = _parsed(spark, data_dir, run_ts, job_name)
     feed_latest = dedup.deduplicate_events(validate.valid_events(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stored = _events(spark, data_dir)
-        if feed_latest.count() <= upsert.BROADCAST_FEED_LIMIT:
+        if upsert.prefer_broadcast(feed_latest.count(), stored.count()):
             merged = upsert.merge_small_feed(stored, feed_latest)
         else:
             merged = upsert.merge_events(stored, feed_latest)
@@ -262,8 +262,9 @@ def upsert_metric_store(spark: SparkSession, data_dir: str, run_ts=None, job_nam
     metrics, one current row per bucket; write the result and read it back.
 
     The feed's valid events are validated once and persisted. When the
-    deduplicated feed and its touched buckets are small (counted first), the
-    stored events are filtered through broadcast joins instead of shuffled.
+    deduplicated feed is small next to the stored events and its touched
+    buckets are few (counted first), the stored events are filtered through
+    broadcast joins instead of shuffled.
     """
     parsed, run_ts = _parsed(spark, data_dir, run_ts, job_name)
     feed_valid = validate.valid_events(parsed).persist(StorageLevel.MEMORY_AND_DISK)
@@ -271,7 +272,7 @@ def upsert_metric_store(spark: SparkSession, data_dir: str, run_ts=None, job_nam
     stored, metric_store = _events(spark, data_dir), _metric_store(spark, data_dir)
     touched = None
     try:
-        if feed_latest.count() <= upsert.BROADCAST_FEED_LIMIT:
+        if upsert.prefer_broadcast(feed_latest.count(), stored.count()):
             ids = F.broadcast(feed_latest.select("event_id"))
             candidates = upsert.merge_candidates(stored.join(ids, "event_id", "left_semi"), feed_latest)
             touched = upsert.touched_buckets(feed_valid, candidates).persist(StorageLevel.MEMORY_AND_DISK)

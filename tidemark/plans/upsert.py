@@ -55,6 +55,15 @@ def merge_events(stored: DataFrame, feed_valid: DataFrame) -> DataFrame:
 
 # Most deduplicated feed events whose ids may be broadcast to every task.
 BROADCAST_FEED_LIMIT = 2_000_000
+# The broadcast form pays off when the stored table is this many times larger
+# than the feed; otherwise shuffling both sides once is cheaper.
+STORED_TO_FEED_RATIO = 4
+
+
+def prefer_broadcast(feed_events: int, stored_events: int) -> bool:
+    """Whether to merge by broadcasting the feed's ids: the feed must be
+    under the broadcast bound and much smaller than the stored table."""
+    return feed_events <= BROADCAST_FEED_LIMIT and feed_events * STORED_TO_FEED_RATIO <= stored_events
 
 
 def merge_small_feed(stored: DataFrame, feed_latest: DataFrame) -> DataFrame:
