@@ -11,7 +11,7 @@ neither loses nor double counts a line.
   latest version of each event id is kept in Spark's state store; when a
   newer version arrives the old one is retracted from its bucket and the new
   one added, so late and out-of-order versions are handled exactly as in the
-  batch job. Buckets are stored as additive totals and folded batch by batch.
+  batch job. Each batch appends its bucket changes; the table is their sum.
 * ``start_minute_metrics_watermarked``: bounded-state variant. Lines whose
   event time is older than the watermark are dropped, duplicates are removed
   within the watermark (first arrival wins) and minutes are emitted once
@@ -36,7 +36,7 @@ from tidemark.operators.metrics import bucket_parts, is_error, metrics_from_tota
 from tidemark.operators.validate import parse_lines, quarantine, valid_events
 from tidemark.schemas import DEFAULT_JOB_NAME, EVENT_COLUMNS, EVENT_SCHEMA, FEED_SCHEMA, INVALID_SCHEMA, METRICS_SCHEMA
 from tidemark.session import configure
-from tidemark.streaming.sinks import SnapshotTable, read_batches, write_batch
+from tidemark.streaming.sinks import read_batches, write_batch
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -197,14 +197,15 @@ def start_minute_metrics(
     files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep ``<out_dir>/totals`` (per-minute totals) current, and append
-    each batch's invalid lines to ``<out_dir>/events_invalid``.
+    """Append each batch's per-bucket changes to ``<out_dir>/bucket_changes``
+    and its invalid lines to ``<out_dir>/events_invalid``.
 
     The latest version per event id lives in the state store and is
-    checkpointed with the stream; the totals are folded per batch into a new
-    snapshot (see ``SnapshotTable``), so a repeated batch is harmless.
+    checkpointed with the stream. A batch writes only the buckets it changes,
+    into a folder of its own, so a repeated batch replaces its own output;
+    ``read_stream_metrics`` sums the changes.
     """
-    totals = SnapshotTable(spark, f"{out_dir}/totals", TOTALS_SCHEMA)
+    changes_table = f"{out_dir}/bucket_changes"
     invalid_table = f"{out_dir}/events_invalid"
     parsed = parse_lines(feed_stream(spark, landing_dir, files_per_trigger), run_ts, job_name)
     no_delta = [F.lit(None).cast(f.dataType).alias(f.name) for f in _DELTA_SCHEMA.fields]
@@ -232,28 +233,20 @@ def start_minute_metrics(
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            bad = batch.filter(F.col("kind") == "invalid")
-            write_batch(quarantine(bad.select("raw", F.col("error_codes").alias("errors"), F.lit(False).alias("is_valid")), run_ts, job_name),
-                        invalid_table, batch_id, INVALID_SCHEMA)
-            changes = batch.filter(F.col("kind") == "delta").select(
-                "service",
-                F.timestamp_micros("minute_us").alias("minute_start"),
-                "requests",
-                F.col("latency_sum").cast("decimal(38,0)").alias("latency_sum"),
-                "errors",
+            bad = batch.filter(F.col("kind") == "invalid").select(
+                "raw", F.col("error_codes").alias("errors"), F.lit(False).alias("is_valid")
             )
-            previous = totals.read(totals.latest_before(batch_id))
-            folded = (
-                previous.unionByName(changes)
-                .groupBy("service", "minute_start")
+            write_batch(quarantine(bad, run_ts, job_name), invalid_table, batch_id, INVALID_SCHEMA)
+            changes = (
+                batch.filter(F.col("kind") == "delta")
+                .groupBy("service", F.timestamp_micros("minute_us").alias("minute_start"))
                 .agg(
                     F.sum("requests").cast("long").alias("requests"),
-                    F.sum("latency_sum").cast("decimal(38,0)").alias("latency_sum"),
+                    F.sum(F.col("latency_sum").cast("decimal(38,0)")).cast("decimal(38,0)").alias("latency_sum"),
                     F.sum("errors").cast("long").alias("errors"),
                 )
-                .filter(F.col("requests") > 0)
             )
-            totals.write(folded, batch_id)
+            write_batch(changes, changes_table, batch_id, TOTALS_SCHEMA)
         finally:
             batch.unpersist()
 
@@ -263,10 +256,15 @@ def start_minute_metrics(
 def read_stream_metrics(
     spark: SparkSession, out_dir: str, run_ts: dt.datetime, job_name: str = DEFAULT_JOB_NAME
 ) -> DataFrame:
-    """The current per-minute metrics table of a metrics stream."""
-    totals = SnapshotTable(spark, f"{out_dir}/totals", TOTALS_SCHEMA)
-    current = totals.read(totals.latest_before(None))
-    return metrics_from_totals(current, run_ts, job_name)
+    """The current per-minute metrics of a metrics stream: the sum of the
+    bucket changes of every batch, buckets left without events dropped."""
+    changes = read_batches(spark, f"{out_dir}/bucket_changes", TOTALS_SCHEMA)
+    totals = changes.groupBy("service", "minute_start").agg(
+        F.sum("requests").cast("long").alias("requests"),
+        F.sum("latency_sum").cast("decimal(38,0)").alias("latency_sum"),
+        F.sum("errors").cast("long").alias("errors"),
+    )
+    return metrics_from_totals(totals, run_ts, job_name)
 
 
 # Bounded-state metrics -----------------------------------------------------------------
@@ -319,12 +317,11 @@ def read_watermarked_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Reject rate per arrival minute ------------------------------------------------------
 
-REJECT_RATE_SCHEMA = T.StructType(
+ARRIVAL_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("minute_start", T.TimestampType()),
         T.StructField("lines", T.LongType()),
         T.StructField("invalid_lines", T.LongType()),
-        T.StructField("reject_rate", T.DoubleType()),
     ]
 )
 
@@ -337,24 +334,28 @@ def start_reject_rate(
     files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Lines and invalid lines per UTC minute of arrival, kept current in
-    ``<out_dir>/reject_rate`` (one snapshot of the whole table per batch)."""
-    snapshots = SnapshotTable(spark, f"{out_dir}/reject_rate", REJECT_RATE_SCHEMA)
+    """Lines and invalid lines per UTC minute of arrival. Each batch appends
+    its own counts to ``<out_dir>/arrival_counts``; no state is kept, since
+    received lines only ever add to their minute's counts."""
+    counts_table = f"{out_dir}/arrival_counts"
     parsed = parse_lines(feed_stream(spark, landing_dir, files_per_trigger), dt.datetime(1970, 1, 1))
-    counts = parsed.groupBy(F.date_trunc("minute", "arrived_at").alias("minute_start")).agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("is_valid")).alias("invalid_lines")
-    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        snapshots.write(batch.select("*", (F.col("invalid_lines") / F.col("lines")).alias("reject_rate")), batch_id)
+        counts = batch.groupBy(F.date_trunc("minute", "arrived_at").alias("minute_start")).agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("is_valid")).alias("invalid_lines")
+        )
+        write_batch(counts, counts_table, batch_id, ARRIVAL_COUNTS_SCHEMA)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(sink)
-    return _start(writer, checkpoint, available_now)
+    return _start(parsed.select("arrived_at", "is_valid").writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def read_reject_rate(spark: SparkSession, out_dir: str) -> DataFrame:
-    snapshots = SnapshotTable(spark, f"{out_dir}/reject_rate", REJECT_RATE_SCHEMA)
-    return snapshots.read(snapshots.latest_before(None))
+    """Received lines, invalid lines and reject rate per arrival minute so far."""
+    counts = read_batches(spark, f"{out_dir}/arrival_counts", ARRIVAL_COUNTS_SCHEMA)
+    totals = counts.groupBy("minute_start").agg(
+        F.sum("lines").cast("long").alias("lines"), F.sum("invalid_lines").cast("long").alias("invalid_lines")
+    )
+    return totals.select("*", (F.col("invalid_lines") / F.col("lines")).alias("reject_rate"))
 
 
 def read_valid_events(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ A micro-batch may run again after a failure, with the same batch id and the
 same input. Writing each batch's rows to a folder named by its batch id, in
 overwrite mode, makes a repeated batch replace its own earlier attempt, so
 every input row is stored exactly once. A table is the union of its batch
-folders.
+folders; tables of changes are read by summing them.
 """
 
 from __future__ import annotations
@@ -26,61 +26,15 @@ def write_batch(df: DataFrame, table: str, batch_id: int, schema: T.StructType)
 
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """All rows of a table written batch by batch, under ``schema``."""
+    """All rows of a table written batch by batch, under ``schema`` (no rows
+    before the first batch has been written)."""
     configure(spark)
+    if not _exists(spark, table):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
 
 
-def _fs(spark: SparkSession, path: str):
+def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process wrote itself (callers only pass those)."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
-
-
-class SnapshotTable:
-    """A small table kept as one full snapshot per micro-batch.
-
-    Batch ``n`` reads snapshot ``n - 1``, folds in its changes and writes
-    snapshot ``n`` in overwrite mode, so a repeated batch rewrites the same
-    snapshot from the same inputs. Snapshots this object wrote that are two
-    or more batches old are removed.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
-        self._written: set[int] = set()
-
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
-
-    def read(self, version: int) -> DataFrame:
-        if version < 0 or not exists(self.spark, self.path(version)):
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path(version))
-
-    def write(self, df: DataFrame, version: int) -> None:
-        conform(df, self.schema).write.mode("overwrite").parquet(self.path(version))
-        self._written.add(version)
-        for old in [v for v in self._written if v <= version - 2]:
-            remove(self.spark, self.path(old))
-            self._written.discard(old)
-
-    def latest_before(self, version: int | None) -> int:
-        """The highest snapshot version below ``version`` (any when None), or -1."""
-        fs, p = _fs(self.spark, self.root)
-        if not fs.exists(p):
-            return -1
-        names = [s.getPath().getName() for s in fs.listStatus(p)]
-        versions = [int(n[2:]) for n in names if n.startswith("v=")]
-        return max((v for v in versions if version is None or v < version), default=-1)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
