@@ -69,15 +69,12 @@ PAIRS = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job, sql", PAIRS, ids=[job.__name__ for job, _ in PAIRS])
-def test_job_matches_reference_sql(spark, small_dir, job, sql):
-    got = spark_rows(job(spark, small_dir))
-    want = duck_rows(small_dir, sql)
+def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+    """Whole tables, including the odd copy with nulls, repeated rows and keys."""
+    data_dir = f"{data_root}/{folder}"
+    got = spark_rows(job(spark, data_dir))
+    want = duck_rows(data_dir, sql)
     assert sum(want.values()) > 0
     assert got == want
-
-
-@pytest.mark.parametrize("job, sql", [PAIRS[15], PAIRS[20], PAIRS[21]], ids=["minute_metrics", "merge", "upsert"])
-def test_odd_tables(spark, data_root, job, sql):
-    folder = f"{data_root}/odd"
-    assert spark_rows(job(spark, folder)) == duck_rows(folder, sql)
