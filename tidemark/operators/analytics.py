@@ -45,12 +45,23 @@ def worst_error_rate_last_hour(events: DataFrame, window_minutes: int = 60) -> D
 
 def daily_service_summary(events: DataFrame) -> DataFrame:
     """Per service and UTC day: requests, mean latency (NULL when none),
-    error rate and distinct users (exact ids)."""
-    return events.groupBy("service", F.to_date("event_ts").alias("event_date")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.avg("latency_ms").alias("avg_latency_ms"),
-        F.avg(is_error(F.col("status_code"))).alias("error_rate"),
-        F.count_distinct("user_id").alias("users"),
+    error rate and distinct users (exact ids).
+
+    Events are first combined per (service, day, user), then per (service,
+    day); distinct users are the rows of the first step, so no row is
+    duplicated for the distinct count.
+    """
+    per_user = events.groupBy("service", F.to_date("event_ts").alias("event_date"), "user_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("latency_ms").cast("decimal(38,0)").alias("_latency_sum"),
+        F.count("latency_ms").alias("_latency_n"),
+        F.sum(is_error(F.col("status_code"))).alias("_errors"),
+    )
+    return per_user.groupBy("service", "event_date").agg(
+        F.sum("_n").cast("long").alias("requests"),
+        (F.sum("_latency_sum").cast("double") / F.sum("_latency_n")).alias("avg_latency_ms"),
+        (F.sum("_errors") / F.sum("_n")).alias("error_rate"),
+        F.count(F.lit(1)).alias("users"),
     )
 
 

@@ -67,14 +67,22 @@ def data_freshness(valid_lines: DataFrame) -> DataFrame:
 
 def duplicate_deliveries(valid_lines: DataFrame) -> DataFrame:
     """Event ids with two or more valid lines: deliveries, distinct event
-    times, and the spread of event and arrival times."""
-    per_id = valid_lines.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.count_distinct("event_ts").alias("versions"),
+    times, and the spread of event and arrival times.
+
+    Lines are first combined per (id, event time), which spreads a heavily
+    repeated id over its versions, then per id; distinct event times are the
+    rows of the first step, so no row is duplicated for a distinct count.
+    """
+    per_version = valid_lines.groupBy("event_id", "event_ts").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("arrived_at").alias("_first"), F.max("arrived_at").alias("_last")
+    )
+    per_id = per_version.groupBy("event_id").agg(
+        F.sum("_n").cast("long").alias("deliveries"),
+        F.count(F.lit(1)).alias("versions"),
         F.min("event_ts").alias("first_event_ts"),
         F.max("event_ts").alias("last_event_ts"),
-        F.min("arrived_at").alias("first_arrived_at"),
-        F.max("arrived_at").alias("last_arrived_at"),
+        F.min("_first").alias("first_arrived_at"),
+        F.max("_last").alias("last_arrived_at"),
     )
     return per_id.filter(F.col("deliveries") >= 2)
 
