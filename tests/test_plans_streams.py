@@ -243,3 +243,27 @@ def test_broadcast_merge_only_for_small_feeds():
     assert upsert.prefer_broadcast(1_000, 1_000_000)
     assert not upsert.prefer_broadcast(1_000, 2_000)
     assert not upsert.prefer_broadcast(upsert.BROADCAST_FEED_LIMIT + 1, 10**12)
+
+
+def test_compacted_stream_logs_read_the_same(spark, stream_dirs):
+    landing, out, checkpoint = stream_dirs
+    first = [line(event_id="a", timestamp="2025-01-15T10:05:00Z"), line(event_id="b"), "bad"]
+    second = [line(event_id="a", timestamp="2025-01-15T10:00:00Z"), line(event_id="c", service="search"), "bad"]
+    reject_checkpoint = checkpoint + "-reject"
+    for phase, raws in enumerate([first, second]):
+        land(spark, raws, landing, T(2025, 1, 15, 10 + phase))
+        for query in (
+            streams.start_minute_metrics(spark, landing, out, checkpoint, RUN_TS),
+            streams.start_reject_rate(spark, landing, out, reject_checkpoint),
+        ):
+            query.awaitTermination()
+        if phase == 0:
+            batches = [int(n.split("=")[1]) for n in os.listdir(os.path.join(out, "bucket_changes")) if n.startswith("batch_id=")]
+            streams.compact_stream_metrics(spark, out, max(batches))
+            counted = [int(n.split("=")[1]) for n in os.listdir(os.path.join(out, "arrival_counts")) if n.startswith("batch_id=")]
+            streams.compact_reject_rate(spark, out, max(counted))
+    got = sorted(tuple(r) for r in streams.read_stream_metrics(spark, out, RUN_TS).collect())
+    want = minute_metrics(deduplicate_events(valid_events(parse_lines(feed(spark, first + second), RUN_TS))), RUN_TS)
+    assert got == sorted(tuple(r) for r in want.collect())
+    rates = streams.read_reject_rate(spark, out).collect()
+    assert sum(r.lines for r in rates) == 6 and sum(r.invalid_lines for r in rates) == 2

@@ -36,7 +36,7 @@ from tidemark.operators.metrics import bucket_parts, is_error, metrics_from_tota
 from tidemark.operators.validate import parse_lines, quarantine, valid_events
 from tidemark.schemas import DEFAULT_JOB_NAME, EVENT_COLUMNS, EVENT_SCHEMA, FEED_SCHEMA, INVALID_SCHEMA, METRICS_SCHEMA
 from tidemark.session import configure
-from tidemark.streaming.sinks import read_batches, write_batch
+from tidemark.streaming.sinks import compact_changes, read_batches, read_changes, write_batch
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -258,15 +258,19 @@ def read_stream_metrics(
 ) -> DataFrame:
     """The current per-minute metrics of a metrics stream: the sum of the
     bucket changes of every batch, buckets left without events dropped."""
-    changes = read_batches(spark, f"{out_dir}/bucket_changes", TOTALS_SCHEMA)
-    totals = changes.groupBy("service", "minute_start").agg(
-        F.sum("requests").cast("long").alias("requests"),
-        F.sum("latency_sum").cast("decimal(38,0)").alias("latency_sum"),
-        F.sum("errors").cast("long").alias("errors"),
-    )
+    totals = read_changes(spark, f"{out_dir}/bucket_changes", TOTALS_SCHEMA, *_TOTALS_KEYS)
     return metrics_from_totals(totals, run_ts, job_name)
 
 
+_TOTALS_KEYS = (("service", "minute_start"), ("requests", "latency_sum", "errors"))
+_COUNTS_KEYS = (("minute_start",), ("lines", "invalid_lines"))
+
+
+def compact_stream_metrics(spark: SparkSession, out_dir: str, upto: int) -> None:
+    """Compact a metrics stream's bucket changes up to batch ``upto``."""
+    compact_changes(spark, f"{out_dir}/bucket_changes", TOTALS_SCHEMA, *_TOTALS_KEYS, upto)
+
+
 # Bounded-state metrics -----------------------------------------------------------------
 
 
@@ -351,13 +355,15 @@ def start_reject_rate(
 
 def read_reject_rate(spark: SparkSession, out_dir: str) -> DataFrame:
     """Received lines, invalid lines and reject rate per arrival minute so far."""
-    counts = read_batches(spark, f"{out_dir}/arrival_counts", ARRIVAL_COUNTS_SCHEMA)
-    totals = counts.groupBy("minute_start").agg(
-        F.sum("lines").cast("long").alias("lines"), F.sum("invalid_lines").cast("long").alias("invalid_lines")
-    )
+    totals = read_changes(spark, f"{out_dir}/arrival_counts", ARRIVAL_COUNTS_SCHEMA, *_COUNTS_KEYS)
     return totals.select("*", (F.col("invalid_lines") / F.col("lines")).alias("reject_rate"))
 
 
+def compact_reject_rate(spark: SparkSession, out_dir: str, upto: int) -> None:
+    """Compact a reject-rate stream's per-batch counts up to batch ``upto``."""
+    compact_changes(spark, f"{out_dir}/arrival_counts", ARRIVAL_COUNTS_SCHEMA, *_COUNTS_KEYS, upto)
+
+
 def read_valid_events(spark: SparkSession, out_dir: str) -> DataFrame:
     """The valid-events table a validation stream has appended so far."""
     return read_batches(spark, f"{out_dir}/events_valid", EVENT_SCHEMA)
