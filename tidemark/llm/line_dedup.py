@@ -115,7 +115,7 @@ def deduplicate_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     whatever their names. A run of lines counts from ``min_words`` words, and
     its first occurrence stays. Rows that are equal in id and text share one
     outcome, so neither counts as a copy of the other. Null and empty texts
-    stay as they are, and a text of repeated runs alone becomes empty.
+    stay as they are, and a text of repeated runs alone becomes empty or blank.
     """
     doubled = repeated_lines(_keyed(documents.select("doc_id", "text")), min_words)
     cut = doubled.groupBy("doc").agg(F.collect_set("line").alias("cut"))
