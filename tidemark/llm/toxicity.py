@@ -16,24 +16,36 @@ from tidemark.llm.text_arrays import Texts, find_words, text_slices
 
 EXAMPLES = 8000
 TERMS = 1000
-MIN_ASSOCIATION = 15.0
+CERTAINTY = 5.0
 NEIGHBOURS = 25
 BLOCK = 64
 CACHED_VECTORS = 100_000
 
 
 def choose_terms(words: np.ndarray, example: np.ndarray, toxic: np.ndarray, limit: int = TERMS) -> np.ndarray:
-    """Hashes of the words whose presence depends on the label most clearly, by
-    a chi-squared test of at least ``MIN_ASSOCIATION``, sorted. ``words`` and
-    ``example`` hold each distinct word of each example."""
+    """Hashes of the words whose presence depends on the label, sorted: at most
+    ``limit``, the clearest first. ``words`` and ``example`` hold each distinct
+    word of each example.
+
+    The test is the log-likelihood ratio, which holds for rare words too. Its
+    bound rises with the number of words tested, so that hardly any passes by
+    chance.
+    """
     terms, which = np.unique(words, return_inverse=True)
+    total, bad = float(len(toxic)), float(toxic.sum())
     having = np.bincount(which, minlength=len(terms)).astype(float)
     both = np.bincount(which, toxic[example], len(terms))
-    total, bad = float(len(toxic)), float(toxic.sum())
-    spread = having * (total - having) * bad * (total - bad)
-    test = np.where(spread > 0, total * (both * total - having * bad) ** 2 / np.maximum(spread, 1), 0)
-    chosen = np.argsort(-test, kind="stable")[:limit]
-    return np.sort(terms[chosen[test[chosen] >= MIN_ASSOCIATION]])
+    ratio = np.zeros(len(terms))
+    for seen, row, column in (
+        (both, having, bad),
+        (having - both, having, total - bad),
+        (bad - both, total - having, bad),
+        (total - having - bad + both, total - having, total - bad),
+    ):
+        expected = np.maximum(row * column / max(total, 1), 1e-12)
+        ratio += 2 * np.where(seen > 0, seen * np.log(np.maximum(seen, 1e-12) / expected), 0)
+    chosen = np.argsort(-ratio, kind="stable")[:limit]
+    return np.sort(terms[chosen[ratio[chosen] >= 2 * np.log(max(len(terms), 1)) + CERTAINTY]])
 
 
 def term_counts(texts: Texts, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -185,13 +197,15 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
     rows = labelled_texts(documents, labels, label, limit).collect()
     toxic = np.array([r.label for r in rows], dtype=float)
     slices = list(text_slices(pa.array([r.text for r in rows], pa.string())))
-    held = []
-    for texts in slices:
-        words = find_words(texts)
-        pairs = np.unique(np.stack([(words.row + texts.first).astype(np.uint64), words.hash]), axis=1) if len(words.hash) else np.zeros((2, 0), np.uint64)
-        held.append(pairs)
-    example, words = np.concatenate(held, axis=1) if held else np.zeros((2, 0), np.uint64)
-    terms = choose_terms(words, example.astype(np.int64), toxic)
+    found = [(find_words(texts), texts.first) for texts in slices]
+    words = np.concatenate([w.hash for w, _ in found] or [np.zeros(0, np.uint64)])
+    example = np.concatenate([w.row + first for w, first in found] or [np.zeros(0, np.int64)])
+    order = np.lexsort((words, example))
+    words, example = words[order], example[order]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (example[1:] != example[:-1])
+    words, example = words[new], example[new]
+    terms = choose_terms(words, example, toxic)
     sent = documents.sparkSession.sparkContext.broadcast(terms)
     counts = documents.select("text").mapInArrow(_holders(sent), "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     frequency = np.zeros(len(terms) + 1)
