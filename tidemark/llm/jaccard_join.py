@@ -19,12 +19,13 @@ from tidemark.llm.frames import (
     sorted_groups,
     staged,
 )
-from tidemark.llm.text_arrays import find_words, hash_runs, mix, text_slices
+from tidemark.llm.text_arrays import find_words, hash_runs, text_slices
 
 SAMPLES = 64  # sampled tokens a set offers for splitting
 BRANCHES = 2  # tokens that a bucket is split on
 SMALL_BUCKET = 64
 MAX_DEPTH = 6
+WHOLE_SHARE = 0.75  # a bucket that keeps so much of the one before it holds close copies
 BLOCK_ROWS = 512
 
 
@@ -66,29 +67,30 @@ def _split(rows: DataFrame) -> DataFrame:
     """One level of the recursion: each bucket draws ``BRANCHES`` positions
     from its own hash, and its rows go on to the buckets of their tokens there."""
     branch = F.explode(F.array(*[F.lit(i) for i in range(BRANCHES)]))
-    rows = rows.select("rep", "tokens", "bucket", branch.alias("branch"))
+    rows = rows.select("rep", "tokens", "bucket", "size", branch.alias("branch"))
     place = F.pmod(F.xxhash64("bucket", "branch"), F.lit(SAMPLES)).cast("int")
     token = F.element_at("tokens", place + 1)
-    return rows.select("rep", "tokens", F.xxhash64("bucket", "branch", token).alias("bucket"))
+    return rows.select("rep", "tokens", F.xxhash64("bucket", "branch", token).alias("bucket"), F.col("size").alias("before"))
 
 
 def _buckets(sampled: DataFrame, runs: int) -> DataFrame:
     """The buckets to compare in full. Buckets of one row end; small ones are
-    done; larger ones are split again, at most ``MAX_DEPTH`` times, since close
-    copies never part."""
+    done, and so are those that hardly lost a row, since close copies never
+    part; others are split again, at most ``MAX_DEPTH`` times."""
     rows = sampled.select("*", F.explode(F.array(*[F.lit(i) for i in range(runs)])).alias("run"))
-    rows = rows.select("rep", "tokens", F.xxhash64("run").alias("bucket"))
+    rows = rows.select("rep", "tokens", F.xxhash64("run").alias("bucket"), F.lit(1 << 60).alias("size"))
     done = []
     for depth in range(1, MAX_DEPTH + 1):
         rows = _split(rows)
         sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
         rows = staged(rows.join(sizes, "bucket"), "buckets")
-        large = rows.filter(F.col("size") > SMALL_BUCKET).drop("size")
-        if depth == MAX_DEPTH or large.isEmpty():
-            done.append(rows.drop("size"))
+        large = (F.col("size") > SMALL_BUCKET) & (F.col("size") < WHOLE_SHARE * F.col("before"))
+        more = rows.filter(large).drop("before")
+        if depth == MAX_DEPTH or more.isEmpty():
+            done.append(rows.drop("size", "before"))
             break
-        done.append(rows.filter(F.col("size") <= SMALL_BUCKET).drop("size"))
-        rows = large
+        done.append(rows.filter(~large).drop("size", "before"))
+        rows = more
     found = done[0]
     for more in done[1:]:
         found = found.unionByName(more)
