@@ -4,8 +4,8 @@ cross-check of the Spark projection. It shares no code with the library."""
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import json
-import math
 import re
 
 SERVICES = {"auth", "catalog", "checkout", "payments", "search"}
@@ -20,7 +20,7 @@ def _reject_constant(name):
 def decode(raw: str):
     """Return (status, document)."""
     try:
-        doc = json.loads(raw, parse_constant=_reject_constant)
+        doc = json.loads(raw, parse_constant=_reject_constant, parse_float=decimal.Decimal)
     except (ValueError, RecursionError):
         return "json:malformed", None
     if raw[:1] == "﻿":
@@ -98,8 +98,8 @@ def latency(v):
         return int(v), None
     if isinstance(v, int):
         return (v, None) if _I64[0] <= v <= _I64[1] else (None, "latency_ms:invalid")
-    if isinstance(v, float):
-        if math.isfinite(v) and v == int(v) and _I64[0] <= int(v) <= _I64[1]:
+    if isinstance(v, decimal.Decimal):
+        if v == int(v) and _I64[0] <= int(v) <= _I64[1]:
             return int(v), None
         return None, "latency_ms:invalid"
     if isinstance(v, str):
@@ -119,9 +119,7 @@ def status(v):
         return None, None
     if isinstance(v, bool | int):
         n = int(v)
-    elif isinstance(v, float):
-        if not math.isfinite(v):
-            return None, "status_code:invalid"
+    elif isinstance(v, decimal.Decimal):
         n = int(v)
     elif isinstance(v, str) and _INT.fullmatch(_strip(v)):
         n = int(_strip(v))

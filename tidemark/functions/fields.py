@@ -4,7 +4,7 @@ Each field is described by columns computed once in an earlier projection
 (see ``tidemark.operators.validate``): its JSON type (``kind``, from
 ``schema_of_variant``: SQL NULL when the key is absent, ``VOID`` for JSON
 null), its text, its trimmed text and its value read as a 64-bit integer and
-as a double. The functions below combine those into the typed value and the
+as an exact decimal. The functions below combine those into the typed value and the
 error code of the field; the value is NULL on error, the error is NULL when
 the field passes.
 """
@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
+# Holds every 64-bit integer with 18 decimal places. A double would round large
+# integers and drop small fractions.
+EXACT_NUMBER = "decimal(38,18)"
+
 
 def absent_or_null(kind: Column) -> Column:
     return kind.isNull() | (kind == "VOID")
@@ -47,7 +51,7 @@ def member_error(kind: Column, text: Column, members: Sequence[str], name: str,
     return F.when(absent_or_null(kind), missing).when(~ok, F.lit(f"{name}:invalid"))
 
 
-def latency_value(kind: Column, as_long: Column, as_double: Column, trimmed: Column, digits: Column) -> Column:
+def latency_value(kind: Column, as_long: Column, exact: Column, trimmed: Column, digits: Column) -> Column:
     """Latency in whole milliseconds, NULL when absent, null, empty or invalid.
 
     Integers are kept, numbers with a zero fraction give that integer, true
@@ -57,7 +61,7 @@ def latency_value(kind: Column, as_long: Column, as_double: Column, trimmed: Col
     """
     return (
         F.when(kind == "BIGINT", as_long)
-        .when(is_number(kind) & (as_double == as_long.cast("double")), as_long)
+        .when(is_number(kind) & (exact == as_long.cast(EXACT_NUMBER)), as_long)
         .when(kind == "BOOLEAN", as_long)
         .when((kind == "STRING") & digits.rlike(INTEGER_TEXT), digits.try_cast("bigint"))
     )
@@ -80,18 +84,15 @@ def status_value(kind: Column, as_long: Column, trimmed: Column) -> Column:
 
 def status_error(
     kind: Column,
-    as_double: Column,
     trimmed: Column,
     value: Column,
     low: int = 100,
     high: int = 599,
     name: str = "status_code",
 ) -> Column:
-    # A finite number or integer text too large for 64 bits is still an
-    # integer, just far outside the range.
-    huge = (is_number(kind) & value.isNull() & (F.abs(as_double) < F.lit(float("inf")))) | (
-        (kind == "STRING") & trimmed.rlike(INTEGER_TEXT) & value.isNull()
-    )
+    # A number or integer text too large for 64 bits is still an integer, just
+    # far outside the range.
+    huge = value.isNull() & (is_number(kind) | ((kind == "STRING") & trimmed.rlike(INTEGER_TEXT)))
     return (
         F.when(absent_or_null(kind), F.lit(None).cast("string"))
         .when(value.isNull() & ~huge, F.lit(f"{name}:invalid"))

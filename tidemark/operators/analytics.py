@@ -9,14 +9,16 @@ that a heavily loaded group never lands in one task as raw rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.metrics import is_error
+from tidemark.operators.metrics import is_error, with_bucket_start
 from tidemark.operators.serving import STORED_EVENTS_CTE
+from tidemark.schemas import SERVICES
 
 PERCENTILES = (("p50", 0.50), ("p95", 0.95), ("p99", 0.99))
 
@@ -29,7 +31,9 @@ def worst_error_rate_last_hour(events: DataFrame, window_minutes: int = 60) -> D
     """Services ranked by error rate over ``[T - window, T]``, T the latest
     event time; equal rates share a rank (competition ranking)."""
     latest = events.select(F.max("event_ts")).scalar()
-    since = F.timestamp_micros(F.unix_micros(latest) - F.lit(window_minutes * 60_000_000))
+    # The subtraction is part of the subquery, so the bound is a plain value that reaches the scan.
+    first = F.timestamp_micros(F.unix_micros(F.max("event_ts")) - F.lit(window_minutes * 60_000_000))
+    since = events.select(first).scalar()
     recent = events.filter(F.col("service").isNotNull() & (F.col("event_ts") >= since) & (F.col("event_ts") <= latest))
     per_service = recent.groupBy("service").agg(
         F.count(F.lit(1)).alias("request_count"), F.avg(is_error(F.col("status_code"))).alias("error_rate")
@@ -43,6 +47,43 @@ def worst_error_rate_last_hour(events: DataFrame, window_minutes: int = 60) -> D
     )
 
 
+def service_health(events: DataFrame, metrics: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """One row per known service: its requests, mean latency and error rate in
+    the hour before ``at`` (both ends included), the mean latency of the hour
+    before that and the change, the start of its worst minute and its rank by
+    error rate. Mean latencies are 0, and changes null, without any latency."""
+    if at is None:
+        at = events.agg(F.max("event_ts")).first()[0]
+    last = F.lit(at).cast("timestamp")
+    hour = F.expr("INTERVAL 1 HOUR")
+    known = events.sparkSession.createDataFrame([(s,) for s in SERVICES], "service string")
+    now, earlier = F.col("event_ts") >= last - hour, F.col("event_ts") <= last - hour
+    recent = events.filter(F.col("event_ts").between(last - hour - hour, last))
+    latency = F.col("latency_ms").cast("double")
+    totals = recent.groupBy("service").agg(
+        F.count_if(now).alias("requests"),
+        F.avg(F.when(now, latency)).alias("latency"),
+        F.avg(F.when(now, is_error(F.col("status_code")))).alias("error_rate"),
+        F.avg(F.when(earlier, latency)).alias("earlier_latency"),
+    )
+    minutes = with_bucket_start(metrics).filter(F.col("bucket_start").between(last - hour, last))
+    worst = minutes.groupBy("service").agg(
+        F.min_by("bucket_start", F.struct(-F.col("error_rate"), "bucket_start")).alias("worst_minute")
+    )
+    rate = F.coalesce("error_rate", F.lit(0.0))
+    # One row per known service, so the window runs over a handful of rows.
+    return known.join(totals, "service", "left").join(worst, "service", "left").select(
+        "service",
+        F.coalesce("requests", F.lit(0)).cast("long").alias("requests"),
+        F.coalesce("latency", F.lit(0.0)).alias("avg_latency_ms"),
+        rate.alias("error_rate"),
+        F.coalesce("earlier_latency", F.lit(0.0)).alias("prev_avg_latency_ms"),
+        (F.col("latency") - F.col("earlier_latency")).alias("latency_change_ms"),
+        "worst_minute",
+        F.rank().over(Window.orderBy(rate.desc())).alias("error_rank"),
+    )
+
+
 def daily_service_summary(events: DataFrame) -> DataFrame:
     """Per service and UTC day: requests, mean latency (NULL when none),
     error rate and distinct users (exact ids).
@@ -53,7 +94,7 @@ def daily_service_summary(events: DataFrame) -> DataFrame:
     """
     per_user = events.groupBy("service", F.to_date("event_ts").alias("event_date"), "user_id").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum("latency_ms").cast("decimal(38,0)").alias("_latency_sum"),
+        F.sum(F.col("latency_ms").cast("decimal(20,0)")).cast("decimal(38,0)").alias("_latency_sum"),
         F.count("latency_ms").alias("_latency_n"),
         F.sum(is_error(F.col("status_code"))).alias("_errors"),
     )

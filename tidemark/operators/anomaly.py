@@ -16,10 +16,6 @@ from tidemark.operators.dedup import latest_metric_rows
 from tidemark.operators.metrics import with_bucket_start
 
 
-# Most profile rows (one per service value) that may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
-
 def service_profiles(metric_history: DataFrame) -> DataFrame:
     """Per service: minutes, and weighted mean and deviation of error rate
     and latency over its current stored rows."""
@@ -51,10 +47,6 @@ def flag_anomalous_minutes(
     """Every new minute with its z-scores against its service's profile and
     an ``is_anomaly`` flag. Services without history get NULL scores."""
     profiles = service_profiles(metric_history)
-    # One profile row per service value. The row count is checked before the
-    # profiles are broadcast; beyond the bound the join shuffles instead.
-    if profiles.count() <= BROADCAST_ROW_LIMIT:
-        profiles = F.broadcast(profiles)
     scored = with_bucket_start(new_minutes).join(profiles, "service", "left")
     error_z = _z("error_rate", "error_rate_mean", "error_rate_std")
     latency_z = _z("avg_latency_ms", "latency_mean", "latency_std")

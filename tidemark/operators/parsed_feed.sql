@@ -158,8 +158,8 @@ WITH run AS (
       WHEN t_latency IS NULL OR t_latency = 'NULL' THEN NULL
       WHEN t_latency IN ('BIGINT', 'UBIGINT') THEN try_cast(s_latency AS BIGINT)
       WHEN t_latency = 'DOUBLE' THEN
-        CASE WHEN CAST(s_latency AS DOUBLE) = floor(CAST(s_latency AS DOUBLE))
-                  AND abs(CAST(s_latency AS DOUBLE)) < 9.2e18 THEN CAST(CAST(s_latency AS DOUBLE) AS BIGINT) END
+        CASE WHEN try_cast(s_latency AS DECIMAL(38, 18)) = trunc(try_cast(s_latency AS DECIMAL(38, 18)))
+             THEN try_cast(trunc(try_cast(s_latency AS DECIMAL(38, 18))) AS BIGINT) END
       WHEN t_latency = 'BOOLEAN' THEN CASE WHEN s_latency = 'true' THEN 1 ELSE 0 END
       WHEN t_latency = 'VARCHAR' AND lat_text <> '' THEN
         try_cast(CASE WHEN regexp_full_match(
@@ -168,7 +168,7 @@ WITH run AS (
     END AS latency_value,
     CASE
       WHEN t_status IN ('BIGINT', 'UBIGINT') THEN try_cast(s_status AS HUGEINT)
-      WHEN t_status = 'DOUBLE' AND isfinite(CAST(s_status AS DOUBLE)) THEN CAST(trunc(CAST(s_status AS DOUBLE)) AS HUGEINT)
+      WHEN t_status = 'DOUBLE' THEN coalesce(CAST(trunc(try_cast(s_status AS DECIMAL(38, 18))) AS HUGEINT), 1000)
       WHEN t_status = 'BOOLEAN' THEN CASE WHEN s_status = 'true' THEN 1 ELSE 0 END
       WHEN t_status = 'VARCHAR' AND regexp_full_match(status_text, '[+-]?[0-9]+') THEN
         CASE WHEN length(ltrim(status_text, '+-0')) > 30 THEN 1000 ELSE CAST(status_text AS HUGEINT) END

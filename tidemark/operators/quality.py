@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.literals import string_lit, timestamp_lit
@@ -38,11 +38,15 @@ def reject_rate_by_source(parsed: DataFrame) -> DataFrame:
 
 
 def error_code_counts(quarantined: DataFrame) -> DataFrame:
-    """Invalid lines per error code, and their share of all invalid lines."""
-    total = quarantined.select(F.count(F.lit(1))).scalar()
-    codes = quarantined.select(F.explode(F.array_distinct("errors")).alias("error_code"))
-    return codes.groupBy("error_code").agg(F.count(F.lit(1)).alias("lines")).select(
-        "error_code", "lines", (F.col("lines") / total).alias("share")
+    """Invalid lines per error code, and their share of all invalid lines.
+
+    Lines are first counted per combination of codes. These are few, so the
+    feed is validated once, and the total is a window over them."""
+    combined = quarantined.groupBy(F.array_distinct("errors").alias("errors")).agg(F.count(F.lit(1)).alias("n"))
+    combined = combined.withColumn("total", F.sum("n").over(Window.partitionBy()))
+    codes = combined.select(F.explode("errors").alias("error_code"), "n", "total")
+    return codes.groupBy("error_code").agg(
+        F.sum("n").cast("long").alias("lines"), (F.sum("n") / F.max("total")).alias("share")
     )
 
 

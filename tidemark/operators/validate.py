@@ -99,9 +99,11 @@ def _build_check_stages() -> list[list[Column]]:
     k = {f: F.col(f"_k_{f}") for f in _FIELDS}
     text = {f: F.col(f"_s_{f}") for f in _FIELDS}
     numeric = ("latency_ms", "status_code")
-    # Numeric readings of the two number fields, from their JSON text.
+    # Exact readings of fractional and very large numbers. They come from the
+    # Variant, since texts of such numbers have passed through a double.
+    wide = {f: fields.is_number(k[f]) & (k[f] != "BIGINT") for f in numeric}
     stages.append(
-        [F.when(fields.is_number(k[f]), text[f].try_cast("double")).alias(f"_d_{f}") for f in numeric]
+        [F.when(wide[f], F.try_variant_get(v[f], "$", fields.EXACT_NUMBER)).alias(f"_d_{f}") for f in numeric]
     )
     stages.append(
         [
@@ -147,7 +149,7 @@ def _build_check_stages() -> list[list[Column]]:
             k["event_type"], text["event_type"], EVENT_TYPES, "event_type", required=True
         ),
         "latency_ms": fields.latency_error(k["latency_ms"], t["latency_ms"], val["latency_ms"]),
-        "status_code": fields.status_error(k["status_code"], F.col("_d_status_code"), t["status_code"], val["status_code"]),
+        "status_code": fields.status_error(k["status_code"], t["status_code"], val["status_code"]),
         "user_id": fields.required_string_error(k["user_id"], "user_id"),
         "processed_at": fields.lineage_time_error(k["processed_at"], F.col("_ts_processed_at")),
         "processed_by": fields.lineage_name_error(k["processed_by"]),

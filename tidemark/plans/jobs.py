@@ -14,7 +14,6 @@ reproduces its output exactly.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +29,14 @@ from tidemark.schemas import (
     METRICS_SCHEMA,
     PLACEHOLDER_EVENT_ID,
 )
-from tidemark.session import configure, job_dir
+from tidemark.session import configure, fresh_dir
+from tidemark.sources.lines import read_lines
 from tidemark.sources.tables import read_feed, read_table, scan_table, write_table
 
 
-def _out(spark: SparkSession, job: str, data_dir: str) -> str:
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return job_dir(spark, job, key)
+def _out(spark: SparkSession, job: str) -> str:
+    """A folder of its own for each run, so earlier results stay readable."""
+    return fresh_dir(spark, job)
 
 
 def _feed(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None, columns=("raw",)):
@@ -86,7 +86,7 @@ def scan_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the metric store under the metrics schema and read it back."""
-    path = _out(spark, "write_table", data_dir) + "/metrics"
+    path = _out(spark, "write_table") + "/metrics"
     write_table(_metric_store(spark, data_dir), path, METRICS_SCHEMA)
     return scan_table(spark, path, METRICS_SCHEMA)
 
@@ -153,7 +153,7 @@ def stamp_lineage(spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFA
 def parse_events(spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME) -> DataFrame:
     """Write the valid-events table (one row per valid line) and read it back."""
     parsed, _ = _parsed(spark, data_dir, run_ts, job_name)
-    path = _out(spark, "parse_events", data_dir) + "/events_valid"
+    path = _out(spark, "parse_events") + "/events_valid"
     write_table(validate.valid_events(parsed), path, EVENT_SCHEMA)
     return scan_table(spark, path, EVENT_SCHEMA)
 
@@ -161,7 +161,7 @@ def parse_events(spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAU
 def quarantine_events(spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME) -> DataFrame:
     """Write the quarantine table (invalid lines with all error codes) and read it back."""
     parsed, run_ts = _parsed(spark, data_dir, run_ts, job_name)
-    path = _out(spark, "quarantine_events", data_dir) + "/events_invalid"
+    path = _out(spark, "quarantine_events") + "/events_invalid"
     write_table(validate.quarantine(parsed, run_ts, job_name), path, INVALID_SCHEMA)
     return scan_table(spark, path, INVALID_SCHEMA)
 
@@ -171,7 +171,7 @@ def quarantine_events(spark: SparkSession, data_dir: str, run_ts=None, job_name=
 
 def deduplicate_events(spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME) -> DataFrame:
     """Write the deduplicated events table (latest version per id) and read it back."""
-    path = _out(spark, "deduplicate_events", data_dir) + "/events"
+    path = _out(spark, "deduplicate_events") + "/events"
     write_table(_deduplicated(spark, data_dir, run_ts, job_name), path, EVENT_SCHEMA)
     return scan_table(spark, path, EVENT_SCHEMA)
 
@@ -188,7 +188,7 @@ def filter_with_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_metrics(spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME) -> DataFrame:
     """Write the per-minute metrics of the feed and read them back."""
-    path = _out(spark, "minute_metrics", data_dir) + "/metrics"
+    path = _out(spark, "minute_metrics") + "/metrics"
     write_table(_feed_metrics(spark, data_dir, run_ts, job_name), path, METRICS_SCHEMA)
     return scan_table(spark, path, METRICS_SCHEMA)
 
@@ -212,14 +212,34 @@ def refresh_telemetry_tables(
 ) -> DataFrame:
     """Rebuild the four tables from all feed lines; return the metrics table."""
     feed, run_ts = _feed(spark, data_dir, run_ts)
-    out = refresh.refresh_tables(spark, feed, _out(spark, "refresh", data_dir), run_ts, job_name)
+    out = refresh.refresh_tables(spark, feed, _out(spark, "refresh"), run_ts, job_name)
     return scan_table(spark, out.metrics, METRICS_SCHEMA)
 
 
+def refresh_from_files(spark: SparkSession, root: str, run_ts: dt.datetime, job_name=DEFAULT_JOB_NAME) -> DataFrame:
+    """Rebuild the four tables from all JSON-lines files under ``root``;
+    return the deduplicated events. An empty folder gives empty tables."""
+    configure(spark)
+    lines = read_lines(spark, root).select("raw")
+    out = refresh.refresh_tables(spark, lines, _out(spark, "refresh_from_files"), run_ts, job_name)
+    return scan_table(spark, out.events, EVENT_SCHEMA)
+
+
+def service_health_report(
+    spark: SparkSession, data_dir: str, at: dt.datetime | None = None, run_ts=None, job_name=DEFAULT_JOB_NAME
+) -> DataFrame:
+    """Refresh the tables, then report from them which service fails most in
+    the hour before ``at`` (by default the latest event) and which slows down."""
+    feed, run_ts = _feed(spark, data_dir, run_ts)
+    out = refresh.refresh_tables(spark, feed, _out(spark, "service_health_report"), run_ts, job_name)
+    tables = refresh.read_refresh(spark, out)
+    return analytics.service_health(tables["events"], tables["metrics"], at)
+
+
 def refresh_run_summary(spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME) -> DataFrame:
     """Run the full refresh and return its one-row summary."""
     feed, run_ts = _feed(spark, data_dir, run_ts)
-    out = refresh.refresh_tables(spark, feed, _out(spark, "refresh", data_dir), run_ts, job_name)
+    out = refresh.refresh_tables(spark, feed, _out(spark, "refresh"), run_ts, job_name)
     tables = refresh.read_refresh(spark, out)
     return quality.run_summary(
         feed,
@@ -233,11 +253,14 @@ def refresh_run_summary(spark: SparkSession, data_dir: str, run_ts=None, job_nam
 
 
 def merge_feed_into_event_store(
-    spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME
+    spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME, store: str | None = None
 ) -> DataFrame:
     """Upsert the feed's valid events into the stored events; write the merged
     table to a new location and read it back.
 
+    ``store`` is the events table to start from, by default that of the data
+    folder. Given the table an earlier merge wrote, merges build on each other.
+
     The feed is deduplicated first and persisted; when it is small, both
     absolutely and next to the stored table (``upsert.prefer_broadcast``),
     its ids are broadcast, so the stored table is read without a shuffle.
@@ -245,12 +268,12 @@ def merge_feed_into_event_store(
     parsed, _ = _parsed(spark, data_dir, run_ts, job_name)
     feed_latest = dedup.deduplicate_events(validate.valid_events(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stored = _events(spark, data_dir)
+        stored = scan_table(spark, store, EVENT_SCHEMA) if store else _events(spark, data_dir)
         if upsert.prefer_broadcast(feed_latest.count(), stored.count()):
             merged = upsert.merge_small_feed(stored, feed_latest)
         else:
             merged = upsert.merge_events(stored, feed_latest)
-        path = _out(spark, "merge_feed_into_event_store", data_dir) + "/events"
+        path = _out(spark, "merge_feed_into_event_store") + "/events"
         write_table(merged, path, EVENT_SCHEMA)
     finally:
         feed_latest.unpersist()
@@ -282,7 +305,7 @@ def upsert_metric_store(spark: SparkSession, data_dir: str, run_ts=None, job_nam
             )
         else:
             result = upsert.upsert_metrics(stored, feed_valid, metric_store, run_ts, job_name)
-        path = _out(spark, "upsert_metric_store", data_dir) + "/metrics"
+        path = _out(spark, "upsert_metric_store") + "/metrics"
         write_table(result, path, METRICS_SCHEMA)
     finally:
         for df in (touched, feed_latest, feed_valid):
@@ -296,7 +319,7 @@ def write_partitioned_events(spark: SparkSession, data_dir: str, run_ts=None, jo
     time, and read the table back."""
     parsed, _ = _parsed(spark, data_dir, run_ts, job_name, ("arrived_at", "raw"))
     rows = layout.with_ingest_date(validate.valid_events(parsed, extra=("arrived_at",)))
-    path = _out(spark, "write_partitioned_events", data_dir) + "/raw_events"
+    path = _out(spark, "write_partitioned_events") + "/raw_events"
     layout.write_by_ingest_date(rows, path)
     return layout.read_by_ingest_date(spark, path)
 

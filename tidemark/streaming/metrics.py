@@ -39,14 +39,18 @@ from tidemark.session import configure
 from tidemark.streaming.sinks import compact_changes, read_batches, read_changes, write_batch
 
 
-def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Feed lines from Parquet files landing in ``landing_dir``, oldest first."""
+def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Feed lines from Parquet files landing in ``landing_dir``.
+
+    Files that wait together form one batch. Parallel writers finish in any
+    order, so taking them one by one could push a watermark past lines that
+    aren't late. A limit of ``files_per_trigger`` suits streams without one.
+    """
     configure(spark)
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -65,7 +69,7 @@ def start_valid_events(
     checkpoint: str,
     run_ts: dt.datetime,
     job_name: str = DEFAULT_JOB_NAME,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append each batch's valid events to ``<out_dir>/events_valid`` and its
@@ -194,7 +198,7 @@ def start_minute_metrics(
     checkpoint: str,
     run_ts: dt.datetime,
     job_name: str = DEFAULT_JOB_NAME,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append each batch's per-bucket changes to ``<out_dir>/bucket_changes``
@@ -282,7 +286,7 @@ def start_minute_metrics_watermarked(
     run_ts: dt.datetime,
     job_name: str = DEFAULT_JOB_NAME,
     delay: str = "10 minutes",
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Per-minute metrics with a watermark of ``delay`` on event time,
@@ -335,7 +339,7 @@ def start_reject_rate(
     landing_dir: str,
     out_dir: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Lines and invalid lines per UTC minute of arrival. Each batch appends
