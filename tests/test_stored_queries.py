@@ -78,7 +78,7 @@ def test_metric_rows_are_listed_by_the_start_of_their_minute(stored):
     rows = minute_metrics(stored, STAMP, "shift")
     found = serving.list_metrics(rows, start_ts=OPEN + dt.timedelta(seconds=1), end_ts=OPEN + dt.timedelta(minutes=3)).collect()
     assert {(r.event_hour, r.event_minute) for r in found} <= {(21, 1), (21, 2), (21, 3)}
-    assert sum(r.request_count for r in found) == 4  # seconds 100 to 200, but for the 250th without a service
+    assert sum(r.request_count for r in found) == 3  # those 100, 150 and 200 seconds after opening
 
 
 def test_sql_with_values_by_place_and_by_name(spark, stored, shift):
@@ -96,9 +96,7 @@ def test_breakdowns(stored, shift):
     users = {(r.service, r.hour_start): r[2] for r in analytics.distinct_users_by_hour(stored).collect()}
     held = {(e[2], e[1].replace(minute=0, second=0), e[6]) for e in shift}
     assert users == Counter(k[:2] for k in held)
-    assert [tuple(r)[:2] for r in analytics.top_users_by_requests(stored, 1).collect()] == [("ann", 108)] or "ann" in str(
-        analytics.top_users_by_requests(stored, 1).first()
-    )
+    assert analytics.top_users_by_requests(stored, 1).first().user_id == "ann"
 
 
 def test_daily_sums_may_pass_64_bits(spark):
