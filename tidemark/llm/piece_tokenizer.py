@@ -26,13 +26,15 @@ class PieceModel:
 
     Merging always joins the adjacent pieces whose union ranks best, so its
     result is the one split in which every two neighbours would stay apart if
-    merged alone. ``_encode_word`` finds it from left to right: it takes the
+    merged alone. ``_encode_part`` finds it from left to right: it takes the
     longest piece at each place (from an Aho-Corasick automaton), falls back to
     shorter ones where a piece doesn't go with the one before, and marks places
     from which no split works in a bit field, so none is tried twice.
 
     No piece continues from a word into the space after it, so words are
-    encoded by themselves, and frequent ones only once.
+    encoded by themselves, and frequent ones only once. Nothing merges across
+    two characters that no piece has side by side either, so a new word is cut
+    there, and its parts are looked up before they are encoded.
     """
 
     def __init__(self, serialized: bytes):
@@ -55,6 +57,8 @@ class PieceModel:
             raise ValueError("spaces merge before words do")
         self._apart: dict[tuple[str, str], bool] = {}
         self._words: dict[str, tuple[int, ...]] = {}
+        self._parts: dict[str, list[str]] = {}
+        self._neighbours = {p[i : i + 2] for p in self.ids for i in range(len(p) - 1)}
         whole = {p for p in self.ids if len(p) == 1 or (p.strip(SPACE) and self.merge(p) == [p])}
         self._shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in whole), None) for p in whole}
         self._matcher = ahocorasick.Automaton()  # of reversed pieces: it finds the longest that starts at a place
@@ -102,8 +106,29 @@ class PieceModel:
             known = self._apart[left, right] = self.merge(left + right) == [left, right]
         return known
 
-    def _encode_word(self, word: str) -> list[str]:
-        """Pieces of a word; characters that no piece has stay as they are."""
+    def _pieces(self, word: str) -> list[str]:
+        """Pieces of a word, from those of its parts."""
+        pieces: list[str] = []
+        start = 0
+        for end in range(1, len(word) + 1):
+            if end < len(word) and word[end - 1 : end + 1] in self._neighbours:
+                continue
+            part = word[start:end]
+            found = self._parts.get(part)
+            if found is None:
+                if len(self._parts) >= CACHED_WORDS:
+                    self._parts.clear()
+                found = self._encode_part(part)
+                if len(part) <= 64:
+                    self._parts[part] = found
+            pieces += found
+            start = end
+        return pieces
+
+    def _encode_part(self, word: str) -> list[str]:
+        """Pieces of a text; characters that no piece has stay as they are."""
+        if word in self._shorter or len(word) == 1:
+            return [word]
         size = len(word)
         longest: list[str | None] = [None] * size
         for last, piece in self._matcher.iter(word[::-1]):
@@ -131,13 +156,13 @@ class PieceModel:
         """Ids of a word with the spaces before it. Spaces that the word leaves
         over merge last of all."""
         spaces = len(word) - len(word.lstrip(SPACE))
-        pieces = self._encode_word(word[max(0, spaces - 1) :]) if spaces < len(word) else []
+        pieces = self._pieces(word[max(0, spaces - 1) :]) if spaces < len(word) else []
         if spaces and pieces and pieces[0] != SPACE:
             spaces -= 1
         elif pieces and pieces[0] == SPACE:
             pieces = pieces[1:]
         ids: list[int] = []
-        for piece in [*self.merge(SPACE * spaces), *pieces]:
+        for piece in [*self.merge(SPACE * spaces), *pieces] if spaces else pieces:
             number = self.ids.get(piece)
             ids += [number] if number is not None else [self.bytes[b] for b in piece.encode()]
         return tuple(ids)
