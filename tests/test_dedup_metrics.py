@@ -1,146 +1,96 @@
-"""Deduplication, classification and per-minute metrics on small built inputs."""
+"""Deduplication and per-minute metrics of made-up deliveries, with worked answers."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-from helpers import RUN_TS, feed, line
+from helpers import RUN_TS, at, feed, request
 
 from tidemark.operators.dedup import deduplicate_events, dedupe_within_hour, latest_metric_rows
 from tidemark.operators.metrics import classify_events, minute_metrics, sliding_error_rate, with_service
 from tidemark.operators.validate import parse_lines, valid_events
-from tidemark.schemas import EVENT_SCHEMA, METRICS_SCHEMA
-
-T = dt.datetime
-
-
-def events(spark, *rows):
-    """Typed events: (event_id, event_ts, service, latency_ms, status_code)."""
-    full = [
-        (eid, ts, svc, "request_completed", lat, st, "u1", RUN_TS, "test")
-        for eid, ts, svc, lat, st in rows
-    ]
-    return spark.createDataFrame(full, EVENT_SCHEMA)
-
-
-def metrics_of(spark, *rows):
-    return minute_metrics(events(spark, *rows), RUN_TS, "test").collect()
-
-
-def test_single_event(spark):
-    [m] = metrics_of(spark, ("e1", T(2025, 1, 15, 10, 30), "auth", 100, 200))
-    assert (m.service, m.event_date, m.event_hour, m.event_minute) == ("auth", "2025-01-15", 10, 30)
-    assert (m.request_count, m.avg_latency_ms, m.error_rate) == (1, 100.0, 0.0)
-    assert (m.processed_at, m.processed_by) == (RUN_TS, "test")
-
-
-def test_error_rate_half(spark):
-    [m] = metrics_of(
-        spark, ("e1", T(2025, 1, 15, 10, 30), "auth", 100, 200), ("e2", T(2025, 1, 15, 10, 30), "auth", 100, 500)
-    )
-    assert m.error_rate == 0.5
-
-
-def test_null_service_left_out(spark):
-    rows = metrics_of(
-        spark, ("e1", T(2025, 1, 15, 10, 30), None, 100, 200), ("e2", T(2025, 1, 15, 10, 30), "auth", 100, 200)
-    )
-    assert [(r.service, r.request_count) for r in rows] == [("auth", 1)]
-
-
-def test_grouped_by_service_and_minute(spark):
-    rows = metrics_of(
-        spark,
-        ("e1", T(2025, 1, 15, 10, 30), "auth", 1, 200),
-        ("e2", T(2025, 1, 15, 10, 30), "catalog", 1, 200),
-        ("e3", T(2025, 1, 15, 10, 31, 59), "auth", 1, 200),
-    )
-    assert sorted((r.service, r.event_minute) for r in rows) == [("auth", 30), ("auth", 31), ("catalog", 30)]
-
-
-def test_missing_latency_counts_as_zero(spark):
-    [m] = metrics_of(
-        spark, ("e1", T(2025, 1, 15, 10, 30), "auth", 100, 200), ("e2", T(2025, 1, 15, 10, 30), "auth", None, 200)
-    )
-    assert m.avg_latency_ms == 50.0
-
-
-def test_error_flag_boundaries(spark):
-    rows = [("e%d" % i, T(2025, 1, 15, 10, 30), "auth", 1, s) for i, s in enumerate([199, 200, 299, 300, None])]
-    [m] = metrics_of(spark, *rows)
-    assert m.error_rate == pytest.approx(0.4)
-    flags = {r.event_id: r.is_error for r in classify_events(events(spark, *rows)).collect()}
-    assert flags == {"e0": 1, "e1": 0, "e2": 0, "e3": 1, "e4": 0}
-
-
-def dedup_lines(spark, raws):
-    return deduplicate_events(valid_events(parse_lines(feed(spark, raws), RUN_TS))).collect()
-
-
-def test_latest_event_time_wins_not_last_line(spark):
-    [e] = dedup_lines(spark, [line(timestamp="2025-01-15T10:05:00Z"), line(timestamp="2025-01-15T10:00:00Z")])
-    assert e.event_ts == T(2025, 1, 15, 10, 5)
-
-
-def test_invalid_later_delivery_never_wins(spark):
-    [e] = dedup_lines(spark, [line(status_code=200), line(timestamp="2025-01-15T11:00:00Z", status_code=700)])
-    assert e.status_code == 200 and e.event_ts == T(2025, 1, 15, 10, 30)
-
-
-def test_tie_goes_to_greatest_remaining_columns(spark):
-    [e] = dedup_lines(spark, [line(status_code=200), line(status_code=500), line(status_code=None)])
-    assert e.status_code == 500
-
-
-def test_null_lowest_in_ties(spark):
-    [e] = dedup_lines(spark, [line(service=None), line(service="auth")])
-    assert e.service == "auth"
-
-
-def test_identical_repeats_give_one_row(spark):
-    assert len(dedup_lines(spark, [line(), line(), line()])) == 1
-
-
-def test_later_version_without_service_leaves_metrics(spark):
-    raws = [line(service="auth"), line(service=None, timestamp="2025-01-15T10:31:00Z")]
-    dedup = deduplicate_events(valid_events(parse_lines(feed(spark, raws), RUN_TS)))
-    assert dedup.count() == 1 and with_service(dedup).count() == 0
-    assert minute_metrics(dedup, RUN_TS).count() == 0
-
-
-def test_dedup_idempotent_and_partition_independent(spark):
-    raws = [line(event_id=f"e{i % 7}", timestamp=f"2025-01-15T10:{i % 13:02d}:00Z", latency_ms=i) for i in range(60)]
-    valid = valid_events(parse_lines(feed(spark, raws), RUN_TS))
-    once = deduplicate_events(valid)
-    twice = deduplicate_events(once)
-    spread = deduplicate_events(valid.repartition(5))
-    assert once.count() == 7
-    assert sorted(once.collect()) == sorted(twice.collect()) == sorted(spread.collect())
-
-
-def test_dedupe_within_hour_keeps_one_per_hour(spark):
-    raws = [
-        line(timestamp="2025-01-15T10:59:00Z"),
-        line(timestamp="2025-01-15T10:10:00Z"),
-        line(timestamp="2025-01-15T11:01:00Z"),
-    ]
-    rows = dedupe_within_hour(valid_events(parse_lines(feed(spark, raws), RUN_TS))).collect()
-    assert sorted((r.window_start, r.event_ts) for r in rows) == [
-        (T(2025, 1, 15, 10), T(2025, 1, 15, 10, 59)),
-        (T(2025, 1, 15, 11), T(2025, 1, 15, 11, 1)),
-    ]
-
-
-def test_sliding_windows_credit_five_minutes(spark):
-    rows = sliding_error_rate(events(spark, ("e1", T(2025, 1, 15, 10, 30, 20), "auth", 1, 500))).collect()
-    starts = sorted(r.window_start for r in rows)
-    assert starts == [T(2025, 1, 15, 10, m) for m in range(26, 31)]
-    assert all(r.window_end - r.window_start == dt.timedelta(minutes=5) and r.error_rate == 1.0 for r in rows)
-
-
-def test_latest_metric_rows_collapse_repeats(spark):
-    a = ("auth", "2025-01-15", 10, 30, 3, 1.0, 0.0, T(2025, 1, 1), "run")
-    b = ("auth", "2025-01-15", 10, 30, 4, 2.0, 0.5, T(2025, 1, 2), "run")
-    store = spark.createDataFrame([a, a, b, b], METRICS_SCHEMA)
-    assert [tuple(r) for r in latest_metric_rows(store).collect()] == [b]
+from tidemark.schemas import METRICS_SCHEMA
+
+# Deliveries around a failing payment service. Comments tell what becomes of each.
+DELIVERIES = [
+    request("p1", "19:58:59", "payments", 201, 80),
+    request("p2", "19:58:03", "payments", 503, 900),  # replaced by the retry's report below
+    request("p3", "19:58:10", "payments", 302),  # an error without a latency
+    request("p2", "19:59:40", "payments", 200, 40),
+    request("p1", "19:57:00", "payments", 503, 70),  # older than the stored version
+    request("p4", "19:59:59", "payments", None, 20),  # no status, so no error
+    request("p5", "19:59:00", "payments", 700, 5),  # refused
+    request("s1", "19:59:30", "search", 299, 11),
+    request("s1", "19:59:30", "search", 299, 11),  # delivered twice
+    request("s2", "19:59:31", "search", 199, 13),
+    request("n1", "19:59:31", None, 500, 17),  # counted nowhere, but stored
+    request("s3", "19:59:00", "search", 200, 1),
+    request("s3", "20:00:00", None, 200, 1),  # the later version names no service
+]
+WORKED_MINUTES = {
+    ("payments", "2026-05-07", 19, 58): (2, 40.0, 0.5),  # p1, p3
+    ("payments", "2026-05-07", 19, 59): (2, 30.0, 0.0),  # p2, p4
+    ("search", "2026-05-07", 19, 59): (2, 12.0, 0.5),  # s1, s2
+}
+
+
+def valid(spark, raws=DELIVERIES):
+    return valid_events(parse_lines(feed(spark, raws), RUN_TS))
+
+
+def test_minutes_of_a_failing_service(spark):
+    rows = minute_metrics(deduplicate_events(valid(spark)), RUN_TS, "night-load").collect()
+    assert {tuple(row[:4]): tuple(row[4:7]) for row in rows} == WORKED_MINUTES
+    assert len(rows) == len(WORKED_MINUTES)
+    assert {tuple(row[7:]) for row in rows} == {(RUN_TS, "night-load")}
+
+
+def test_latest_versions_are_stored(spark):
+    events = deduplicate_events(valid(spark))
+    times = {row.event_id: row.event_ts for row in events.collect()}
+    expected = {"p1": "19:58:59", "p2": "19:59:40", "p3": "19:58:10", "p4": "19:59:59", "s1": "19:59:30",
+                "s2": "19:59:31", "s3": "20:00:00", "n1": "19:59:31"}
+    assert times == {name: at(clock) for name, clock in expected.items()}
+    assert events.count() == len(expected)
+    assert {row.event_id for row in events.collect()} - {row.event_id for row in with_service(events).collect()} == {"n1", "s3"}
+    flags = {row.event_id: row.is_error for row in classify_events(events).collect()}
+    assert {name for name, flag in flags.items() if flag} == {"p3", "s2", "n1"}
+
+
+def test_versions_of_one_time_are_told_apart_by_their_values(spark):
+    """A service beats none, then the later name, the longer latency and the higher status win."""
+    versions = [("auth", 599, 90), ("search", 200, 30), ("search", 404, 30), ("search", 599, None), (None, 599, 95)]
+    for order in (versions, versions[::-1]):
+        [row] = deduplicate_events(valid(spark, [request("tie", "12:00", *v) for v in order])).collect()
+        assert (row.service, row.latency_ms, row.status_code) == ("search", 30, 404)
+
+
+def test_deduplication_does_not_depend_on_how_rows_are_dealt(spark):
+    events = valid(spark)
+    once = deduplicate_events(events)
+    assert sorted(once.collect()) == sorted(deduplicate_events(once.union(events.repartition(7))).collect())
+
+
+def test_one_version_for_every_hour(spark):
+    clocks = ["08:00", "08:59:59", "09:00", "08:30", "11:10"]
+    rows = dedupe_within_hour(valid(spark, [request("h", clock) for clock in clocks])).collect()
+    expected = {"08:00": "08:59:59", "09:00": "09:00", "11:00": "11:10"}
+    assert {row.window_start: row.event_ts for row in rows} == {at(hour): at(clock) for hour, clock in expected.items()}
+
+
+def test_sliding_windows_over_two_requests(spark):
+    rows = sliding_error_rate(valid(spark, [request("w1", "00:02:10", status=500), request("w2", "00:04:50")])).collect()
+    first = at("00:00") - dt.timedelta(minutes=2)
+    rates = {int((row.window_start - first).total_seconds()) // 60: row.error_rate for row in rows}
+    # Windows from 23:58 to 00:04; those that hold both requests start from 00:00 to 00:02.
+    assert rates == {0: 1.0, 1: 1.0, 2: 0.5, 3: 0.5, 4: 0.5, 5: 0.0, 6: 0.0}
+    assert all(row.window_end - row.window_start == dt.timedelta(minutes=5) for row in rows)
+
+
+def test_the_last_run_of_a_minute_counts(spark):
+    def row(service, run, requests):
+        return (service, "2026-05-07", 6, 30, requests, 2.5, 0.25, at(run), "load")
+
+    store = [row("auth", "07:00", 9), row("auth", "09:00", 4), row("auth", "09:00", 4), row("search", "08:00", 1)]
+    rows = latest_metric_rows(spark.createDataFrame(store, METRICS_SCHEMA)).collect()
+    assert sorted(map(tuple, rows)) == [store[1], store[3]]

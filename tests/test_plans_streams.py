@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 import pytest
-from helpers import RUN_TS, feed, line
+from helpers import RUN_TS, at, feed, request
 
 from tidemark.operators.dedup import deduplicate_events
 from tidemark.operators.metrics import minute_metrics
@@ -61,31 +61,31 @@ def stored(spark, *rows):
 
 
 def test_merge_prefers_feed_on_ties_and_keeps_the_rest(spark):
-    store = stored(spark, ("evt-1", T(2025, 1, 15, 10, 30), "auth", 5), ("other", T(2025, 1, 15, 9, 0), "auth", 1))
-    feed_valid = valid_events(parse_lines(feed(spark, [line()]), RUN_TS))
+    store = stored(spark, ("evt-1", at("10:30"), "auth", 5), ("other", at("09:00"), "auth", 1))
+    feed_valid = valid_events(parse_lines(feed(spark, [request("evt-1", "10:30", "auth", ms=100)]), RUN_TS))
     merged = {r.event_id: r for r in upsert.merge_events(store, feed_valid).collect()}
     assert merged["evt-1"].latency_ms == 100 and merged["evt-1"].processed_at == RUN_TS
     assert merged["other"].processed_by == "old"
 
 
 def test_merge_keeps_newer_stored_version(spark):
-    store = stored(spark, ("evt-1", T(2025, 1, 15, 11, 0), "auth", 5))
-    feed_valid = valid_events(parse_lines(feed(spark, [line()]), RUN_TS))
+    store = stored(spark, ("evt-1", at("11:00"), "auth", 5))
+    feed_valid = valid_events(parse_lines(feed(spark, [request("evt-1", "10:30", "auth", ms=100)]), RUN_TS))
     [row] = upsert.merge_events(store, feed_valid).collect()
     assert row.latency_ms == 5
 
 
 def test_upsert_recomputes_touched_buckets_only(spark):
-    store = stored(spark, ("evt-1", T(2025, 1, 15, 10, 20), "auth", 5), ("e2", T(2025, 1, 15, 9, 0), "auth", 7))
+    store = stored(spark, ("evt-1", at("10:20"), "auth", 5), ("e2", at("09:00"), "auth", 7))
     metric_store = spark.createDataFrame(
         [
-            ("auth", "2025-01-15", 10, 20, 1, 5.0, 0.0, T(2025, 1, 1), "old"),
-            ("auth", "2025-01-15", 9, 0, 1, 7.0, 0.0, T(2025, 1, 1), "old"),
-            ("auth", "2025-01-15", 9, 0, 1, 6.0, 0.0, T(2024, 12, 1), "older"),
+            ("auth", "2026-05-07", 10, 20, 1, 5.0, 0.0, T(2025, 1, 1), "old"),
+            ("auth", "2026-05-07", 9, 0, 1, 7.0, 0.0, T(2025, 1, 1), "old"),
+            ("auth", "2026-05-07", 9, 0, 1, 6.0, 0.0, T(2024, 12, 1), "older"),
         ],
         METRICS_SCHEMA,
     )
-    feed_valid = valid_events(parse_lines(feed(spark, [line()]), RUN_TS))
+    feed_valid = valid_events(parse_lines(feed(spark, [request("evt-1", "10:30", "auth", ms=100)]), RUN_TS))
     rows = {(r.event_hour, r.event_minute): r for r in upsert.upsert_metrics(store, feed_valid, metric_store, RUN_TS).collect()}
     assert set(rows) == {(9, 0), (10, 30)}
     assert rows[(9, 0)].avg_latency_ms == 7.0 and rows[(9, 0)].processed_by == "old"
@@ -93,15 +93,15 @@ def test_upsert_recomputes_touched_buckets_only(spark):
 
 
 def test_partitioned_write_by_arrival_date(spark, scratch_dir):
-    late = [line(event_id="a"), line(event_id="b", timestamp="2025-01-14T23:00:00Z")]
-    parsed = parse_lines(feed(spark, late, arrived=T(2025, 1, 16, 0, 0, 1)), RUN_TS)
+    late = [request("a", "10:30"), request("b", "23:00")]
+    parsed = parse_lines(feed(spark, late, arrived=T(2026, 5, 8, 0, 0, 1)), RUN_TS)
     rows = layout.with_ingest_date(valid_events(parsed, extra=("arrived_at",)))
     path = os.path.join(scratch_dir, "raw")
     layout.write_by_ingest_date(rows, path)
     layout.write_by_ingest_date(rows, path)
     back = layout.read_by_ingest_date(spark, path).collect()
-    assert len(back) == 2 and {r.ingest_date for r in back} == {dt.date(2025, 1, 16)}
-    assert os.listdir(path) and any(name.startswith("ingest_date=2025-01-16") for name in os.listdir(path))
+    assert len(back) == 2 and {r.ingest_date for r in back} == {dt.date(2026, 5, 8)}
+    assert os.listdir(path) and any(name.startswith("ingest_date=2026-05-08") for name in os.listdir(path))
 
 
 def test_latest_view_fills_missing_columns(spark, scratch_dir):
@@ -140,14 +140,14 @@ def stream_dirs(scratch_dir):
 
 def test_stream_metrics_equal_batch_across_restart(spark, stream_dirs):
     landing, out, checkpoint = stream_dirs
-    first = [line(event_id="a", timestamp="2025-01-15T10:05:00Z"), line(event_id="b"), "not json"]
+    first = [request("a", "10:05"), request("b", "10:30"), "not json"]
     second = [
-        line(event_id="a", timestamp="2025-01-15T10:00:00Z"),
-        line(event_id="b", timestamp="2025-01-15T10:40:00Z", service="catalog", status_code=500),
-        line(event_id="c", service=None),
+        request("a", "10:00"),
+        request("b", "10:40", "catalog", 500),
+        request("c", "10:30", None),
     ]
     for batch, raws in enumerate([first, second]):
-        land(spark, raws, landing, T(2025, 1, 15, 10 + batch))
+        land(spark, raws, landing, at("10:00") + dt.timedelta(hours=batch))
         query = streams.start_minute_metrics(spark, landing, out, checkpoint, RUN_TS)
         query.awaitTermination()
         assert query.exception() is None
@@ -160,8 +160,8 @@ def test_stream_metrics_equal_batch_across_restart(spark, stream_dirs):
 
 def test_stream_valid_events_exactly_once(spark, stream_dirs):
     landing, out, checkpoint = stream_dirs
-    raws = [line(event_id="a"), line(event_id="a"), line(status_code=700)]
-    land(spark, raws, landing, T(2025, 1, 15, 10))
+    raws = [request("a", "10:30"), request("a", "10:30"), request("b", "10:30", status=700)]
+    land(spark, raws, landing, at("10:00"))
     for _ in range(2):
         query = streams.start_valid_events(spark, landing, out, checkpoint, RUN_TS)
         query.awaitTermination()
@@ -171,7 +171,7 @@ def test_stream_valid_events_exactly_once(spark, stream_dirs):
 
 def test_stream_reject_rate(spark, stream_dirs):
     landing, out, checkpoint = stream_dirs
-    land(spark, [line(), "bad", line()], landing, T(2025, 1, 15, 10))
+    land(spark, [request("a", "10:30"), "bad", request("a", "10:30")], landing, at("10:00"))
     query = streams.start_reject_rate(spark, landing, out, checkpoint)
     query.awaitTermination()
     [row] = streams.read_reject_rate(spark, out).collect()
@@ -181,12 +181,10 @@ def test_stream_reject_rate(spark, stream_dirs):
 
 def test_watermarked_stream_drops_late_lines(spark, stream_dirs):
     landing, out, checkpoint = stream_dirs
-    land(spark, [line(event_id="a", timestamp="2025-01-15T10:00:00Z"),
-                 line(event_id="b", timestamp="2025-01-15T12:00:00Z")], landing, T(2025, 1, 15, 12))
+    land(spark, [request("a", "10:00"), request("b", "12:00")], landing, at("12:00"))
     query = streams.start_minute_metrics_watermarked(spark, landing, out, checkpoint, RUN_TS, delay="10 minutes")
     query.awaitTermination()
-    land(spark, [line(event_id="late", timestamp="2025-01-15T10:00:30Z"),
-                 line(event_id="c", timestamp="2025-01-15T13:00:00Z")], landing, T(2025, 1, 15, 13))
+    land(spark, [request("late", "10:00:30"), request("c", "13:00")], landing, at("13:00"))
     query = streams.start_minute_metrics_watermarked(spark, landing, out, checkpoint, RUN_TS, delay="10 minutes")
     query.awaitTermination()
     rows = {(r.event_hour, r.event_minute): r.request_count for r in streams.read_watermarked_metrics(spark, out).collect()}
@@ -247,11 +245,11 @@ def test_broadcast_merge_only_for_small_feeds():
 
 def test_compacted_stream_logs_read_the_same(spark, stream_dirs):
     landing, out, checkpoint = stream_dirs
-    first = [line(event_id="a", timestamp="2025-01-15T10:05:00Z"), line(event_id="b"), "bad"]
-    second = [line(event_id="a", timestamp="2025-01-15T10:00:00Z"), line(event_id="c", service="search"), "bad"]
+    first = [request("a", "10:05"), request("b", "10:30"), "bad"]
+    second = [request("a", "10:00"), request("c", "10:30", "auth"), "bad"]
     reject_checkpoint = checkpoint + "-reject"
     for phase, raws in enumerate([first, second]):
-        land(spark, raws, landing, T(2025, 1, 15, 10 + phase))
+        land(spark, raws, landing, at("10:00") + dt.timedelta(hours=phase))
         for query in (
             streams.start_minute_metrics(spark, landing, out, checkpoint, RUN_TS),
             streams.start_reject_rate(spark, landing, out, reject_checkpoint),
