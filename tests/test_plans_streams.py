@@ -158,6 +158,20 @@ def test_stream_metrics_equal_batch_across_restart(spark, stream_dirs):
     assert streams.read_quarantine(spark, out).count() == 1
 
 
+def test_stream_metrics_of_an_id_that_many_lines_share(spark, stream_dirs):
+    """Half of all lines carry one id. Only its latest version counts, and a restart changes nothing."""
+    landing, out, checkpoint = stream_dirs
+    for phase, clock in enumerate(["10:05", "10:03"]):
+        shared = [request("shared", f"{clock}:{second:02d}", ms=second) for second in range(60)]
+        own = [request(f"{phase}-{i}", "10:05", status=500, ms=1) for i in range(60)]
+        land(spark, [text for pair in zip(shared, own, strict=True) for text in pair], landing, at("11:00"))
+        for _ in range(2):
+            streams.start_minute_metrics(spark, landing, out, checkpoint, RUN_TS).awaitTermination()
+    [row] = streams.read_stream_metrics(spark, out, RUN_TS).collect()
+    assert (row.event_hour, row.event_minute, row.request_count) == (10, 5, 121)
+    assert row.avg_latency_ms == pytest.approx((120 + 59) / 121) and row.error_rate == pytest.approx(120 / 121)
+
+
 def test_stream_valid_events_exactly_once(spark, stream_dirs):
     landing, out, checkpoint = stream_dirs
     raws = [request("a", "10:30"), request("a", "10:30"), request("b", "10:30", status=700)]

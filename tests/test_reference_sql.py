@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from helpers import duck_rows, spark_rows
 
-from tidemark.operators import analytics, dedup, metrics, quality, series, serving, validate
+from tidemark.operators import analytics, dedup, metrics, quality, series, serving, spans, validate
 from tidemark.plans import jobs, layout, refresh, upsert
 
 PAIRS = [
@@ -66,6 +66,9 @@ PAIRS = [
     (jobs.events_without_service, quality.EVENTS_WITHOUT_SERVICE_SQL),
     (jobs.ingest_lag_percentiles, quality.INGEST_LAG_PERCENTILES_SQL),
     (jobs.placeholder_id_share, quality.PLACEHOLDER_ID_SHARE_SQL),
+    (jobs.user_sessions, spans.USER_SESSIONS_SQL),
+    (jobs.error_incidents, spans.ERROR_INCIDENTS_SQL),
+    (jobs.audit_producer_deliveries, quality.PRODUCER_DELIVERIES_SQL),
 ]
 
 

@@ -231,6 +231,37 @@ def run_summary(
     )
 
 
+def audit_producer_deliveries(parsed: DataFrame, landing_files: DataFrame, placeholder: str) -> DataFrame:
+    """Per producer: files announced and missing, lines sent, lost, received and
+    refused, and valid lines with the placeholder id.
+
+    Lines are totalled per file before they meet the manifest. Files that the
+    manifest lacks, or lists without a name, count under a null producer.
+    """
+    received = parsed.groupBy("source").agg(
+        F.count(F.lit(1)).alias("received"),
+        F.count_distinct("line_no").alias("places"),
+        F.count_if(~F.col("is_valid")).alias("invalid"),
+        F.count_if(F.col("is_valid") & (F.col("event_id") == placeholder)).alias("placeholders"),
+    )
+    sent = landing_files.select("source", "producer", "lines_sent", F.lit(True).alias("announced"))
+    lost = F.greatest(F.col("lines_sent") - F.coalesce("places", F.lit(0)), F.lit(0))
+
+    def total(value):
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long")
+
+    totals = sent.join(received, "source", "full").groupBy("producer").agg(
+        F.count("announced").alias("files_sent"),
+        F.count_if(F.col("announced") & F.col("received").isNull()).alias("files_missing"),
+        total("lines_sent").alias("lines_sent"),
+        total(lost).alias("lines_lost"),
+        total("received").alias("lines_received"),
+        total("invalid").alias("invalid_lines"),
+        total("placeholders").alias("placeholder_lines"),
+    )
+    return totals.withColumn("reject_rate", F.try_divide("invalid_lines", "lines_received"))
+
+
 # Reference SQL (DuckDB) --------------------------------------------------------------
 
 REJECT_RATE_BY_SOURCE_SQL = (
@@ -354,3 +385,18 @@ PLACEHOLDER_ID_SHARE_SQL = (
        count(*) FILTER (WHERE event_id = '00000000-0000-0000-0000-000000000000') / count(*) AS placeholder_share
 FROM valid_lines GROUP BY source"""
 )
+
+PRODUCER_DELIVERIES_SQL = (
+    PARSED_FEED_SQL
+    + """, received AS (
+  SELECT source, count(*) AS received, count(DISTINCT line_no) AS places, count(*) FILTER (len(errors) > 0) AS invalid,
+         count(*) FILTER (len(errors) = 0 AND event_id = '00000000-0000-0000-0000-000000000000') AS placeholders
+  FROM parsed GROUP BY source
+)
+SELECT producer, count(l.source) AS files_sent, count(l.source) FILTER (received IS NULL) AS files_missing,
+       CAST(coalesce(sum(lines_sent), 0) AS BIGINT) AS lines_sent,
+       CAST(coalesce(sum(greatest(lines_sent - coalesce(places, 0), 0)) FILTER (l.source IS NOT NULL), 0) AS BIGINT) AS lines_lost,
+       CAST(coalesce(sum(received), 0) AS BIGINT) AS lines_received, CAST(coalesce(sum(invalid), 0) AS BIGINT) AS invalid_lines,
+       CAST(coalesce(sum(placeholders), 0) AS BIGINT) AS placeholder_lines, sum(invalid) / sum(received) AS reject_rate
+FROM landing_files l FULL JOIN received r ON l.source = r.source GROUP BY producer"""
+)

@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import analytics, dedup, metrics, quality, series, serving, validate
+from tidemark.operators import analytics, dedup, metrics, quality, series, serving, spans, validate
 from tidemark.plans import layout, refresh, upsert
 from tidemark.schemas import (
     DEFAULT_JOB_NAME,
@@ -423,6 +423,11 @@ def service_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.service_traffic_share(_events(spark, data_dir))
 
 
+def user_sessions(spark: SparkSession, data_dir: str, gap: dt.timedelta = spans.SESSION_GAP) -> DataFrame:
+    """Stored events split into sessions of continuous activity per user."""
+    return spans.user_sessions(_events(spark, data_dir), gap)
+
+
 # Metric time series -------------------------------------------------------------
 
 
@@ -467,6 +472,13 @@ def error_spike_detector(spark: SparkSession, data_dir: str, threshold: float =
     )
 
 
+def error_incidents(
+    spark: SparkSession, data_dir: str, theta: float = 0.4, n: int = 5, gap: dt.timedelta = dt.timedelta(minutes=5)
+) -> DataFrame:
+    """Store the feed's deduplicated events, then join bad minutes into incidents."""
+    return spans.error_incidents(deduplicate_events(spark, data_dir), theta, n, gap)
+
+
 # Feed quality ---------------------------------------------------------------------
 
 
@@ -531,6 +543,12 @@ def placeholder_id_share(spark: SparkSession, data_dir: str, placeholder: str =
     return quality.placeholder_id_share(parsed, placeholder)
 
 
+def audit_producer_deliveries(spark: SparkSession, data_dir: str, placeholder: str = PLACEHOLDER_EVENT_ID) -> DataFrame:
+    """Lost files and lines, refused lines and placeholder ids per producer."""
+    parsed, _ = _parsed(spark, data_dir, columns=("source", "line_no", "raw"))
+    return quality.audit_producer_deliveries(parsed, read_table(spark, data_dir, "landing_files"), placeholder)
+
+
 # Reference SQL (DuckDB) of the default parameterised query.
 SERVICE_HEALTH_REFERENCE_SQL = """
 SELECT e.service, count(*) AS events, avg(e.latency_ms) AS avg_latency_ms, m.minutes

@@ -24,6 +24,15 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
+LANDING_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("producer", T.StringType()),
+        T.StructField("sealed_at", T.TimestampType()),
+        T.StructField("lines_sent", T.LongType()),
+    ]
+)
+
 EVENT_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.StringType()),

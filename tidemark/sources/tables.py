@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.schemas import EVENT_SCHEMA, FEED_SCHEMA, METRICS_SCHEMA
+from tidemark.schemas import EVENT_SCHEMA, FEED_SCHEMA, LANDING_FILES_SCHEMA, METRICS_SCHEMA
 from tidemark.session import configure
 
 # Declared schema of each stored table by name.
@@ -14,6 +14,7 @@ SCHEMAS = {
     "feed_lines": FEED_SCHEMA,
     "event_store": EVENT_SCHEMA,
     "metric_store": METRICS_SCHEMA,
+    "landing_files": LANDING_FILES_SCHEMA,
 }
 
 

@@ -170,6 +170,15 @@ def _latest_row(pdf):
     return tuple(v.item() if hasattr(v, "item") else v for v in candidates.iloc[0][_VERSION_NAMES])
 
 
+def _latest_of_each_id(batches: Iterator) -> Iterator:
+    """Only the greatest version of each event id in every pandas frame, so an
+    id that many lines share reaches its group as a few rows."""
+    for pdf in batches:
+        repeated = pdf.duplicated("event_id", keep=False)
+        yield pdf[~repeated]
+        yield pdf[repeated].sort_values(_VERSION_NAMES).drop_duplicates("event_id", keep="last")
+
+
 def _latest_version_deltas(key, batches: Iterator, state: GroupState):
     """Keep the latest version of one event id; emit bucket deltas when it changes."""
     import pandas as pd
@@ -216,8 +225,9 @@ def start_minute_metrics(
     quarantined = parsed.filter(~F.col("is_valid")).select(
         F.lit("invalid").alias("kind"), "raw", F.col("errors").alias("error_codes"), *no_delta
     )
+    versions = _versions(valid_events(parsed))
     deltas = (
-        _versions(valid_events(parsed))
+        versions.mapInPandas(_latest_of_each_id, versions.schema)
         .groupBy("event_id")
         .applyInPandasWithState(
             _latest_version_deltas,
