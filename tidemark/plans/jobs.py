@@ -316,11 +316,16 @@ def upsert_metric_store(spark: SparkSession, data_dir: str, run_ts=None, job_nam
 
 def write_partitioned_events(spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME) -> DataFrame:
     """Write valid events partitioned by ingestion date, ordered by event
-    time, and read the table back."""
+    time, and read the table back.
+
+    Ordering samples its input first, so valid lines are stored before it;
+    otherwise every line would be validated twice."""
     parsed, _ = _parsed(spark, data_dir, run_ts, job_name, ("arrived_at", "raw"))
     rows = layout.with_ingest_date(validate.valid_events(parsed, extra=("arrived_at",)))
-    path = _out(spark, "write_partitioned_events") + "/raw_events"
-    layout.write_by_ingest_date(rows, path)
+    out = _out(spark, "write_partitioned_events")
+    write_table(rows, f"{out}/unordered", layout.RAW_EVENTS_SCHEMA)
+    path = f"{out}/raw_events"
+    layout.write_by_ingest_date(scan_table(spark, f"{out}/unordered", layout.RAW_EVENTS_SCHEMA), path)
     return layout.read_by_ingest_date(spark, path)
 
 
