@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -108,3 +109,32 @@ def test_domain_scores_prefer_the_target(spark):
     found = {r.doc_id: r for r in domain_scoring.score_by_domain(documents, documents.filter("doc_id % 2 = 1 and doc_id < 20")).collect()}
     assert min(found[i].score for i in range(40) if i % 2) > max(found[i].score for i in range(40) if not i % 2)
     assert found[98].n_words == found[99].n_words == 0 and found[98].score == found[99].score == 0
+
+
+def test_domain_losses_count_every_pair_of_words(spark, monkeypatch):
+    """Against plain counts, with more words than fit a table of 50,000."""
+    monkeypatch.setattr(domain_scoring, "BUCKET_BYTES", 1 << 18)
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.1))}" for _ in range(400)) for _ in range(600)]
+    texts += ["w1 w2 w1 w2 w1", "only once", texts[0]]
+    rows = [*enumerate(texts), (0, texts[0]), (None, "w1 w2")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    target = documents.filter("doc_id % 3 = 0")
+    models = []
+    for some in ([t for _, t in rows], [t for i, t in rows if i is not None and i % 3 == 0]):
+        words = [["", *t.split()] for t in some]
+        models.append((Counter(w for t in words for w in t), Counter(p for t in words for p in itertools.pairwise(t))))
+    vocabulary = len(models[0][0]) - 1
+    assert vocabulary > 50_000
+
+    def loss(text, single, pair):
+        total = sum(single.values()) - single[""] + vocabulary
+        steps = [*itertools.pairwise(["", *text.split()])]
+        return np.mean([-np.log(0.5 * pair[a, b] / max(single[a], pair[a, b] + 1) + 0.5 * (single[b] + 1) / total) for a, b in steps])
+
+    found = domain_scoring.score_by_domain(documents, target).collect()
+    order = lambda r: (-1 if r[0] is None else r[0], r[1])
+    expected = sorted([(i, len(t.split()), loss(t, *models[1]), loss(t, *models[0])) for i, t in rows], key=order)
+    found = sorted([tuple(r)[:4] for r in found], key=order)
+    assert [r[:2] for r in found] == [r[:2] for r in expected]
+    np.testing.assert_allclose([r[2:] for r in found], [r[2:] for r in expected])

@@ -3,154 +3,172 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.frames import map_groups, read_columns, sorted_groups
-from tidemark.llm.text_arrays import Words, find_words, mix, text_slices
+from tidemark.llm.frames import map_groups, read_columns, sorted_groups, staged
+from tidemark.llm.text_arrays import Texts, find_words, mix, text_slices
 
-VOCABULARY = 50_000
-PAIR_SLOTS = 1 << 21
-BLOCK = 1 << 13
-HELD_COUNTS = 1 << 21
+BUCKET_BYTES = 16 << 20
 PAIR_SHARE = 0.5
+TEXT_START = np.uint64(1)
 
+_ASKED = "bucket int, part long, keys array<long>, n array<int>"
+_TOTALS = ("distinct_words", "background_words", "target_words")
+_ANSWERED = f"bucket int, part long, background array<int>, target array<int>, {', '.join(f'{t} long' for t in _TOTALS)}"
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of each word's hash, combined within a task as long as they are
-    few enough to hold."""
-    words, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for batch in batches:
-        for texts in text_slices(batch.column("text")):
-            some, number = np.unique(find_words(texts).hash, return_counts=True)
-            words, which = np.unique(np.concatenate([words, some]), return_inverse=True)
-            counts = np.bincount(which, np.concatenate([counts, number]), len(words)).astype(np.int64)
-            if len(words) > HELD_COUNTS:
-                yield pa.RecordBatch.from_arrays([words.view(np.int64), counts], ["word", "n"])
-                words, counts = words[:0], counts[:0]
-    yield pa.RecordBatch.from_arrays([words.view(np.int64), counts], ["word", "n"])
-
-
-def shared_vocabulary(texts: DataFrame, size: int = VOCABULARY) -> np.ndarray:
-    """Hashes of the ``size`` most frequent words of all texts, sorted. Both
-    models see every other word as the same unknown one."""
-    counts = texts.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    rows = counts.orderBy(F.desc("n"), "word").limit(size).collect()
-    return np.sort(np.array([r.word for r in rows], dtype=np.int64).view(np.uint64))
-
-
-def _numbers(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's number in the vocabulary (its length: unknown), and the slot
-    of the word with the one before it (none at the start of a text)."""
-    place = np.searchsorted(vocabulary, words.hash)
-    known = place < len(vocabulary)
-    known[known] = vocabulary[place[known]] == words.hash[known]
-    numbers = np.where(known, place, len(vocabulary)).astype(np.int64)
-    before = np.concatenate([[0], numbers[:-1]])[: len(numbers)]
-    before[words.bounds[:-1][np.diff(words.bounds) > 0]] = len(vocabulary) + 1
-    slots = mix((before * (len(vocabulary) + 2) + numbers).astype(np.uint64)) % np.uint64(PAIR_SLOTS)
-    return numbers, slots.astype(np.int64)
-
-
-def _model_counts(sent: Broadcast):
-    """Counts of words, then of pairs by slot, in blocks of ``BLOCK``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = sent.value
-        singles = -(-(len(vocabulary) + 1) // BLOCK) * BLOCK
-        counts = np.zeros(singles + PAIR_SLOTS, np.int64)
-        for batch in batches:
-            for texts in text_slices(batch.column("text")):
-                numbers, slots = _numbers(find_words(texts), vocabulary)
-                counts[:singles] += np.bincount(numbers, minlength=singles)
-                counts[singles:] += np.bincount(slots, minlength=PAIR_SLOTS)
-        yield _blocks(np.arange(len(counts) // BLOCK), counts)
+def _keys(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's text, and the keys of the word before it (``TEXT_START`` at
+    the start of a text), of the word, and of both. Those of words are odd,
+    those of pairs even."""
+    words = find_words(texts)
+    word = words.hash | np.uint64(1)
+    before = np.concatenate([[TEXT_START], word[:-1]])[: len(word)]
+    before[words.bounds[:-1][np.diff(words.bounds) > 0]] = TEXT_START
+    pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + word) & ~np.uint64(1)
+    return words.row, before, word, pair
 
-    return run
 
+def _distinct(before: np.ndarray, word: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All keys, sorted, the place of each word's and pair's, and the counts."""
+    starts = before[before == TEXT_START]
+    return np.unique(np.concatenate([word, pair, starts]), return_inverse=True, return_counts=True)
 
-def _blocks(block: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    lists = pa.ListArray.from_arrays(np.arange(0, counts.size + 1, BLOCK, dtype=np.int32), counts.ravel())
-    return pa.RecordBatch.from_arrays([pa.array(block.astype(np.int64)), lists], ["block", "counts"])
 
+def _part(number: int, keys: np.ndarray) -> int:
+    """Names some texts of a task by their place and their words."""
+    place = np.uint64((TaskContext.get().partitionId() << 32) + number)
+    return int(mix(mix(np.array([place])) + keys.sum(dtype=np.uint64)).view(np.int64)[0])
 
-def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table, bounds in sorted_groups(batches, "block"):
-        counts = table["counts"].combine_chunks().flatten().to_numpy().reshape(-1, BLOCK)
-        yield _blocks(table["block"].to_numpy()[bounds[:-1]], np.add.reduceat(counts, bounds[:-1], axis=0))
 
+def _asked(buckets: int, is_target: bool):
+    """The words and pairs of some texts at a time, with their counts in these,
+    dealt to ``buckets`` by ranges of their keys."""
+    edges = np.arange(1, buckets, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // buckets)
 
-@dataclass
-class PairModel:
-    """Log probabilities of words after words: a mix of the counts of pairs and
-    those of single words, each smoothed by one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (texts for batch in batches for texts in text_slices(batch.column("text")))
+        for number, texts in enumerate(slices):
+            keys, _, n = _distinct(*_keys(texts)[1:])
+            bounds = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]]).astype(np.int32)
+            part = pa.nulls(buckets, pa.int64()) if is_target else pa.array([_part(number, keys)] * buckets)
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(v)) for v in (keys.view(np.int64), n.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), part, *lists], ["bucket", "part", "keys", "n"])
 
-    single: np.ndarray
-    pair: np.ndarray
+    return run
 
-    def losses(self, numbers: np.ndarray, slots: np.ndarray, before: np.ndarray) -> np.ndarray:
-        total = self.single.sum()
-        alone = (self.single[numbers] + 1) / (total + len(self.single))
-        after = self.pair[slots] / np.maximum(self.single[before], self.pair[slots] + 1)
-        return -np.log(PAIR_SHARE * after + (1 - PAIR_SHARE) * alone)
 
+def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts in the whole corpus and the target of all keys that were asked
+    for, and with the first row of a bucket, how many words it has."""
+    for table, bounds in sorted_groups(batches, "bucket"):
+        for low, high in zip(bounds[:-1], bounds[1:]):
+            rows = table.slice(low, high - low).combine_chunks()
+            lengths = rows["keys"].combine_chunks().value_lengths().to_numpy()
+            keys, n = (rows[name].combine_chunks().flatten().to_numpy() for name in ("keys", "n"))
+            keys, which = np.unique(keys.view(np.uint64), return_inverse=True)
+            from_target = rows["part"].is_null().to_numpy()
+            of_target = np.repeat(from_target, lengths)
+            sums = [np.bincount(which[side], n[side], len(keys)).astype(np.int64) for side in (~of_target, of_target)]
+            is_word = (keys & np.uint64(1) == 1) & (keys != TEXT_START)
+            asked = rows.filter(pa.array(~from_target))
+            ends = np.concatenate([[0], np.cumsum(lengths[~from_target])]).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(ends, pa.array(s[which[~of_target]].astype(np.int32))) for s in sums]
+            totals = np.zeros((3, asked.num_rows), np.int64)
+            totals[:, :1] = np.array([is_word.sum(), *(s[is_word].sum() for s in sums)])[:, None]
+            columns = [asked["bucket"].combine_chunks(), asked["part"].combine_chunks(), *lists, *map(pa.array, totals)]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "part", "background", "target", *_TOTALS])
+
+
+def corpus_counts(documents: DataFrame, target: DataFrame) -> DataFrame:
+    """For all parts of ``documents``, how often each of their words and pairs
+    of words occurs in all documents and in the target texts.
+
+    A part asks for each of its keys once, however often it holds it, so a very
+    common word is no burden to the task that counts it.
+    """
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 + size // BUCKET_BYTES
+    asked = [texts.select("text").mapInArrow(_asked(buckets, side), _ASKED) for texts, side in ((documents, False), (target, True))]
+    return staged(map_groups(asked[0].union(asked[1]), "bucket", _answered, _ANSWERED), "counts")
 
-def learn_model(texts: DataFrame, vocabulary: np.ndarray) -> PairModel:
-    """Count all words and pairs of ``texts``. Each task sends one table of
-    counts, whose size doesn't depend on its input; the tables are summed block
-    by block in parallel, and only the sum reaches the driver."""
-    sent = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    parts = texts.select("text").mapInArrow(_model_counts(sent), "block long, counts array<long>")
-    rows = map_groups(parts, "block", _summed, "block long, counts array<long>").orderBy("block").toArrow()
-    singles = -(-(len(vocabulary) + 1) // BLOCK) * BLOCK
-    counts = np.zeros(singles + PAIR_SLOTS, np.float32)
-    if rows.num_rows:
-        counts[:] = rows["counts"].combine_chunks().flatten().to_numpy()
-    return PairModel(counts[: len(vocabulary) + 1], counts[singles:])
+
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    number = 0
+    for batch in batches:
+        for texts in text_slices(batch.column("text")):
+            part = _part(number, _distinct(*_keys(texts)[1:])[0])
+            rows = batch.slice(texts.first, len(texts))
+            yield pa.RecordBatch.from_arrays([pa.array([part] * len(texts)), *rows.columns], ["part", "doc_id", "text"])
+            number += 1
 
 
-def _scored(sent: Broadcast):
+def word_losses(pair: np.ndarray, before: np.ndarray, word: np.ndarray, total: int, distinct: int) -> np.ndarray:
+    """Losses of words after words, from the counts of the pair, of the word
+    before and of the word: a mix of the counts of pairs and those of single
+    words, each smoothed by one."""
+    alone = (word + 1) / (total + distinct)
+    return -np.log(PAIR_SHARE * pair / np.maximum(before, pair + 1) + (1 - PAIR_SHARE) * alone)
+
+
+def _scored(distinct: int, totals: tuple[int, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, *models = sent.value
-        for batch in batches:
-            for texts in text_slices(batch.column("text")):
-                words = find_words(texts)
-                numbers, slots = _numbers(words, vocabulary)
-                before = np.concatenate([[0], numbers[:-1]])[: len(numbers)]
-                counts = np.diff(words.bounds)
-                means = [np.bincount(words.row, m.losses(numbers, slots, before), len(texts)) / np.maximum(counts, 1) for m in models]
-                ids = batch.column("doc_id").slice(texts.first, len(texts))
-                columns = {"doc_id": ids, "n_words": counts, "target_loss": means[0], "background_loss": means[1]}
+        for table, bounds in sorted_groups(batches, "part"):
+            for low, high in zip(bounds[:-1], bounds[1:]):
+                rows = table.slice(low, high - low)
+                is_text = rows["bucket"].is_null()
+                answers = rows.filter(pa.array(~is_text.to_numpy())).sort_by("bucket")
+                rows = rows.filter(is_text).combine_chunks()
+                texts = next(text_slices(rows["text"], 1 << 62))
+                row, before, word, pair = _keys(texts)
+                keys, place, _ = _distinct(before, word, pair)
+                counts = [answers[side].combine_chunks().flatten().to_numpy() for side in ("target", "background")]
+                if len(counts[0]) != len(keys):
+                    raise RuntimeError("the documents changed between two reads; store them first")
+                of_word, of_pair, of_before = place[: len(word)], place[len(word) : 2 * len(word)], np.searchsorted(keys, before)
+                n_words = np.bincount(row, minlength=len(texts))
+                means = [
+                    np.bincount(row, word_losses(c[of_pair], c[of_before], c[of_word], total, distinct), len(texts)) / np.maximum(n_words, 1)
+                    for c, total in zip(counts, totals)
+                ]
+                columns = {"doc_id": rows["doc_id"].combine_chunks(), "n_words": n_words, "target_loss": means[0], "background_loss": means[1]}
                 yield pa.RecordBatch.from_pydict(columns | {"score": means[1] - means[0]})
 
     return run
 
 
-def score_by_domain(documents: DataFrame, target: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
+def score_by_domain(documents: DataFrame, target: DataFrame) -> DataFrame:
     """Score every text by the difference of two language models' losses.
 
     ``documents`` has ``doc_id`` and ``text``, ``target`` has ``text``. One
-    model learns from all documents, one from the target texts; they share a
-    vocabulary, the order and the smoothing. Returns ``doc_id``, ``n_words``,
+    model learns from all documents, one from the target texts; they share the
+    words, the order and the smoothing. Returns ``doc_id``, ``n_words``,
     the mean loss per word under each model (``target_loss``,
     ``background_loss``) and ``score``, by how much the target model's is
     smaller: the higher, the more a text resembles the target.
 
+    Both models count every word and every pair of words. No task holds a whole
+    model: the texts, some at a time, are joined to the counts of their own
+    words and pairs. ``documents`` are read twice and must come in the same
+    order, as stored tables do; if they don't, the job fails.
+
     Null and empty texts have no words, losses of 0 and a score of 0. Without
     target texts all words are equally likely to the target model. Repeated
     rows give repeated rows.
     """
-    words = shared_vocabulary(documents, vocabulary)
-    models = (learn_model(target, words), learn_model(documents, words))
-    sent = documents.sparkSession.sparkContext.broadcast((words, *models))
     rows = documents.select("doc_id", "text")
-    numbers = {"n_words": F.lit(0).cast("long"), "target_loss": F.lit(0.0), "background_loss": F.lit(0.0), "score": F.lit(0.0)}
-    return rows.mapInArrow(_scored(sent), rows.select("doc_id").withColumns(numbers).schema)
+    counts = corpus_counts(rows, target)
+    distinct, background, of_target = (int(n or 0) for n in counts.agg(*(F.sum(t) for t in _TOTALS)).first())
+    doc_type = rows.schema["doc_id"].dataType.simpleString()
+    parts = rows.mapInArrow(_in_parts, f"part long, doc_id {doc_type}, text string")
+    both = parts.unionByName(counts.drop(*_TOTALS), allowMissingColumns=True)
+    numbers = "n_words long, target_loss double, background_loss double, score double"
+    return map_groups(both, "part", _scored(distinct, (of_target, background)), f"doc_id {doc_type}, {numbers}")
 
 
 def document_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
