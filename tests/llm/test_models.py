@@ -86,6 +86,18 @@ def test_classifiers_without_labels_or_text(spark):
         assert all(0 <= r.score <= 1 for r in rows.collect())
 
 
+def test_toxicity_names_the_examples_behind_a_score(spark):
+    """The texts and labels are made up for this test."""
+    rows = [(i, "vile awful slur" if i % 2 else "kind warm thanks") for i in range(200)] + [(998, "vile slur"), (999, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    found = {r.doc_id: r for r in toxicity.score_toxicity(documents, toxicity.learn_toxicity(documents, labels)).collect()}
+    nearest = found[998].nearest
+    assert len(nearest) == toxicity.NEIGHBOURS and found[998].score > 0.5 and found[999].nearest == []
+    assert all(e.doc_id % 2 == e.toxic == 1 and 0.5 < e.cosine < 0.99 for e in nearest)
+    assert len({e.doc_id for e in nearest}) == len(nearest)
+
+
 def test_nearest_examples_are_the_exact_ones():
     rng = np.random.default_rng(6)
     vectors = rng.random((500, 30)) * (rng.random((500, 30)) < 0.15)

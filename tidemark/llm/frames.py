@@ -45,12 +45,12 @@ def bounded_sample(rows: DataFrame, key: str, limit: int, seed: int = 11) -> Dat
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
-    """``(text, label)`` of at most about ``limit`` labelled documents that
+    """``(doc_id, text, label)`` of at most about ``limit`` labelled documents that
     aren't held out. The chosen labels are few, so they are broadcast and the
     texts aren't shuffled."""
     known = labels.filter(F.col(label).isNotNull() & ~held_out()).select("doc_id", F.col(label).cast("int").alias("label"))
     chosen = F.broadcast(bounded_sample(known, "doc_id", limit))
-    return documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
+    return documents.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "label")
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:

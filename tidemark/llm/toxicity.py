@@ -67,7 +67,8 @@ def _weigh(terms: np.ndarray, counts: np.ndarray, rarity: np.ndarray) -> np.ndar
 class BlockMaxIndex:
     """Postings of unit-length example vectors, by term and example. Examples
     stand in blocks of ``BLOCK``, and every term knows its largest weight in
-    each block that holds it."""
+    each block that holds it. ``given`` has each example's number when the
+    index was built."""
 
     toxic: np.ndarray
     term_starts: np.ndarray
@@ -77,6 +78,7 @@ class BlockMaxIndex:
     blocks: np.ndarray
     tops: np.ndarray
     block_postings: np.ndarray
+    given: np.ndarray
 
     @classmethod
     def build(cls, example: np.ndarray, term: np.ndarray, weight: np.ndarray, toxic: np.ndarray, terms: int) -> BlockMaxIndex:
@@ -97,7 +99,7 @@ class BlockMaxIndex:
         numbers = np.arange(terms + 1)
         return cls(
             toxic[sequence], np.searchsorted(term, numbers), example, weight,
-            np.searchsorted(term[first], numbers), example[first] // BLOCK, tops, np.append(first, len(term)),
+            np.searchsorted(term[first], numbers), example[first] // BLOCK, tops, np.append(first, len(term)), sequence,
         )
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
@@ -137,19 +139,23 @@ class BlockMaxIndex:
 
 @dataclass
 class ToxicityModel:
-    """The index, the terms and their rarity, the share of toxic examples
-    without any term, and how votes translate to probabilities."""
+    """The index and the ids of its examples, the terms and their rarity, the
+    share of toxic examples without any term, and how votes translate to
+    probabilities."""
 
     index: BlockMaxIndex
+    doc_ids: list
     terms: np.ndarray
     rarity: np.ndarray
     plain: float
     votes: np.ndarray
     shares: np.ndarray
 
-    def vote(self, terms: np.ndarray, counts: np.ndarray, but: int = -1) -> float:
+    def nearest(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.index.nearest(terms, _weigh(terms, counts, self.rarity), NEIGHBOURS)
+
+    def vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
         """Share of toxic examples among the nearest, weighted by cosine."""
-        found, cosines = self.index.nearest(terms, _weigh(terms, counts, self.rarity), NEIGHBOURS, but)
         return float((self.index.toxic[found] * cosines).sum() / cosines.sum()) if len(found) else self.plain
 
     def calibrated(self, vote: float) -> float:
@@ -221,7 +227,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
     plain = float((toxic[without].sum() + 0.5) / (without.sum() + 1))
     place = np.searchsorted(some, owner)
     index = BlockMaxIndex.build(place, term, _weigh(term, count, rarity), toxic[some], len(terms))
-    model = ToxicityModel(index, terms, rarity, plain, np.zeros(0), np.zeros(0))
+    model = ToxicityModel(index, [rows[some[i]].doc_id for i in index.given], terms, rarity, plain, np.zeros(0), np.zeros(0))
     by_example = np.lexsort((index.postings,))
     number, at = index.postings[by_example], np.repeat(np.arange(len(terms)), np.diff(index.term_starts))[by_example]
     bounds = np.searchsorted(number, np.arange(len(some) + 1))
@@ -229,7 +235,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
     for i in range(len(some)):
         own = slice(bounds[i], bounds[i + 1])
         found, cosines = index.nearest(at[own], index.weights[by_example[own]], NEIGHBOURS, i)
-        votes.append((index.toxic[found] * cosines).sum() / cosines.sum() if len(found) else plain)
+        votes.append(model.vote(found, cosines))
     if votes:
         model.votes, model.shares = rising_shares(np.array(votes), index.toxic)
     return model
@@ -238,9 +244,12 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
 def _scored(sent: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = sent.value, {}
+        nothing = np.zeros(0, np.int64), np.zeros(0)
         for batch in batches:
+            doc_ids = pa.array(model.doc_ids, batch.column("doc_id").type)
             for texts in text_slices(batch.column("text")):
                 scores = np.full(len(texts), model.plain)
+                nearest = [nothing] * len(texts)
                 row, term, count = term_counts(texts, model.terms)
                 first = np.flatnonzero(np.diff(row, prepend=-1))
                 for low, high in zip(first, np.append(first[1:], len(row))):
@@ -248,24 +257,34 @@ def _scored(sent: Broadcast):
                     if key not in known:
                         if len(known) >= CACHED_VECTORS:
                             known.clear()
-                        known[key] = model.calibrated(model.vote(term[low:high], count[low:high]))
-                    scores[row[low]] = known[key]
-                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").slice(texts.first, len(texts)), "score": scores})
+                        found = model.nearest(term[low:high], count[low:high])
+                        known[key] = model.calibrated(model.vote(*found)), found
+                    scores[row[low]], nearest[row[low]] = known[key]
+                found, cosines = (np.concatenate(part) for part in zip(*nearest))
+                labels = model.index.toxic[found].astype(np.int32)
+                examples = pa.StructArray.from_arrays([doc_ids.take(pa.array(found)), pa.array(labels), pa.array(cosines)], ["doc_id", "toxic", "cosine"])
+                bounds = np.cumsum([0, *(len(f) for f, _ in nearest)]).astype(np.int32)
+                columns = {"doc_id": batch.column("doc_id").slice(texts.first, len(texts)), "score": scores}
+                yield pa.RecordBatch.from_pydict(columns | {"nearest": pa.ListArray.from_arrays(bounds, examples)})
 
     return run
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score``, the probability from 0 to 1 that the text is
-    toxic, from a vote of its nearest examples by exact TF-IDF cosine.
+    """``doc_id``; ``score``, the probability from 0 to 1 that the text is
+    toxic, from a vote of its nearest examples by exact TF-IDF cosine; and
+    ``nearest``, the examples that voted, the nearest first, each with its
+    ``doc_id``, its label ``toxic`` and its ``cosine``.
 
     A text without any of the model's terms, be it null or empty, gets the
-    share of toxic examples among those without terms. Repeated rows give
-    repeated rows.
+    share of toxic examples among those without terms, and no examples.
+    Repeated rows give repeated rows.
     """
     rows = documents.select("doc_id", "text")
     sent = documents.sparkSession.sparkContext.broadcast(model)
-    return rows.mapInArrow(_scored(sent), rows.select("doc_id").withColumn("score", F.lit(0.0)).schema)
+    doc_type = rows.schema["doc_id"].dataType.simpleString()
+    nearest = f"array<struct<doc_id:{doc_type},toxic:int,cosine:double>>"
+    return rows.mapInArrow(_scored(sent), f"doc_id {doc_type}, score double, nearest {nearest}")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,4 +292,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     aren't held out."""
     documents = read_columns(spark, data_dir, "documents")
     scored = score_toxicity(documents, learn_toxicity(documents, read_columns(spark, data_dir, "labels")))
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted, "nearest")
