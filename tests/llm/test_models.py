@@ -69,6 +69,14 @@ def test_held_out_languages(spark, medium_dir):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_texts_without_a_letter_have_no_language(spark):
+    model = language_crf.train(["the cat and the dog", "der Hund und die Katze"] * 20, ["en", "de"] * 20)
+    texts = ["😀 😀😀", "— – …", "١٢٣ ४५", "the 😀 dog", "日本", "é"]
+    frame = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = [r.lang_pred for r in language_crf.identify_languages(frame, model).orderBy("doc_id").collect()]
+    assert found[:4] == ["und", "und", "und", "en"] and "und" not in found[4:]
+
+
 def test_held_out_quality_and_toxicity(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")

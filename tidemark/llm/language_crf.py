@@ -34,11 +34,22 @@ LETTERS = _letter_bytes()
 
 def letter_words(texts: Texts) -> tuple[np.ndarray, Words]:
     """Folded bytes and words of letters. The second byte of an accented Latin
-    capital becomes that of the small letter."""
+    capital becomes that of the small letter. Runs of other characters than
+    ASCII are words only if they hold a letter: emoji, dashes and digits of
+    other scripts aren't."""
     data = texts.data.copy()
     capital = (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[:-1] == 0xC3)
     data[1:][capital] += 0x20
-    return LETTERS[data], find_words(Texts(texts.first, data, texts.bounds), LETTERS)
+    folded, words = LETTERS[data], find_words(Texts(texts.first, data, texts.bounds), LETTERS)
+    latin = np.concatenate([[0], np.cumsum((folded > 0) & (folded < 128))])
+    foreign = np.flatnonzero(latin[words.end] == latin[words.start])
+    _, first, which = np.unique(words.hash[foreign], return_index=True, return_inverse=True)
+    spans = zip(words.start[foreign[first]], words.end[foreign[first]])
+    lettered = np.array([any(map(str.isalpha, texts.data[a:b].tobytes().decode())) for a, b in spans], bool)
+    keep = np.ones(len(words.start), bool)
+    keep[foreign] = lettered[which]
+    bounds = np.concatenate([[0], np.cumsum(keep)])[words.bounds]
+    return folded, Words(words.start[keep], words.end[keep], words.hash[keep], bounds)
 
 
 def word_features(folded: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
