@@ -20,7 +20,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents without a letter, and those whose words resemble no
     language more than the others (a share below ``MIN_LANGUAGE_SHARE``)."""
     model = language_crf.learn_languages(read_columns(spark, sf_dir, "documents"))
-    names = ("__language", "__language_share")
+    names = ("__language", "__language_share", "__language_spans")
     found = language_crf.identify_languages(docs, model, names)
     known = (F.col(names[0]) != language_crf.NO_LANGUAGE) & (F.col(names[1]) >= MIN_LANGUAGE_SHARE)
     return found.filter(known).select(*docs.columns)

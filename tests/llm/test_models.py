@@ -69,6 +69,16 @@ def test_held_out_languages(spark, medium_dir):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_passages_in_two_languages_are_told_apart(spark):
+    english, german = "the cat and the dog of the house", "der Hund und die Katze über dem Haus"
+    model = language_crf.train([english, german] * 20, ["en", "de"] * 20)
+    texts = [f"({english})! {german}.", german, "", None, f"{german} {english}", "12"]
+    frame = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    rows = language_crf.identify_languages(frame, model).orderBy("doc_id").collect()
+    found = [[(r.text.encode()[s.start : s.end].decode(), s.language) for s in r.spans] for r in rows]
+    assert found == [[(english, "en"), (german, "de")], [(german, "de")], [], [], [(german, "de"), (english, "en")], []]
+
+
 def test_texts_without_a_letter_have_no_language(spark):
     model = language_crf.train(["the cat and the dog", "der Hund und die Katze"] * 20, ["en", "de"] * 20)
     texts = ["😀 😀😀", "— – …", "١٢٣ ४५", "the 😀 dog", "日本", "é"]

@@ -18,6 +18,8 @@ SEQUENCE_WORDS = 48
 WEIGHTS = 1 << 17
 STEPS = 40
 NO_LANGUAGE = "und"
+NAMES = ("lang_pred", "score", "spans")
+SPANS = "array<struct<start:int,end:int,language:string>>"
 
 
 def _letter_bytes() -> np.ndarray:
@@ -195,7 +197,19 @@ def train(texts: list[str], labels: list[str], seed: int = 3) -> LanguageModel:
     return model
 
 
-def _identified(model: LanguageModel, names: tuple[str, str]):
+def language_spans(words: Words, labels: np.ndarray, text_starts: np.ndarray, languages: np.ndarray) -> pa.ListArray:
+    """Per text the runs of words with one label, from the first byte of the
+    first word to the end of the last."""
+    row = words.row
+    opens = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(labels, prepend=-1) != 0))
+    closes = np.append(opens[1:], len(row))[: len(opens)] - 1
+    start, end = (at - text_starts[row[opens]] for at in (words.start[opens], words.end[closes]))
+    columns = [pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(languages[labels[opens]], pa.string())]
+    bounds = np.searchsorted(opens, words.bounds).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(columns, ["start", "end", "language"]))
+
+
+def _identified(model: LanguageModel, names: tuple[str, str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = np.array([*model.languages, NO_LANGUAGE], dtype=object)
         for batch in batches:
@@ -209,6 +223,7 @@ def _identified(model: LanguageModel, names: tuple[str, str]):
                 best = np.where(counts > 0, shares.argmax(axis=1), len(model.languages))
                 columns = dict(zip(batch.schema.names, batch.slice(texts.first, len(texts)).columns))
                 columns |= {names[0]: pa.array(languages[best], pa.string()), names[1]: np.minimum(shares.max(axis=1), 1.0)}
+                columns[names[2]] = language_spans(words, found.argmax(axis=1), texts.bounds, languages)
                 yield pa.RecordBatch.from_pydict(columns)
 
     return run
@@ -223,22 +238,24 @@ def learn_languages(documents: DataFrame, limit: int = TRAINING_TEXTS) -> Langua
 
 
 def identify_languages(
-    documents: DataFrame, model: LanguageModel, names: tuple[str, str] = ("lang_pred", "score")
+    documents: DataFrame, model: LanguageModel, names: tuple[str, str, str] = NAMES
 ) -> DataFrame:
     """Label every word of every text with a language, and the text with the
     one that most of its words have.
 
     Returns the columns of ``documents`` (``text`` among them), and under
-    ``names`` the language and its score, the expected share of that language
-    in the words, from 0 to 1; columns that had these names are replaced. A word's label depends on its letters and on all other
-    words of its text, so passages in other languages are told apart. A text
-    that is null or has no letter gets ``und`` and 0, as does every text if the
-    model knows no language. Repeated rows give repeated rows.
+    ``names`` the language; its score, the expected share of that language in
+    the words, from 0 to 1; and the labels of the words, as spans of
+    neighbours with one language: ``start`` and ``end`` (bytes of the UTF-8
+    text) and ``language``. Columns that had these names are replaced.
+
+    A word's label depends on its letters and on all other words of its text,
+    so passages in other languages are told apart. A text that is null or has
+    no letter gets ``und``, 0 and no spans, as does every text if the model
+    knows no language. Repeated rows give repeated rows.
     """
-    if not model.languages:
-        return documents.withColumns({names[0]: F.lit(NO_LANGUAGE), names[1]: F.lit(0.0)})
-    schema = documents.withColumns({names[0]: F.lit(""), names[1]: F.lit(0.0)}).schema
-    return documents.mapInArrow(_identified(model, names), schema)
+    unknown = documents.withColumns(dict(zip(names, (F.lit(NO_LANGUAGE), F.lit(0.0), F.array().cast(SPANS)))))
+    return documents.mapInArrow(_identified(model, names), unknown.schema) if model.languages else unknown
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,4 +263,4 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     aren't held out."""
     documents = read_columns(spark, data_dir, "documents")
     found = identify_languages(documents.select("doc_id", "text"), learn_languages(documents))
-    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", held_out().alias("held_out"), *NAMES)
