@@ -105,41 +105,45 @@ def recent_service_metrics(metric_store: DataFrame, service: str, n: int = 10) -
     )
 
 
-EWMA_SCHEMA = T.StructType(
+SMOOTHED_DAY_SCHEMA = T.StructType(
     [
         T.StructField("service", T.StringType()),
         T.StructField("bucket_start", T.TimestampType()),
         T.StructField("avg_latency_ms", T.DoubleType()),
-        T.StructField("baseline", T.DoubleType()),
-        T.StructField("deviation", T.DoubleType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("minute", T.LongType()),
+        T.StructField("own", T.DoubleType()),
+        T.StructField("own_before", T.DoubleType()),
     ]
 )
 
 
-def _ewma_group(alpha: float):
+def _smoothed_day(alpha: float):
+    """Smooth one service's minutes of one day, from a baseline of 0."""
     import numpy as np
     import pandas as pd
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("bucket_start", kind="stable")
-        x = pdf["avg_latency_ms"].to_numpy(dtype="float64")
-        baseline = np.empty_like(x)
-        deviation = np.full_like(x, np.nan)
-        for i in range(len(x)):
-            if i == 0:
-                baseline[i] = x[i]
-            else:
-                deviation[i] = x[i] - baseline[i - 1]
-                baseline[i] = alpha * x[i] + (1.0 - alpha) * baseline[i - 1]
-        return pd.DataFrame(
-            {
-                "service": pdf["service"].to_numpy(),
-                "bucket_start": pdf["bucket_start"].to_numpy(),
-                "avg_latency_ms": x,
-                "baseline": baseline,
-                "deviation": deviation,
-            }
-        )
+        own = np.zeros(len(pdf) + 1)
+        for i, latency in enumerate(pdf["avg_latency_ms"].to_numpy(dtype="float64")):
+            own[i + 1] = alpha * latency + (1.0 - alpha) * own[i]
+        return pdf.assign(minute=np.arange(1, len(pdf) + 1), own=own[1:], own_before=own[:-1])
+
+    return run
+
+
+def _carried_baselines(alpha: float):
+    """The baseline before each day of one service, from one row per day. The
+    first is the first latency, so that the first baseline equals it."""
+    import pandas as pd
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("day", kind="stable")
+        carried = [float(pdf["first_latency"].iloc[0])]
+        for own, minutes in zip(pdf["own"], pdf["minutes"]):
+            carried.append(own + (1.0 - alpha) ** minutes * carried[-1])
+        return pdf[["service", "day"]].assign(carried=carried[:-1], is_first=[i == 0 for i in range(len(pdf))])
 
     return run
 
@@ -150,14 +154,32 @@ def ewma_latency_baseline(metrics: DataFrame, alpha: float = 0.3) -> DataFrame:
     baseline (NULL for the first minute).
 
     The baseline is a recurrence over the ordered series, which no built-in
-    window expresses, so each service's minute series goes through one
-    Arrow-batched pandas call. The series holds one row per minute with
-    traffic, not raw events.
+    window expresses. It is linear, so each day is smoothed by itself from 0,
+    and the baseline before the day is added with the weight it has left. Only
+    one row per day passes through a service's own task.
     """
     if not (0 < alpha <= 1):
         raise ValueError(f"alpha must lie in (0, 1]; got {alpha!r}")
-    series = with_bucket_start(metrics).select("service", "bucket_start", "avg_latency_ms")
-    return series.groupBy("service").applyInPandas(_ewma_group(float(alpha)), schema=EWMA_SCHEMA)
+    alpha = float(alpha)
+    series = with_bucket_start(metrics).select("service", "bucket_start", "avg_latency_ms", F.to_date("bucket_start").alias("day"))
+    smoothed = series.groupBy("service", "day").applyInPandas(_smoothed_day(alpha), SMOOTHED_DAY_SCHEMA)
+    days = smoothed.groupBy("service", "day").agg(
+        F.max_by("own", "minute").alias("own"),
+        F.max("minute").alias("minutes"),
+        F.min_by("avg_latency_ms", "minute").alias("first_latency"),
+    )
+    carried = days.groupBy("service").applyInPandas(_carried_baselines(alpha), "service string, day date, carried double, is_first boolean")
+    left = F.lit(1.0 - alpha)
+    before = F.col("own_before") + F.pow(left, F.col("minute") - 1) * F.col("carried")
+    has_before = ~(F.col("is_first") & (F.col("minute") == 1))
+    same_day = F.col("s.service").eqNullSafe(F.col("c.service")) & (F.col("s.day") == F.col("c.day"))
+    return smoothed.alias("s").join(carried.alias("c"), same_day).select(
+        "s.service",
+        "bucket_start",
+        "avg_latency_ms",
+        (F.col("own") + F.pow(left, "minute") * F.col("carried")).alias("baseline"),
+        F.when(has_before, F.col("avg_latency_ms") - before).alias("deviation"),
+    )
 
 
 def error_spike_minutes(metrics: DataFrame, theta: float = 0.2, n: int = 5) -> DataFrame:
