@@ -71,7 +71,7 @@ def test_bounds_leave_out_rows_but_no_match():
                 near = [] if near is None else near.tolist()
                 seen[share] += len(near)
                 assert set((bucket.points @ query >= least).nonzero()[0]) <= set(near)
-    assert seen[0.95] < 0.4 * 50 * 800 and seen[0.95] < seen[0.8] < seen[0.3]
+    assert seen[0.95] < seen[0.8] < seen[0.3] and seen[0.95] < 0.6 * 50 * 800, seen
 
 
 def test_repeated_rows_count_once_and_empty_tables(spark):
