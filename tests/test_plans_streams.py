@@ -22,8 +22,8 @@ T = dt.datetime
 
 def test_refresh_writes_four_consistent_tables(spark, small_dir, scratch_dir):
     feed_df = read_table(spark, small_dir, "feed_lines")
-    out = refresh.refresh_tables(spark, feed_df, scratch_dir, RUN_TS)
-    tables = refresh.read_refresh(spark, out)
+    refresh.refresh_tables(spark, feed_df, scratch_dir, RUN_TS)
+    tables = refresh.read_refresh(spark, scratch_dir)
     lines = feed_df.count()
     valid, invalid = tables["events_valid"].count(), tables["events_invalid"].count()
     assert valid + invalid == lines
@@ -33,14 +33,14 @@ def test_refresh_writes_four_consistent_tables(spark, small_dir, scratch_dir):
     assert tables["metrics"].agg({"request_count": "sum"}).first()[0] == with_service
     first = {name: sorted(df.collect()) for name, df in tables.items()}
     refresh.refresh_tables(spark, feed_df, scratch_dir, RUN_TS)
-    again = {name: sorted(df.collect()) for name, df in refresh.read_refresh(spark, out).items()}
+    again = {name: sorted(df.collect()) for name, df in refresh.read_refresh(spark, scratch_dir).items()}
     assert first == again
 
 
 def test_refresh_of_empty_feed(spark, scratch_dir):
     empty = spark.createDataFrame([], FEED_SCHEMA)
-    out = refresh.refresh_tables(spark, empty, scratch_dir, RUN_TS)
-    assert all(df.count() == 0 for df in refresh.read_refresh(spark, out).values())
+    refresh.refresh_tables(spark, empty, scratch_dir, RUN_TS)
+    assert all(df.count() == 0 for df in refresh.read_refresh(spark, scratch_dir).values())
 
 
 def test_write_table_round_trip(spark, small_dir, scratch_dir):
@@ -86,7 +86,9 @@ def test_upsert_recomputes_touched_buckets_only(spark):
         METRICS_SCHEMA,
     )
     feed_valid = valid_events(parse_lines(feed(spark, [request("evt-1", "10:30", "auth", ms=100)]), RUN_TS))
-    rows = {(r.event_hour, r.event_minute): r for r in upsert.upsert_metrics(store, feed_valid, metric_store, RUN_TS).collect()}
+    merged = upsert.merge_versions(store, feed_valid)
+    touched = upsert.touched_minutes(feed_valid, merged)
+    rows = {(r.event_hour, r.event_minute): r for r in upsert.upsert_metrics(merged, touched, metric_store, RUN_TS).collect()}
     assert set(rows) == {(9, 0), (10, 30)}
     assert rows[(9, 0)].avg_latency_ms == 7.0 and rows[(9, 0)].processed_by == "old"
     assert rows[(10, 30)].avg_latency_ms == 100.0 and rows[(10, 30)].processed_at == RUN_TS
@@ -228,35 +230,6 @@ def test_read_lines_numbers_lines_across_many_splits(spark, scratch_dir):
     assert got == sorted(expected)
 
 
-def test_small_feed_merge_equals_full_merge(spark, small_dir):
-    stored_df = read_table(spark, small_dir, "event_store")
-    feed_valid = valid_events(parse_lines(read_table(spark, small_dir, "feed_lines"), RUN_TS))
-    full = sorted(upsert.merge_events(stored_df, feed_valid).collect())
-    small = upsert.merge_small_feed(stored_df, deduplicate_events(feed_valid))
-    plan = small._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    assert sorted(small.collect()) == full
-
-
-def test_small_feed_upsert_equals_full_upsert(spark, small_dir):
-    stored_df = read_table(spark, small_dir, "event_store")
-    store = read_table(spark, small_dir, "metric_store")
-    feed_valid = valid_events(parse_lines(read_table(spark, small_dir, "feed_lines"), RUN_TS))
-    full = sorted(upsert.upsert_metrics(stored_df, feed_valid, store, RUN_TS).collect())
-    feed_latest = deduplicate_events(feed_valid)
-    ids = feed_latest.select("event_id")
-    candidates = upsert.merge_candidates(stored_df.join(ids, "event_id", "left_semi"), feed_latest)
-    touched = upsert.touched_buckets(feed_valid, candidates)
-    small = upsert.upsert_metrics_small_feed(stored_df, feed_valid, feed_latest, touched, store, RUN_TS)
-    assert sorted(small.collect()) == full
-
-
-def test_broadcast_merge_only_for_small_feeds():
-    assert upsert.prefer_broadcast(1_000, 1_000_000)
-    assert not upsert.prefer_broadcast(1_000, 2_000)
-    assert not upsert.prefer_broadcast(upsert.BROADCAST_FEED_LIMIT + 1, 10**12)
-
-
 def test_compacted_stream_logs_read_the_same(spark, stream_dirs):
     landing, out, checkpoint = stream_dirs
     first = [request("a", "10:05"), request("b", "10:30"), "bad"]

@@ -6,7 +6,7 @@ import pytest
 from helpers import duck_rows, spark_rows
 
 from tidemark.operators import analytics, dedup, metrics, quality, series, serving, spans, validate
-from tidemark.plans import jobs, layout, refresh, upsert
+from tidemark.plans import event_store, jobs, layout, refresh, upsert
 
 PAIRS = [
     (jobs.scan_table_job, serving.ALL_STORED_EVENTS_SQL),
@@ -30,6 +30,8 @@ PAIRS = [
     (jobs.refresh_telemetry_tables, refresh.REFRESHED_METRICS_SQL),
     (jobs.refresh_run_summary, refresh.RUN_SUMMARY_SQL),
     (jobs.merge_feed_into_event_store, upsert.MERGED_EVENTS_SQL),
+    (jobs.load_feed_day_by_day, event_store.DAILY_LOAD_SQL),
+    (jobs.replay_quarantine, refresh.REPLAYED_METRICS_SQL),
     (jobs.upsert_metric_store, upsert.UPSERTED_METRICS_SQL),
     (jobs.write_partitioned_events, layout.RAW_EVENTS_BY_INGEST_DATE_SQL),
     (jobs.list_events, serving.ALL_STORED_EVENTS_SQL),

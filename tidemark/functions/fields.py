@@ -51,7 +51,14 @@ def member_error(kind: Column, text: Column, members: Sequence[str], name: str,
     return F.when(absent_or_null(kind), missing).when(~ok, F.lit(f"{name}:invalid"))
 
 
-def latency_value(kind: Column, as_long: Column, exact: Column, trimmed: Column, digits: Column) -> Column:
+def has_fraction(kind: Column, value: Column) -> Column:
+    """Whether a decimal number has a digit other than 0 behind its point,
+    however far behind; ``EXACT_NUMBER`` would round it away."""
+    digits = F.when(kind.startswith("DECIMAL"), F.try_variant_get(value, "$", "string"))
+    return F.coalesce(digits.rlike(r"\.[0-9]*[1-9]"), F.lit(False))
+
+
+def latency_value(kind: Column, as_long: Column, exact: Column, fraction: Column, digits: Column) -> Column:
     """Latency in whole milliseconds, NULL when absent, null, empty or invalid.
 
     Integers are kept, numbers with a zero fraction give that integer, true
@@ -61,7 +68,7 @@ def latency_value(kind: Column, as_long: Column, exact: Column, trimmed: Column,
     """
     return (
         F.when(kind == "BIGINT", as_long)
-        .when(is_number(kind) & (exact == as_long.cast(EXACT_NUMBER)), as_long)
+        .when(is_number(kind) & ~fraction & (exact == as_long.cast(EXACT_NUMBER)), as_long)
         .when(kind == "BOOLEAN", as_long)
         .when((kind == "STRING") & digits.rlike(INTEGER_TEXT), digits.try_cast("bigint"))
     )

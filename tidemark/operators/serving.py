@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.literals import timestamp_lit
 from tidemark.operators.metrics import bucket_start, is_error
-from tidemark.schemas import AGGREGATE_SCHEMA, EVENT_TYPES, SERVICES
+from tidemark.schemas import AGGREGATE_SCHEMA, EVENT_COLUMNS, EVENT_TYPES, SERVICES
 
 TimeBound = dt.datetime | str | None
 
@@ -54,6 +54,18 @@ def _time_range(column: Column, start: dt.datetime | None, end: dt.datetime | No
     return cond
 
 
+def _in_days(events: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> Column:
+    """The days that a time range spans, for tables laid out by ``event_date``:
+    a scan then skips the folders of all other days."""
+    cond = F.lit(True)
+    if "event_date" in events.columns:
+        if start is not None:
+            cond = cond & (F.col("event_date") >= F.lit(start.date()))
+        if end is not None:
+            cond = cond & (F.col("event_date") <= F.lit(end.date()))
+    return cond
+
+
 def list_events(
     events: DataFrame,
     service: str | None = None,
@@ -61,23 +73,25 @@ def list_events(
     start_ts: TimeBound = None,
     end_ts: TimeBound = None,
 ) -> DataFrame:
-    """Stored events matching every supplied filter; no ordering or paging."""
+    """Stored events matching every supplied filter; no ordering or paging.
+    A table laid out by ``event_date`` is read only for the days in range."""
     check_member(service, SERVICES, "service")
     check_member(event_type, EVENT_TYPES, "event_type")
     start, end = to_bound(start_ts, "start_ts"), to_bound(end_ts, "end_ts")
-    cond = _time_range(F.col("event_ts"), start, end)
+    cond = _in_days(events, start, end) & _time_range(F.col("event_ts"), start, end)
     if service is not None:
         cond = cond & (F.col("service") == F.lit(service))
     if event_type is not None:
         cond = cond & (F.col("event_type") == F.lit(event_type))
-    return events.filter(cond)
+    return events.filter(cond).select(*EVENT_COLUMNS)
 
 
 def get_event(events: DataFrame, event_id: str) -> DataFrame:
-    """The stored event with exactly this id, or no row."""
+    """The stored event with exactly this id, or no row. Where files carry
+    Bloom filters on the id, row groups without it aren't read."""
     if not isinstance(event_id, str):
         raise ValueError(f"event_id must be a string; got {event_id!r}")
-    return events.filter(F.col("event_id") == F.lit(event_id)).limit(1)
+    return events.filter(F.col("event_id") == F.lit(event_id)).select(*EVENT_COLUMNS).limit(1)
 
 
 def list_metrics(

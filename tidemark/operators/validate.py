@@ -77,21 +77,23 @@ def decode_lines(feed: DataFrame, raw: str = "raw") -> DataFrame:
 _STAGE_CACHE: dict = {}
 
 
-def _check_stages() -> list[list[Column]]:
+def _check_stages(services: tuple[str, ...]) -> list[list[Column]]:
     """The column lists of the field-check projections, in order.
 
     Columns are unresolved, name-based expressions, so they are built once
     per JVM and reused by every validation plan; building them costs
     thousands of round trips to the JVM.
     """
-    key = id(SparkContext._jvm)
-    if key not in _STAGE_CACHE:
+    jvm = id(SparkContext._jvm)
+    if _STAGE_CACHE.get("jvm") != jvm:
         _STAGE_CACHE.clear()
-        _STAGE_CACHE[key] = _build_check_stages()
-    return _STAGE_CACHE[key]
+        _STAGE_CACHE["jvm"] = jvm
+    if services not in _STAGE_CACHE:
+        _STAGE_CACHE[services] = _build_check_stages(services)
+    return _STAGE_CACHE[services]
 
 
-def _build_check_stages() -> list[list[Column]]:
+def _build_check_stages(services: tuple[str, ...]) -> list[list[Column]]:
     stages: list[list[Column]] = []
     v = {f: F.col(f"_v_{f}") for f in _FIELDS}
     # JSON type of every field.
@@ -104,6 +106,7 @@ def _build_check_stages() -> list[list[Column]]:
     wide = {f: fields.is_number(k[f]) & (k[f] != "BIGINT") for f in numeric}
     stages.append(
         [F.when(wide[f], F.try_variant_get(v[f], "$", fields.EXACT_NUMBER)).alias(f"_d_{f}") for f in numeric]
+        + [fields.has_fraction(k["latency_ms"], v["latency_ms"]).alias("_fraction_latency_ms")]
     )
     stages.append(
         [
@@ -132,7 +135,7 @@ def _build_check_stages() -> list[list[Column]]:
                 k["latency_ms"],
                 F.col("_l_latency_ms"),
                 F.col("_d_latency_ms"),
-                t["latency_ms"],
+                F.col("_fraction_latency_ms"),
                 F.col("_digits_latency_ms"),
             ).alias("_val_latency_ms"),
             fields.status_value(k["status_code"], F.col("_l_status_code"), t["status_code"]).alias(
@@ -144,7 +147,7 @@ def _build_check_stages() -> list[list[Column]]:
     errors = {
         "event_id": fields.required_string_error(k["event_id"], "event_id"),
         "timestamp": fields.required_time_error(k["timestamp"], ts, "timestamp"),
-        "service": fields.member_error(k["service"], text["service"], SERVICES, "service", required=False),
+        "service": fields.member_error(k["service"], text["service"], services, "service", required=False),
         "event_type": fields.member_error(
             k["event_type"], text["event_type"], EVENT_TYPES, "event_type", required=True
         ),
@@ -158,11 +161,13 @@ def _build_check_stages() -> list[list[Column]]:
     return stages
 
 
-def check_fields(decoded: DataFrame, run_ts: dt.datetime | Column, job_name: str | Column) -> DataFrame:
+def check_fields(
+    decoded: DataFrame, run_ts: dt.datetime | Column, job_name: str | Column, services: tuple[str, ...] = SERVICES
+) -> DataFrame:
     """Add the typed event columns and one ``<field>_error`` column per field."""
     base = [c for c in decoded.columns if not c.startswith("_")]
     s = decoded
-    for stage in _check_stages():
+    for stage in _check_stages(tuple(services)):
         s = s.select("*", *stage)
     k = {f: F.col(f"_k_{f}") for f in ("processed_at", "processed_by")}
     text = {f: F.col(f"_s_{f}") for f in _FIELDS}
@@ -190,14 +195,16 @@ def parse_lines(
     run_ts: dt.datetime | Column,
     job_name: str | Column = DEFAULT_JOB_NAME,
     raw: str = "raw",
+    services: tuple[str, ...] = SERVICES,
 ) -> DataFrame:
     """Every feed line with its decode status, typed event columns, the list
-    of its error codes in field order, and ``is_valid``.
+    of its error codes in field order, and ``is_valid``. ``services`` are the
+    names that a line may give as its service.
 
     A line that is not one JSON object has exactly one error, its decode
     status; any other line lists one code per failing field.
     """
-    checked = check_fields(decode_lines(feed, raw), run_ts, job_name)
+    checked = check_fields(decode_lines(feed, raw), run_ts, job_name, services)
     field_errors = F.array_compact(F.array(*[F.col(f"{f}_error") for f in _FIELDS]))
     errors = F.when(F.col("decode_status") == STATUS_OBJECT, field_errors).otherwise(F.array(F.col("decode_status")))
     with_errors = checked.select("*", errors.alias("errors"))

@@ -15,12 +15,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import analytics, dedup, metrics, quality, series, serving, spans, validate
-from tidemark.plans import layout, refresh, upsert
+from tidemark.plans import event_store, layout, refresh, upsert
 from tidemark.schemas import (
     DEFAULT_JOB_NAME,
     EVENT_COLUMNS,
@@ -28,9 +27,13 @@ from tidemark.schemas import (
     INVALID_SCHEMA,
     METRICS_SCHEMA,
     PLACEHOLDER_EVENT_ID,
+    SERVICES,
+    TABLE_EVENTS,
+    TABLE_METRICS,
 )
 from tidemark.session import configure, fresh_dir
-from tidemark.sources.lines import read_lines
+from tidemark.sources import versions
+from tidemark.sources.lines import read_texts
 from tidemark.sources.tables import read_feed, read_table, scan_table, write_table
 
 
@@ -55,14 +58,16 @@ def _parsed(
     return validate.parse_lines(feed, run_ts, job_name), run_ts
 
 
-def _events(spark, data_dir) -> DataFrame:
+def _events(spark, data_dir, store: str | None = None) -> DataFrame:
+    """Stored events: of the data folder, or as last refreshed in ``store``."""
     configure(spark)
-    return read_table(spark, data_dir, "event_store")
+    return refresh.read_stored(spark, store, TABLE_EVENTS) if store else read_table(spark, data_dir, "event_store")
 
 
-def _metric_store(spark, data_dir) -> DataFrame:
+def _metric_store(spark, data_dir, store: str | None = None) -> DataFrame:
+    """Stored metrics: of the data folder, or as last refreshed in ``store``."""
     configure(spark)
-    return read_table(spark, data_dir, "metric_store")
+    return refresh.read_stored(spark, store, TABLE_METRICS) if store else read_table(spark, data_dir, "metric_store")
 
 
 def _deduplicated(spark, data_dir, run_ts=None, job_name=DEFAULT_JOB_NAME) -> DataFrame:
@@ -208,21 +213,43 @@ def sliding_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_telemetry_tables(
-    spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME
+    spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME, store: str | None = None
 ) -> DataFrame:
-    """Rebuild the four tables from all feed lines; return the metrics table."""
+    """Rebuild the four tables from all feed lines; return the metrics table.
+    With ``store``, a folder that earlier refreshes wrote to, readers of it
+    switch to the new tables at once."""
     feed, run_ts = _feed(spark, data_dir, run_ts)
-    out = refresh.refresh_tables(spark, feed, _out(spark, "refresh"), run_ts, job_name)
-    return scan_table(spark, out.metrics, METRICS_SCHEMA)
+    root = store or _out(spark, "refresh")
+    refresh.refresh_tables(spark, feed, root, run_ts, job_name)
+    return refresh.read_stored(spark, root, TABLE_METRICS)
 
 
 def refresh_from_files(spark: SparkSession, root: str, run_ts: dt.datetime, job_name=DEFAULT_JOB_NAME) -> DataFrame:
     """Rebuild the four tables from all JSON-lines files under ``root``;
     return the deduplicated events. An empty folder gives empty tables."""
     configure(spark)
-    lines = read_lines(spark, root).select("raw")
-    out = refresh.refresh_tables(spark, lines, _out(spark, "refresh_from_files"), run_ts, job_name)
-    return scan_table(spark, out.events, EVENT_SCHEMA)
+    out = _out(spark, "refresh_from_files")
+    refresh.refresh_tables(spark, read_texts(spark, root), out, run_ts, job_name)
+    return refresh.read_refresh(spark, out)[TABLE_EVENTS]
+
+
+def replay_quarantine(
+    spark: SparkSession,
+    data_dir: str,
+    service: str = "billing",
+    run_ts=None,
+    job_name=DEFAULT_JOB_NAME,
+    store: str | None = None,
+) -> DataFrame:
+    """Admit a new service: refresh the tables, then check the quarantined lines
+    again and bring those now valid into them; return the metrics table.
+    With ``store``, tables that were refreshed there before are used."""
+    root = store or _out(spark, "replay_quarantine")
+    feed, run_ts = _feed(spark, data_dir, run_ts)
+    if versions.current(spark, root) is None:
+        refresh.refresh_tables(spark, feed, root, run_ts, job_name)
+    refresh.replay_quarantine(spark, root, (*SERVICES, service), run_ts, job_name)
+    return refresh.read_stored(spark, root, TABLE_METRICS)
 
 
 def service_health_report(
@@ -231,7 +258,8 @@ def service_health_report(
     """Refresh the tables, then report from them which service fails most in
     the hour before ``at`` (by default the latest event) and which slows down."""
     feed, run_ts = _feed(spark, data_dir, run_ts)
-    out = refresh.refresh_tables(spark, feed, _out(spark, "service_health_report"), run_ts, job_name)
+    out = _out(spark, "service_health_report")
+    refresh.refresh_tables(spark, feed, out, run_ts, job_name)
     tables = refresh.read_refresh(spark, out)
     return analytics.service_health(tables["events"], tables["metrics"], at)
 
@@ -239,7 +267,8 @@ def service_health_report(
 def refresh_run_summary(spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME) -> DataFrame:
     """Run the full refresh and return its one-row summary."""
     feed, run_ts = _feed(spark, data_dir, run_ts)
-    out = refresh.refresh_tables(spark, feed, _out(spark, "refresh"), run_ts, job_name)
+    out = _out(spark, "refresh")
+    refresh.refresh_tables(spark, feed, out, run_ts, job_name)
     tables = refresh.read_refresh(spark, out)
     return quality.run_summary(
         feed,
@@ -255,63 +284,60 @@ def refresh_run_summary(spark: SparkSession, data_dir: str, run_ts=None, job_nam
 def merge_feed_into_event_store(
     spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME, store: str | None = None
 ) -> DataFrame:
-    """Upsert the feed's valid events into the stored events; write the merged
-    table to a new location and read it back.
-
-    ``store`` is the events table to start from, by default that of the data
-    folder. Given the table an earlier merge wrote, merges build on each other.
+    """Upsert the feed's valid events into the stored events; return the merged
+    table, which takes the place of the one before.
 
-    The feed is deduplicated first and persisted; when it is small, both
-    absolutely and next to the stored table (``upsert.prefer_broadcast``),
-    its ids are broadcast, so the stored table is read without a shuffle.
+    ``store`` is the folder of the merged table. When it holds one already, the
+    feed is merged into that, and only buckets with its ids are written again;
+    else into the stored events of the data folder.
     """
     parsed, _ = _parsed(spark, data_dir, run_ts, job_name)
-    feed_latest = dedup.deduplicate_events(validate.valid_events(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stored = scan_table(spark, store, EVENT_SCHEMA) if store else _events(spark, data_dir)
-        if upsert.prefer_broadcast(feed_latest.count(), stored.count()):
-            merged = upsert.merge_small_feed(stored, feed_latest)
-        else:
-            merged = upsert.merge_events(stored, feed_latest)
-        path = _out(spark, "merge_feed_into_event_store") + "/events"
-        write_table(merged, path, EVENT_SCHEMA)
-    finally:
-        feed_latest.unpersist()
-    return scan_table(spark, path, EVENT_SCHEMA)
+    root = store or _out(spark, "merge_feed_into_event_store")
+    event_store.merge_feed(validate.valid_events(parsed), root, _events(spark, data_dir))
+    return event_store.read_events(spark, root)
+
+
+def load_feed_day_by_day(
+    spark: SparkSession, data_dir: str, job_name=DEFAULT_JOB_NAME, store: str | None = None
+) -> DataFrame:
+    """Load the feed in one run per arrival date, each merging into the events
+    that the run before left, and report what each run changed. A load that
+    was stopped goes on where it was when given the same ``store``."""
+    configure(spark)
+    root = store or _out(spark, "load_feed_day_by_day")
+    feed = read_table(spark, data_dir, "feed_lines")
+    return event_store.load_by_day(spark, feed, _events(spark, data_dir), root, job_name)
 
 
-def upsert_metric_store(spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME) -> DataFrame:
-    """Recompute the buckets the feed touches and merge them into the stored
-    metrics, one current row per bucket; write the result and read it back.
+def upsert_metric_store(
+    spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME, store: str | None = None
+) -> DataFrame:
+    """Merge the feed into the stored events, compute the metric buckets again
+    that this touches, and return the metrics table, one current row per bucket.
 
-    The feed's valid events are validated once and persisted. When the
-    deduplicated feed is small next to the stored events and its touched
-    buckets are few (counted first), the stored events are filtered through
-    broadcast joins instead of shuffled.
+    Lines are validated and events merged once; both are written, and the
+    touched buckets and their events are read from there. Events and metrics
+    in ``store`` change together. Later feeds build on them; the first starts
+    from the stored tables of the data folder.
     """
-    parsed, run_ts = _parsed(spark, data_dir, run_ts, job_name)
-    feed_valid = validate.valid_events(parsed).persist(StorageLevel.MEMORY_AND_DISK)
-    feed_latest = dedup.deduplicate_events(feed_valid).persist(StorageLevel.MEMORY_AND_DISK)
-    stored, metric_store = _events(spark, data_dir), _metric_store(spark, data_dir)
-    touched = None
-    try:
-        if upsert.prefer_broadcast(feed_latest.count(), stored.count()):
-            ids = F.broadcast(feed_latest.select("event_id"))
-            candidates = upsert.merge_candidates(stored.join(ids, "event_id", "left_semi"), feed_latest)
-            touched = upsert.touched_buckets(feed_valid, candidates).persist(StorageLevel.MEMORY_AND_DISK)
-        if touched is not None and touched.count() <= upsert.BROADCAST_BUCKET_LIMIT:
-            result = upsert.upsert_metrics_small_feed(
-                stored, feed_valid, feed_latest, touched, metric_store, run_ts, job_name
-            )
-        else:
-            result = upsert.upsert_metrics(stored, feed_valid, metric_store, run_ts, job_name)
-        path = _out(spark, "upsert_metric_store") + "/metrics"
-        write_table(result, path, METRICS_SCHEMA)
-    finally:
-        for df in (touched, feed_latest, feed_valid):
-            if df is not None:
-                df.unpersist()
-    return scan_table(spark, path, METRICS_SCHEMA)
+    feed, run_ts = _feed(spark, data_dir, run_ts)
+    root = store or _out(spark, "upsert_metric_store")
+    folders, _ = refresh.write_checked_lines(feed, root, run_ts, job_name)
+    valid = refresh.read_lines_part(spark, root, [folders[True]] if True in folders else [], EVENT_SCHEMA)
+    before = versions.current(spark, root)
+    stored_metrics = (before and before.tables.get(TABLE_METRICS)) or None
+    metric_store = (
+        versions.read_parts(spark, root, TABLE_METRICS, stored_metrics, METRICS_SCHEMA)
+        if stored_metrics
+        else _metric_store(spark, data_dir)
+    )
+    buckets, counts, part = event_store.merge_into_store(valid, root, _events(spark, data_dir))
+    events = versions.read_parts(spark, root, TABLE_EVENTS, buckets, EVENT_SCHEMA)
+    touched = upsert.touched_minutes(valid, event_store.changed_rows(spark, root, part))
+    metrics_part = versions.new_part(TABLE_METRICS)
+    write_table(upsert.upsert_metrics(events, touched, metric_store, run_ts, job_name), f"{root}/{metrics_part}", METRICS_SCHEMA)
+    versions.publish(spark, root, before, "upsert", {TABLE_EVENTS: buckets, TABLE_METRICS: [metrics_part]}, counts)
+    return versions.read_parts(spark, root, TABLE_METRICS, [metrics_part], METRICS_SCHEMA)
 
 
 def write_partitioned_events(spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME) -> DataFrame:
@@ -330,31 +356,36 @@ def write_partitioned_events(spark: SparkSession, data_dir: str, run_ts=None, jo
 
 
 # Serving queries over stored tables ----------------------------------------------
+#
+# They read the stored tables of the data folder or, given a ``store``, the
+# tables that the last refresh or replay left there.
 
 
-def list_events(spark: SparkSession, data_dir: str, service=None, event_type=None, start_ts=None, end_ts=None):
+def list_events(
+    spark: SparkSession, data_dir: str, service=None, event_type=None, start_ts=None, end_ts=None, store=None
+) -> DataFrame:
     """Stored events by optional service, event type and inclusive time range."""
-    return serving.list_events(_events(spark, data_dir), service, event_type, start_ts, end_ts)
+    return serving.list_events(_events(spark, data_dir, store), service, event_type, start_ts, end_ts)
 
 
-def get_event(spark: SparkSession, data_dir: str, event_id: str = PLACEHOLDER_EVENT_ID) -> DataFrame:
+def get_event(spark: SparkSession, data_dir: str, event_id: str = PLACEHOLDER_EVENT_ID, store=None) -> DataFrame:
     """One stored event by id (by default the SDK placeholder id)."""
-    return serving.get_event(_events(spark, data_dir), event_id)
+    return serving.get_event(_events(spark, data_dir, store), event_id)
 
 
-def list_metrics(spark: SparkSession, data_dir: str, service=None, start_ts=None, end_ts=None) -> DataFrame:
+def list_metrics(spark: SparkSession, data_dir: str, service=None, start_ts=None, end_ts=None, store=None) -> DataFrame:
     """Stored metric rows by optional service and inclusive bucket-start range."""
-    return serving.list_metrics(_metric_store(spark, data_dir), service, start_ts, end_ts)
+    return serving.list_metrics(_metric_store(spark, data_dir, store), service, start_ts, end_ts)
 
 
-def aggregate_metrics(spark: SparkSession, data_dir: str, service=None, start_ts=None, end_ts=None) -> DataFrame:
+def aggregate_metrics(spark: SparkSession, data_dir: str, service=None, start_ts=None, end_ts=None, store=None) -> DataFrame:
     """One on-demand aggregate over stored events."""
-    return serving.aggregate_metrics(_events(spark, data_dir), service, start_ts, end_ts)
+    return serving.aggregate_metrics(_events(spark, data_dir, store), service, start_ts, end_ts)
 
 
-def aggregate_metrics_by_service(spark: SparkSession, data_dir: str, start_ts=None, end_ts=None) -> DataFrame:
+def aggregate_metrics_by_service(spark: SparkSession, data_dir: str, start_ts=None, end_ts=None, store=None) -> DataFrame:
     """The on-demand aggregate for every service value at once."""
-    return serving.aggregate_metrics_by_service(_events(spark, data_dir), start_ts, end_ts)
+    return serving.aggregate_metrics_by_service(_events(spark, data_dir, store), start_ts, end_ts)
 
 
 SERVICE_HEALTH_SQL = """

@@ -1,174 +1,103 @@
 """Incremental maintenance of the stored tables from a new feed.
 
-``merge_events`` folds the feed's valid events into the stored events table;
-``upsert_metrics`` recomputes the metric buckets the feed touches and keeps
-every other bucket's current stored row. Parquet files are immutable, so the
-merged tables are written whole to a new location.
-
-Both work by aggregation rather than joins on the large side: one
-aggregation by event id decides each id's winner and remembers the stored
-version it may have replaced; metric totals are aggregated per bucket before
-they meet the (bucket-sized) set of touched buckets.
+``merge_versions`` decides, for every event id, which version of the stored
+table and the feed stays, and notes what that changed. Everything else follows
+from its result: the merged events, the report of a run, and the metric
+buckets that have to be computed again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import latest_metric_rows
-from tidemark.operators.metrics import metrics_from_totals, minute_totals
+from tidemark.operators.metrics import bucket_parts, metrics_from_totals, minute_totals
 from tidemark.operators.validate import EVENT_SELECT, PARSED_FEED_SQL
 from tidemark.schemas import BUCKET_COLUMNS, DEFAULT_JOB_NAME, EVENT_COLUMNS, METRICS_COLUMNS
 
+INSERTED, REPLACED, OUTDATED = "inserted", "replaced", "outdated"
+CHANGE_COLUMNS = ("change", "replaced_service", "replaced_minute")
+
 _ORDER = [c for c in EVENT_COLUMNS if c != "event_id"]
 
 
-def merge_candidates(stored: DataFrame, feed_valid: DataFrame) -> DataFrame:
-    """Per event id: the winning version, whether it came from the feed, and
-    the stored version (if any)."""
+def merge_versions(stored: DataFrame, feed_valid: DataFrame, bucket: Column | None = None) -> DataFrame:
+    """One row per event id over stored rows and valid feed versions: the
+    version with the greatest event time, feed first on ties.
+
+    ``change`` tells what became of an id that the feed holds: it was
+    ``inserted``, its version ``replaced`` the stored one, or it is
+    ``outdated``, since the stored version is later. It is null for other ids.
+    ``replaced_service`` and ``replaced_minute`` say where a replaced version
+    counted. With ``bucket``, a function of the id, rows are shuffled and
+    returned by it, as a column ``bucket``, ready to be written bucket by bucket.
+    """
     tagged = stored.select(*EVENT_COLUMNS, F.lit(0).alias("_from_feed")).unionByName(
         feed_valid.select(*EVENT_COLUMNS, F.lit(1).alias("_from_feed"))
     )
+    within = () if bucket is None else ("bucket",)
+    if within:
+        tagged = tagged.withColumn("bucket", bucket).repartition("bucket")
     # Winner: greatest event_ts; at equal times the feed beats the stored row;
     # then the remaining columns decide, as in deduplication.
     winner = F.struct(F.col("event_ts"), F.col("_from_feed"), *[F.col(c) for c in _ORDER if c != "event_ts"])
     stored_version = F.when(
         F.col("_from_feed") == 0, F.struct(F.col("service"), F.date_trunc("minute", "event_ts").alias("minute_start"))
     )
-    return tagged.groupBy("event_id").agg(
-        F.max(winner).alias("_win"), F.max(stored_version).alias("_stored")
+    merged = tagged.groupBy(*within, "event_id").agg(
+        F.max(winner).alias("_win"), F.max(stored_version).alias("_stored"), F.max("_from_feed").alias("_in_feed")
+    )
+    change = F.when(F.col("_stored").isNull(), INSERTED).when(F.col("_win._from_feed") == 1, REPLACED).otherwise(OUTDATED)
+    merged = merged.withColumn("change", F.when(F.col("_in_feed") == 1, change))
+    replaced = F.col("change") == REPLACED
+    return merged.select(
+        *within,
+        "event_id",
+        *[F.col(f"_win.{c}").alias(c) for c in _ORDER],
+        "change",
+        F.when(replaced, F.col("_stored.service")).alias("replaced_service"),
+        F.when(replaced, F.col("_stored.minute_start")).alias("replaced_minute"),
     )
 
 
 def merge_events(stored: DataFrame, feed_valid: DataFrame) -> DataFrame:
-    """One row per event id over stored rows and valid feed versions: the
-    version with the greatest event time, feed first on ties.
-
-    This form shuffles the stored table by id. When the feed is small, use
-    ``merge_small_feed`` instead."""
-    merged = merge_candidates(stored, feed_valid)
-    return merged.select("event_id", *[F.col(f"_win.{c}").alias(c) for c in _ORDER]).select(*EVENT_COLUMNS)
-
-
-# Most deduplicated feed events whose ids may be broadcast to every task.
-BROADCAST_FEED_LIMIT = 2_000_000
-# The broadcast form pays off when the stored table is this many times larger
-# than the feed; otherwise shuffling both sides once is cheaper.
-STORED_TO_FEED_RATIO = 4
-
-
-def prefer_broadcast(feed_events: int, stored_events: int) -> bool:
-    """Whether to merge by broadcasting the feed's ids: the feed must be
-    under the broadcast bound and much smaller than the stored table."""
-    return feed_events <= BROADCAST_FEED_LIMIT and feed_events * STORED_TO_FEED_RATIO <= stored_events
-
-
-def merge_small_feed(stored: DataFrame, feed_latest: DataFrame) -> DataFrame:
-    """``merge_events`` for a feed whose deduplicated events (``feed_latest``,
-    one row per id) number at most ``BROADCAST_FEED_LIMIT``; the caller
-    checks that count.
-
-    The feed's ids are broadcast: stored rows with other ids pass through
-    without a shuffle, and only the stored rows of the feed's ids are
-    resolved against the feed by a shuffle of that small set.
-    """
-    ids = F.broadcast(feed_latest.select("event_id"))
-    untouched = stored.join(ids, "event_id", "left_anti")
-    touched = stored.join(ids, "event_id", "left_semi")
-    resolved = merge_events(touched, feed_latest)
-    return untouched.select(*EVENT_COLUMNS).unionByName(resolved.select(*EVENT_COLUMNS))
-
+    """The merged events alone (see ``merge_versions``)."""
+    return merge_versions(stored, feed_valid).select(*EVENT_COLUMNS)
 
-def upsert_metrics(
-    stored_events: DataFrame,
-    feed_valid: DataFrame,
-    metric_store: DataFrame,
-    run_ts: dt.datetime,
-    job_name: str = DEFAULT_JOB_NAME,
-) -> DataFrame:
-    """The metric store after the feed: touched buckets recomputed from the
-    merged events (dropped when they hold none), every other bucket keeping
-    its current stored row.
 
-    A bucket is touched when a valid feed line with a service falls into it,
-    or when a stored event that the feed replaced did.
-    """
-    merged = merge_candidates(stored_events, feed_valid)
-    merged_events = merged.select("event_id", *[F.col(f"_win.{c}").alias(c) for c in _ORDER])
-    replaced = merged.filter((F.col("_win._from_feed") == 1) & F.col("_stored").isNotNull()).select(
-        F.col("_stored.service").alias("service"), F.col("_stored.minute_start").alias("minute_start")
-    )
+def touched_minutes(feed_valid: DataFrame, changes: DataFrame) -> DataFrame:
+    """The (service, minute_start) pairs whose metrics a feed can change: those
+    of its valid lines with a service, and those of stored versions that it
+    replaced. ``changes`` has the ``CHANGE_COLUMNS`` of the merge."""
     from_feed = feed_valid.select("service", F.date_trunc("minute", "event_ts").alias("minute_start"))
-    touched = (
-        from_feed.unionByName(replaced).filter(F.col("service").isNotNull()).distinct()
-    )
-    recomputed = metrics_from_totals(
-        minute_totals(merged_events).join(touched, ["service", "minute_start"], "left_semi"), run_ts, job_name
-    )
-    touched_keys = touched.select(
-        "service",
-        F.date_format("minute_start", "yyyy-MM-dd").alias("event_date"),
-        F.hour("minute_start").cast("long").alias("event_hour"),
-        F.minute("minute_start").cast("long").alias("event_minute"),
-    )
-    kept = latest_metric_rows(metric_store).join(touched_keys, list(BUCKET_COLUMNS), "left_anti")
-    return kept.select(*METRICS_COLUMNS).unionByName(recomputed.select(*METRICS_COLUMNS))
-
-
-# Most touched (service, minute) buckets that may be broadcast to every task.
-BROADCAST_BUCKET_LIMIT = 1_000_000
-
-
-def touched_buckets(feed_valid: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Distinct (service, minute_start) buckets a feed touches: those of its
-    valid lines with a service, and those of stored versions it replaced
-    (``candidates`` as built by ``merge_candidates``)."""
-    replaced = candidates.filter((F.col("_win._from_feed") == 1) & F.col("_stored").isNotNull()).select(
-        F.col("_stored.service").alias("service"), F.col("_stored.minute_start").alias("minute_start")
+    replaced = changes.filter(F.col("change") == REPLACED).select(
+        F.col("replaced_service").alias("service"), F.col("replaced_minute").alias("minute_start")
     )
-    from_feed = feed_valid.select("service", F.date_trunc("minute", "event_ts").alias("minute_start"))
     return from_feed.unionByName(replaced).filter(F.col("service").isNotNull()).distinct()
 
 
-def upsert_metrics_small_feed(
-    stored_events: DataFrame,
-    feed_valid: DataFrame,
-    feed_latest: DataFrame,
+def upsert_metrics(
+    events: DataFrame,
     touched: DataFrame,
     metric_store: DataFrame,
-    run_ts: dt.datetime,
-    job_name: str = DEFAULT_JOB_NAME,
+    run_ts: dt.datetime | Column,
+    job_name: str | Column = DEFAULT_JOB_NAME,
 ) -> DataFrame:
-    """``upsert_metrics`` for a small feed, without shuffling the stored events.
+    """The metric store after a merge: buckets in ``touched`` are computed from
+    the merged ``events`` (and dropped when they hold none); every other bucket
+    keeps its current stored row.
 
-    ``feed_latest`` is the deduplicated feed and ``touched`` its touched
-    buckets (``touched_buckets``); the caller has checked that they number at
-    most ``BROADCAST_FEED_LIMIT`` and ``BROADCAST_BUCKET_LIMIT``. Stored events
-    of other ids are only filtered to the touched buckets, through broadcast
-    joins; the feed's own ids are resolved by a shuffle of that small set.
+    Events are summed per minute before they meet the touched minutes, so
+    both joins are between tables of buckets, not of events.
     """
-    ids = F.broadcast(feed_latest.select("event_id"))
-    resolved = merge_events(stored_events.join(ids, "event_id", "left_semi"), feed_latest)
-    untouched = stored_events.join(ids, "event_id", "left_anti")
-    buckets = F.broadcast(touched)
-    in_touched = (
-        untouched.select(*EVENT_COLUMNS)
-        .unionByName(resolved.select(*EVENT_COLUMNS))
-        .withColumn("minute_start", F.date_trunc("minute", "event_ts"))
-        .join(buckets, ["service", "minute_start"], "left_semi")
-        .select(*EVENT_COLUMNS)
-    )
-    recomputed = metrics_from_totals(minute_totals(in_touched), run_ts, job_name)
-    touched_keys = buckets.select(
-        "service",
-        F.date_format("minute_start", "yyyy-MM-dd").alias("event_date"),
-        F.hour("minute_start").cast("long").alias("event_hour"),
-        F.minute("minute_start").cast("long").alias("event_minute"),
+    recomputed = metrics_from_totals(
+        minute_totals(events).join(touched, ["service", "minute_start"], "left_semi"), run_ts, job_name
     )
-    kept = latest_metric_rows(metric_store).join(touched_keys, list(BUCKET_COLUMNS), "left_anti")
+    keys = touched.select("service", *bucket_parts(F.col("minute_start")))
+    kept = latest_metric_rows(metric_store).join(keys, list(BUCKET_COLUMNS), "left_anti")
     return kept.select(*METRICS_COLUMNS).unionByName(recomputed.select(*METRICS_COLUMNS))
 
 
