@@ -14,6 +14,7 @@ from tidemark.llm import decontamination, jaccard_join, language_crf, line_dedup
 from tidemark.llm.frames import read_columns, staged
 
 MIN_LANGUAGE_SHARE = 0.3
+BATCH_BYTES = 8 << 20  # of the documents that a task hands to Python at once
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and
     read again, so a lost executor costs a reread, not an earlier stage."""
     docs = read_columns(spark, sf_dir, "documents")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

@@ -168,3 +168,23 @@ def test_domain_losses_count_every_pair_of_words(spark, monkeypatch):
     found = sorted([tuple(r)[:4] for r in found], key=order)
     assert [r[:2] for r in found] == [r[:2] for r in expected]
     np.testing.assert_allclose([r[2:] for r in found], [r[2:] for r in expected])
+
+
+def test_domain_scores_of_texts_beyond_an_arrow_batch(spark, tmp_path, monkeypatch):
+    """Arrow cuts a stored table at other rows when it has more columns."""
+    monkeypatch.setattr(domain_scoring, "PART_BYTES", 50_000)
+    rng = random.Random(3)
+    rows = [(f"{i:0200}", " ".join(f"w{rng.randrange(900)}" for _ in range(rng.choice([5, 300, 9000])))) for i in range(300)]
+    spark.createDataFrame(rows, "doc_id string, text string").coalesce(2).write.parquet(str(tmp_path / "texts"))
+    documents = spark.read.parquet(str(tmp_path / "texts"))
+    target = documents.filter("doc_id like '%7'")
+    whole = sorted(domain_scoring.score_by_domain(documents, target).collect())
+    monkeypatch.setattr(domain_scoring, "PART_BYTES", 1 << 30)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    try:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "100000")
+        cut = sorted(domain_scoring.score_by_domain(documents, target).collect())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", before)
+    assert [r.doc_id for r in whole] == [r.doc_id for r in cut] == [i for i, _ in rows]
+    np.testing.assert_allclose([r.score for r in whole], [r.score for r in cut])

@@ -91,3 +91,11 @@ def test_empty_tables(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert embedding_dedup.near_duplicate_vectors(vectors).count() == 0
     assert jaccard_join.similar_documents(documents).count() == 0
+
+
+def test_a_repeated_row_does_not_link_to_itself(spark):
+    one, two = " ".join(f"w{i}" for i in range(90)), " ".join(f"w{i}" for i in range(92))
+    rows = [(1, one), (1, one), (2, two), (2, two), (3, one), (4, "alone"), (4, "alone")]
+    found = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(set(map(tuple, found))) == [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (4, 0, 4, True)]
+    assert len(found) == len(rows)

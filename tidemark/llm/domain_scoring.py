@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tidemark.llm.frames import map_groups, read_columns, sorted_groups, staged
 from tidemark.llm.text_arrays import Texts, find_words, mix, text_slices
 
 BUCKET_BYTES = 16 << 20
+PART_BYTES = 12 << 20  # texts that ask for counts together, each key once
 PAIR_SHARE = 0.5
 TEXT_START = np.uint64(1)
 
@@ -40,6 +42,38 @@ def _distinct(before: np.ndarray, word: np.ndarray, pair: np.ndarray) -> tuple[n
     return np.unique(np.concatenate([word, pair, starts]), return_inverse=True, return_counts=True)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put a task's rows together by ``PART_BYTES`` of text. Where a part ends
+    follows from the texts alone, not from how Arrow batches cut them, so two
+    reads with other columns give the same parts."""
+    waiting: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        ends = size + np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        first = 0
+        while (last := int(np.searchsorted(ends, PART_BYTES))) < batch.num_rows:
+            yield _joined([*waiting, batch.slice(first, last + 1 - first)])
+            waiting, first = [], last + 1
+            ends -= ends[last]
+            ends[:first] = 0
+        size = int(ends[-1]) if first < batch.num_rows else 0
+        if first < batch.num_rows:
+            waiting.append(batch.slice(first))
+    if waiting:
+        yield _joined(waiting)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    return pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
+
+
+def _part_keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All distinct keys of a part's texts, sorted, and their counts."""
+    found = [_distinct(*_keys(texts)[1:]) for texts in text_slices(column)]
+    keys, place = np.unique(np.concatenate([keys for keys, _, _ in found]), return_inverse=True)
+    return keys, np.bincount(place, np.concatenate([n for _, _, n in found]), len(keys)).astype(np.int32)
+
+
 def _part(number: int, keys: np.ndarray) -> int:
     """Names some texts of a task by their place and their words."""
     place = np.uint64((TaskContext.get().partitionId() << 32) + number)
@@ -52,12 +86,11 @@ def _asked(buckets: int, is_target: bool):
     edges = np.arange(1, buckets, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // buckets)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (texts for batch in batches for texts in text_slices(batch.column("text")))
-        for number, texts in enumerate(slices):
-            keys, _, n = _distinct(*_keys(texts)[1:])
+        for number, rows in enumerate(_parts(batches)):
+            keys, n = _part_keys(rows.column("text"))
             bounds = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]]).astype(np.int32)
             part = pa.nulls(buckets, pa.int64()) if is_target else pa.array([_part(number, keys)] * buckets)
-            lists = [pa.ListArray.from_arrays(bounds, pa.array(v)) for v in (keys.view(np.int64), n.astype(np.int32))]
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(v)) for v in (keys.view(np.int64), n)]
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), part, *lists], ["bucket", "part", "keys", "n"])
 
     return run
@@ -99,13 +132,9 @@ def corpus_counts(documents: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = 0
-    for batch in batches:
-        for texts in text_slices(batch.column("text")):
-            part = _part(number, _distinct(*_keys(texts)[1:])[0])
-            rows = batch.slice(texts.first, len(texts))
-            yield pa.RecordBatch.from_arrays([pa.array([part] * len(texts)), *rows.columns], ["part", "doc_id", "text"])
-            number += 1
+    for number, rows in enumerate(_parts(batches)):
+        part = np.full(rows.num_rows, _part(number, _part_keys(rows.column("text"))[0]))
+        yield pa.RecordBatch.from_arrays([pa.array(part), *rows.columns], ["part", "doc_id", "text"])
 
 
 def word_losses(pair: np.ndarray, before: np.ndarray, word: np.ndarray, total: int, distinct: int) -> np.ndarray:
@@ -124,20 +153,22 @@ def _scored(distinct: int, totals: tuple[int, int]):
                 is_text = rows["bucket"].is_null()
                 answers = rows.filter(pa.array(~is_text.to_numpy())).sort_by("bucket")
                 rows = rows.filter(is_text).combine_chunks()
-                texts = next(text_slices(rows["text"], 1 << 62))
-                row, before, word, pair = _keys(texts)
-                keys, place, _ = _distinct(before, word, pair)
+                text, ids = rows["text"].combine_chunks(), rows["doc_id"].combine_chunks()
+                keys, _ = _part_keys(text)
                 counts = [answers[side].combine_chunks().flatten().to_numpy() for side in ("target", "background")]
                 if len(counts[0]) != len(keys):
                     raise RuntimeError("the documents changed between two reads; store them first")
-                of_word, of_pair, of_before = place[: len(word)], place[len(word) : 2 * len(word)], np.searchsorted(keys, before)
-                n_words = np.bincount(row, minlength=len(texts))
-                means = [
-                    np.bincount(row, word_losses(c[of_pair], c[of_before], c[of_word], total, distinct), len(texts)) / np.maximum(n_words, 1)
-                    for c, total in zip(counts, totals)
-                ]
-                columns = {"doc_id": rows["doc_id"].combine_chunks(), "n_words": n_words, "target_loss": means[0], "background_loss": means[1]}
-                yield pa.RecordBatch.from_pydict(columns | {"score": means[1] - means[0]})
+                for texts in text_slices(text):
+                    row, before, word, pair = _keys(texts)
+                    of_pair, of_before, of_word = (np.searchsorted(keys, some) for some in (pair, before, word))
+                    n_words = np.bincount(row, minlength=len(texts))
+                    means = [
+                        np.bincount(row, word_losses(c[of_pair], c[of_before], c[of_word], total, distinct), len(texts)) / np.maximum(n_words, 1)
+                        for c, total in zip(counts, totals)
+                    ]
+                    columns = {"doc_id": ids.slice(texts.first, len(texts)), "n_words": n_words}
+                    columns |= {"target_loss": means[0], "background_loss": means[1], "score": means[1] - means[0]}
+                    yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
@@ -174,5 +205,6 @@ def score_by_domain(documents: DataFrame, target: DataFrame) -> DataFrame:
 def document_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each of the ``documents`` resembles those labelled as good."""
     documents = read_columns(spark, data_dir, "documents")
-    good = read_columns(spark, data_dir, "labels").filter("quality = 1").select("doc_id").distinct()
+    # Stored first, so that the plan knows their size and moves the ids, if they are few, not the texts.
+    good = staged(read_columns(spark, data_dir, "labels").filter("quality = 1").select("doc_id").distinct(), "good-documents")
     return score_by_domain(documents, documents.select("doc_id", "text").join(good, "doc_id", "left_semi"))

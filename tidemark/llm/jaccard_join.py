@@ -57,8 +57,8 @@ def _sampled_tokens(words: int):
                     order = (grams ^ seed) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)
                     tokens[:, i] = np.minimum.reduceat(order.astype(np.uint32), bounds[some]).view(np.int32)
                 lists = pa.ListArray.from_arrays(np.arange(0, tokens.size + 1, SAMPLES, dtype=np.int32), tokens.ravel())
-                ids = batch.column("rep").take(pa.array(texts.first + some))
-                yield pa.RecordBatch.from_arrays([ids, lists], ["rep", "tokens"])
+                keys = [batch.column(name).take(pa.array(texts.first + some)) for name in ("rep", "digest")]
+                yield pa.RecordBatch.from_arrays([*keys, lists], ["rep", "digest", "tokens"])
 
     return run
 
@@ -142,11 +142,12 @@ def _overlaps(own: list[np.ndarray]) -> np.ndarray:
 
 
 def _links(words: int, min_jaccard: float):
-    """Compare the n-gram sets within each pair of blocks exactly."""
+    """Compare the n-gram sets within each pair of blocks exactly. A row that
+    the table holds more than once is compared once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in sorted_groups(batches, "pair"):
-            ids, copies, side = (table[c].to_numpy() for c in ("rep", "copies", "side"))
+            ids, copies, side, row = (table[c].to_numpy() for c in ("rep", "copies", "side", "row"))
             sets: list[np.ndarray] = []
             for texts in text_slices(table["text"]):
                 grams, at = hash_runs(find_words(texts), words)
@@ -154,17 +155,18 @@ def _links(words: int, min_jaccard: float):
             sizes = np.array([len(x) for x in sets], np.float32)
             found: list[tuple[np.ndarray, ...]] = []
             for low, high in zip(bounds[:-1], bounds[1:]):
-                both = _overlaps(sets[low:high])
-                size = sizes[low:high]
+                own = low + np.sort(np.unique(row[low:high], return_index=True)[1])
+                both = _overlaps([sets[i] for i in own])
+                size = sizes[own]
                 close = both >= min_jaccard * (size[:, None] + size[None, :] - both) - 1e-3
                 np.fill_diagonal(close, False)
                 if side[low] >= 0:
-                    close &= side[low:high, None] != side[None, low:high]
+                    close &= side[own][:, None] != side[own][None, :]
                 linked = np.flatnonzero(close.any(axis=1))
                 if len(linked):
                     first = local_components(close)
-                    number = (close[linked] @ copies[low:high]).astype(np.int64)
-                    found.append((ids[low + linked], number, ids[low + first[linked]]))
+                    number = (close[linked] @ copies[own]).astype(np.int64)
+                    found.append((ids[own[linked]], number, ids[own[first[linked]]]))
             if found:
                 yield pa.RecordBatch.from_arrays([np.concatenate(x) for x in zip(*found)], ["rep", "links", "to"])
 
@@ -198,21 +200,21 @@ def similar_documents(
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     usable = rows.filter(F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-    copies = usable.groupBy(F.md5("text").alias("digest"))
-    copies = staged(copies.agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies")), "text-copies")
-    texts = usable.withColumn("digest", F.md5("text")).join(
-        copies.select("digest", F.col("rep").alias("doc_id"), "copies"), ["digest", "doc_id"]
-    )
-    texts = texts.select(F.col("doc_id").alias("rep"), "copies", "text")
-
-    sampled = texts.select("rep", "text").mapInArrow(_sampled_tokens(words), "rep long, tokens array<int>")
-    buckets = _buckets(staged(sampled, "sampled-tokens"), runs_for_recall(min_jaccard, recall))
+    texts = usable.select(F.col("doc_id").alias("rep"), F.md5("text").alias("digest"), "text")
+    copies = texts.select("digest", "rep").distinct().groupBy("digest")
+    copies = staged(copies.agg(F.min("rep").alias("rep"), F.count(F.lit(1)).alias("copies")), "text-copies")
+
+    # Samples and ids move between tasks here; whole texts only once they are candidates.
+    sampled = texts.mapInArrow(_sampled_tokens(words), "rep long, digest string, tokens array<int>")
+    sampled = sampled.join(copies.select("digest", "rep"), ["digest", "rep"]).dropDuplicates(["digest", "rep"])
+    buckets = _buckets(staged(sampled.select("rep", "tokens"), "sampled-tokens"), runs_for_recall(min_jaccard, recall))
     spread = math.sqrt(min_jaccard * (1 - min_jaccard) / SAMPLES)
     blocks = in_blocks(buckets, "bucket", "rep", BLOCK_ROWS)
     candidates = map_groups(blocks, "pair", _candidates(min_jaccard - 4 * spread), "a long, b long")
     groups = staged(connected_components(candidates), "candidate-groups")
 
-    grouped = texts.join(groups.withColumnRenamed("node", "rep"), "rep")
+    compared = staged(copies.join(groups.withColumnRenamed("node", "rep"), "rep"), "compared-texts")
+    grouped = texts.join(compared, ["digest", "rep"]).withColumn("row", F.xxhash64("rep", "digest")).drop("digest")
     blocks = in_blocks(grouped, "component", "rep", BLOCK_ROWS)
     found = map_groups(blocks, "pair", _links(words, min_jaccard), "rep long, links long, to long")
     found = staged(found, "document-links")
