@@ -186,7 +186,7 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     """``documents`` without those that hold a benchmark passage. All columns
     pass unchanged; a document goes with all rows of its id."""
     found = benchmark_matches(documents, benchmark, window).filter("n_hit > 0")
-    return documents.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(found.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(*documents.columns)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

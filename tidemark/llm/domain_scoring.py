@@ -15,13 +15,13 @@ from tidemark.llm.frames import map_groups, read_columns, sorted_groups, staged
 from tidemark.llm.text_arrays import Texts, find_words, mix, text_slices
 
 BUCKET_BYTES = 16 << 20
-PART_BYTES = 12 << 20  # texts that ask for counts together, each key once
+PART_BYTES = 8 << 20  # texts that ask for counts together, each key once
 PAIR_SHARE = 0.5
 TEXT_START = np.uint64(1)
 
-_ASKED = "bucket int, part long, keys array<long>, n array<int>"
+_ASKED = "bucket int, part long, keys binary, n binary"
 _TOTALS = ("distinct_words", "background_words", "target_words")
-_ANSWERED = f"bucket int, part long, background array<int>, target array<int>, {', '.join(f'{t} long' for t in _TOTALS)}"
+_ANSWERED = f"bucket int, part long, background binary, target binary, {', '.join(f'{t} long' for t in _TOTALS)}"
 
 
 def _keys(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -42,6 +42,18 @@ def _distinct(before: np.ndarray, word: np.ndarray, pair: np.ndarray) -> tuple[n
     return np.unique(np.concatenate([word, pair, starts]), return_inverse=True, return_counts=True)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers by planes: the first byte of all, then the second. The
+    high bytes of small numbers are zeros side by side, which Spark's
+    compression leaves out."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpacked(packed: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put a task's rows together by ``PART_BYTES`` of text. Where a part ends
     follows from the texts alone, not from how Arrow batches cut them, so two
@@ -82,16 +94,24 @@ def _part(number: int, keys: np.ndarray) -> int:
 
 def _asked(buckets: int, is_target: bool):
     """The words and pairs of some texts at a time, with their counts in these,
-    dealt to ``buckets`` by ranges of their keys."""
+    dealt to ``buckets`` by ranges of their keys. Sorted keys are sent as the
+    differences between them."""
     edges = np.arange(1, buckets, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // buckets)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in enumerate(_parts(batches)):
             keys, n = _part_keys(rows.column("text"))
-            bounds = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]]).astype(np.int32)
-            part = pa.nulls(buckets, pa.int64()) if is_target else pa.array([_part(number, keys)] * buckets)
-            lists = [pa.ListArray.from_arrays(bounds, pa.array(v)) for v in (keys.view(np.int64), n)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), part, *lists], ["bucket", "part", "keys", "n"])
+            bounds = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
+            used = np.flatnonzero(np.diff(bounds))
+            spans = [slice(bounds[b], bounds[b + 1]) for b in used]
+            part = None if is_target else _part(number, keys)
+            columns = {
+                "bucket": pa.array(used, pa.int32()),
+                "part": pa.array([part] * len(used), pa.int64()),
+                "keys": pa.array([_packed(np.diff(keys[span], prepend=np.uint64(0))) for span in spans], pa.binary()),
+                "n": pa.array([_packed(n[span]) for span in spans], pa.binary()),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
@@ -102,20 +122,23 @@ def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, bounds in sorted_groups(batches, "bucket"):
         for low, high in zip(bounds[:-1], bounds[1:]):
             rows = table.slice(low, high - low).combine_chunks()
-            lengths = rows["keys"].combine_chunks().value_lengths().to_numpy()
-            keys, n = (rows[name].combine_chunks().flatten().to_numpy() for name in ("keys", "n"))
-            keys, which = np.unique(keys.view(np.uint64), return_inverse=True)
+            asked = [np.cumsum(_unpacked(k, np.uint64), dtype=np.uint64) for k in rows["keys"].to_pylist()]
+            n = np.concatenate([_unpacked(k, np.int32) for k in rows["n"].to_pylist()])
+            lengths = np.array([len(k) for k in asked])
+            keys, which = np.unique(np.concatenate(asked), return_inverse=True)
             from_target = rows["part"].is_null().to_numpy()
             of_target = np.repeat(from_target, lengths)
             sums = [np.bincount(which[side], n[side], len(keys)).astype(np.int64) for side in (~of_target, of_target)]
             is_word = (keys & np.uint64(1) == 1) & (keys != TEXT_START)
-            asked = rows.filter(pa.array(~from_target))
-            ends = np.concatenate([[0], np.cumsum(lengths[~from_target])]).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(ends, pa.array(s[which[~of_target]].astype(np.int32))) for s in sums]
-            totals = np.zeros((3, asked.num_rows), np.int64)
+            ends = np.cumsum(lengths)
+            mine = np.flatnonzero(~from_target)
+            found = [
+                pa.array([_packed(s[which[ends[i] - lengths[i] : ends[i]]].astype(np.int32)) for i in mine], pa.binary()) for s in sums
+            ]
+            totals = np.zeros((3, len(mine)), np.int64)
             totals[:, :1] = np.array([is_word.sum(), *(s[is_word].sum() for s in sums)])[:, None]
-            columns = [asked["bucket"].combine_chunks(), asked["part"].combine_chunks(), *lists, *map(pa.array, totals)]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "part", "background", "target", *_TOTALS])
+            keyed = [rows[name].combine_chunks().take(pa.array(mine)) for name in ("bucket", "part")]
+            yield pa.RecordBatch.from_arrays([*keyed, *found, *map(pa.array, totals)], ["bucket", "part", "background", "target", *_TOTALS])
 
 
 def corpus_counts(documents: DataFrame, target: DataFrame) -> DataFrame:
@@ -155,7 +178,8 @@ def _scored(distinct: int, totals: tuple[int, int]):
                 rows = rows.filter(is_text).combine_chunks()
                 text, ids = rows["text"].combine_chunks(), rows["doc_id"].combine_chunks()
                 keys, _ = _part_keys(text)
-                counts = [answers[side].combine_chunks().flatten().to_numpy() for side in ("target", "background")]
+                none = [np.zeros(0, np.int32)]
+                counts = [np.concatenate(none + [_unpacked(c, np.int32) for c in answers[side].to_pylist()]) for side in ("target", "background")]
                 if len(counts[0]) != len(keys):
                     raise RuntimeError("the documents changed between two reads; store them first")
                 for texts in text_slices(text):
@@ -205,6 +229,5 @@ def score_by_domain(documents: DataFrame, target: DataFrame) -> DataFrame:
 def document_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each of the ``documents`` resembles those labelled as good."""
     documents = read_columns(spark, data_dir, "documents")
-    # Stored first, so that the plan knows their size and moves the ids, if they are few, not the texts.
-    good = staged(read_columns(spark, data_dir, "labels").filter("quality = 1").select("doc_id").distinct(), "good-documents")
+    good = read_columns(spark, data_dir, "labels").filter("quality = 1").select("doc_id").distinct().hint("merge")
     return score_by_domain(documents, documents.select("doc_id", "text").join(good, "doc_id", "left_semi"))

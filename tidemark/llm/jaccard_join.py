@@ -206,7 +206,7 @@ def similar_documents(
 
     # Samples and ids move between tasks here; whole texts only once they are candidates.
     sampled = texts.mapInArrow(_sampled_tokens(words), "rep long, digest string, tokens array<int>")
-    sampled = sampled.join(copies.select("digest", "rep"), ["digest", "rep"]).dropDuplicates(["digest", "rep"])
+    sampled = sampled.join(copies.select("digest", "rep").hint("merge"), ["digest", "rep"]).dropDuplicates(["digest", "rep"])
     buckets = _buckets(staged(sampled.select("rep", "tokens"), "sampled-tokens"), runs_for_recall(min_jaccard, recall))
     spread = math.sqrt(min_jaccard * (1 - min_jaccard) / SAMPLES)
     blocks = in_blocks(buckets, "bucket", "rep", BLOCK_ROWS)
@@ -214,7 +214,7 @@ def similar_documents(
     groups = staged(connected_components(candidates), "candidate-groups")
 
     compared = staged(copies.join(groups.withColumnRenamed("node", "rep"), "rep"), "compared-texts")
-    grouped = texts.join(compared, ["digest", "rep"]).withColumn("row", F.xxhash64("rep", "digest")).drop("digest")
+    grouped = texts.join(compared.hint("merge"), ["digest", "rep"]).withColumn("row", F.xxhash64("rep", "digest")).drop("digest")
     blocks = in_blocks(grouped, "component", "rep", BLOCK_ROWS)
     found = map_groups(blocks, "pair", _links(words, min_jaccard), "rep long, links long, to long")
     found = staged(found, "document-links")

@@ -15,6 +15,7 @@ from tidemark.llm.text_arrays import RangeHash, Texts, Words, find_words, text_s
 
 TRAINING_TEXTS = 3000
 SEQUENCE_WORDS = 48
+SLICE_BYTES = 1 << 19  # of text whose features a task holds at once
 WEIGHTS = 1 << 17
 STEPS = 40
 NO_LANGUAGE = "und"
@@ -213,7 +214,7 @@ def _identified(model: LanguageModel, names: tuple[str, str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = np.array([*model.languages, NO_LANGUAGE], dtype=object)
         for batch in batches:
-            for texts in text_slices(batch.column("text")):
+            for texts in text_slices(batch.column("text"), SLICE_BYTES):
                 folded, words = letter_words(texts)
                 opens = np.zeros(len(words.start), bool)
                 counts = np.diff(words.bounds)
