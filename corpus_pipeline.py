@@ -14,6 +14,7 @@ from tidemark.llm import decontamination, jaccard_join, language_crf, line_dedup
 from tidemark.llm.frames import read_columns, staged
 
 MIN_LANGUAGE_SHARE = 0.3
+CACHED_WORDS = 150_000  # of the tokenizer; workers keep them while other stages run
 BATCH_BYTES = 8 << 20  # of the documents that a task hands to Python at once
 
 
@@ -47,7 +48,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and the text they decode to."""
-    return piece_tokenizer.encode_texts(docs, piece_tokenizer.model_bytes())
+    return piece_tokenizer.encode_texts(docs, piece_tokenizer.model_bytes(), CACHED_WORDS)
 
 
 STAGES = [

@@ -37,7 +37,7 @@ class PieceModel:
     there, and its parts are looked up before they are encoded.
     """
 
-    def __init__(self, serialized: bytes):
+    def __init__(self, serialized: bytes, cached_words: int = CACHED_WORDS):
         from sentencepiece import sentencepiece_model_pb2
 
         model = sentencepiece_model_pb2.ModelProto.FromString(serialized)
@@ -45,6 +45,7 @@ class PieceModel:
         if kind.model_type != 2 or not kind.byte_fallback or rules.remove_extra_whitespaces or rules.precompiled_charsmap:
             raise ValueError("only BPE models with byte fallback that keep texts as they are can be used")
         self.end_id = kind.eos_id
+        self.cached_words = cached_words
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == 6}
         self.ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type == 1}
         self.scores = {p.piece: p.score for p in model.pieces if p.type == 1}
@@ -101,7 +102,7 @@ class PieceModel:
         """Whether merging the two pieces' text gives the two pieces again."""
         known = self._apart.get((left, right))
         if known is None:
-            if len(self._apart) >= CACHED_WORDS:
+            if len(self._apart) >= self.cached_words:
                 self._apart.clear()
             known = self._apart[left, right] = self.merge(left + right) == [left, right]
         return known
@@ -116,7 +117,7 @@ class PieceModel:
             part = word[start:end]
             found = self._parts.get(part)
             if found is None:
-                if len(self._parts) >= CACHED_WORDS:
+                if len(self._parts) >= self.cached_words:
                     self._parts.clear()
                 found = self._encode_part(part)
                 if len(part) <= 64:
@@ -173,7 +174,7 @@ class PieceModel:
         for word in self._split.findall(self.dummy + text.replace(" ", SPACE)) if text else ():
             found = known.get(word)
             if found is None:
-                if len(known) >= CACHED_WORDS:
+                if len(known) >= self.cached_words:
                     known.clear()
                 found = self._word_ids(word)
                 if len(word) <= 64:
@@ -191,10 +192,10 @@ class PieceModel:
 
 
 @lru_cache(maxsize=1)
-def piece_model(serialized: bytes) -> PieceModel:
+def piece_model(serialized: bytes, cached_words: int = CACHED_WORDS) -> PieceModel:
     """The model, loaded once in each Python worker, so that its tasks share
     the words seen before."""
-    return PieceModel(serialized)
+    return PieceModel(serialized, cached_words)
 
 
 def model_bytes(path: str | None = None) -> bytes:
@@ -203,9 +204,9 @@ def model_bytes(path: str | None = None) -> bytes:
         return file.read()
 
 
-def _encoded(model: bytes, keys: list[str], full: bool):
+def _encoded(model: bytes, keys: list[str], full: bool, cached_words: int = CACHED_WORDS):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = piece_model(model)
+        tokenizer = piece_model(model, cached_words)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 rows = batch.slice(first, 500)
@@ -229,16 +230,18 @@ def _encoded(model: bytes, keys: list[str], full: bool):
     return run
 
 
-def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
+def encode_texts(documents: DataFrame, model: bytes, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Tokenise every text with a SentencePiece BPE model, and decode it again.
 
     Returns ``doc_id``, ``token_ids`` (ending in the end id) and ``decoded``,
     which equals the text, but for U+2581, which comes back as a space. A null
     or empty text has the end id alone. Repeated rows give repeated rows.
+    Every Python worker keeps the pieces of up to ``cached_words`` words, about
+    0.6 KB each, until Spark ends it.
     """
     rows = documents.select("doc_id", "text")
     schema = rows.select("doc_id").withColumns({"token_ids": F.array().cast("array<int>"), "decoded": F.lit("")}).schema
-    return rows.mapInArrow(_encoded(model, ["doc_id"], True), schema)
+    return rows.mapInArrow(_encoded(model, ["doc_id"], True, cached_words), schema)
 
 
 def token_digests(documents: DataFrame, model: bytes) -> DataFrame:
