@@ -61,6 +61,6 @@ def spark_rows(df) -> Counter:
 def duck_rows(data_dir: str, sql: str) -> Counter:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("feed_lines", "event_store", "metric_store", "landing_files"):
+    for name in ("feed_lines", "event_store", "metric_store", "landing_files", "events_v1", "events_v2"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name)}.parquet')")
     return Counter(tuple(norm(x) for x in row) for row in con.execute(sql).fetchall())

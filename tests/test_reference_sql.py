@@ -33,6 +33,8 @@ PAIRS = [
     (jobs.load_feed_day_by_day, event_store.DAILY_LOAD_SQL),
     (jobs.replay_quarantine, refresh.REPLAYED_METRICS_SQL),
     (jobs.upsert_metric_store, upsert.UPSERTED_METRICS_SQL),
+    (jobs.schema_evolution_latest_view, layout.LATEST_EVENTS_SQL),
+    (jobs.backfill_metric_history, upsert.BACKFILLED_METRICS_SQL),
     (jobs.write_partitioned_events, layout.RAW_EVENTS_BY_INGEST_DATE_SQL),
     (jobs.list_events, serving.ALL_STORED_EVENTS_SQL),
     (jobs.get_event, serving.PLACEHOLDER_EVENT_SQL),

@@ -134,6 +134,13 @@ def test_merges_and_metric_upserts_build_on_each_other(spark, small_dir, scratch
     assert versions.current(spark, scratch_dir).number == 2
 
 
+def test_backfilling_again_changes_nothing(spark, small_dir, scratch_dir):
+    filled = spark_rows(jobs.backfill_metric_history(spark, small_dir, store=scratch_dir))
+    stored = jobs.latest_metric_rows(spark, small_dir)
+    assert spark_rows(stored) <= filled and len(filled) > stored.count()
+    assert spark_rows(jobs.backfill_metric_history(spark, small_dir, run_ts=RUN_TS, store=scratch_dir)) == filled
+
+
 # Daily loads -----------------------------------------------------------------------
 
 

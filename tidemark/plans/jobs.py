@@ -340,6 +340,34 @@ def upsert_metric_store(
     return versions.read_parts(spark, root, TABLE_METRICS, [metrics_part], METRICS_SCHEMA)
 
 
+def schema_evolution_latest_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event as the newest of the three versions of the events table
+    holds it, under the current schema."""
+    return layout.latest_events(spark, data_dir)
+
+
+def backfill_metric_history(
+    spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME, store: str | None = None
+) -> DataFrame:
+    """Add metrics for the weeks that only older event tables cover; return the
+    filled table, which takes the place of the stored one in ``store``.
+
+    New rows are stamped with ``run_ts``, by default the time of the last run
+    whose metrics are stored."""
+    configure(spark)
+    root = store or _out(spark, "backfill_metric_history")
+    before = versions.current(spark, root)
+    stored = _metric_store(spark, data_dir)
+    if before and TABLE_METRICS in before.tables:
+        stored = versions.read_parts(spark, root, TABLE_METRICS, before.tables[TABLE_METRICS], METRICS_SCHEMA)
+    run_ts = run_ts or refresh.high_water_mark(stored, "processed_at")
+    part = versions.new_part(TABLE_METRICS)
+    filled = upsert.backfill_metrics(layout.latest_events(spark, data_dir), stored, run_ts, job_name)
+    write_table(filled, f"{root}/{part}", METRICS_SCHEMA)
+    versions.publish(spark, root, before, "backfill", {TABLE_METRICS: [part]})
+    return versions.read_parts(spark, root, TABLE_METRICS, [part], METRICS_SCHEMA)
+
+
 def write_partitioned_events(spark: SparkSession, data_dir: str, run_ts=None, job_name=DEFAULT_JOB_NAME) -> DataFrame:
     """Write valid events partitioned by ingestion date, ordered by event
     time, and read the table back.

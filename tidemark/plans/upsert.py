@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.dedup import latest_metric_rows
 from tidemark.operators.metrics import bucket_parts, metrics_from_totals, minute_totals
 from tidemark.operators.validate import EVENT_SELECT, PARSED_FEED_SQL
+from tidemark.plans.layout import LATEST_EVENTS_CTE
 from tidemark.schemas import BUCKET_COLUMNS, DEFAULT_JOB_NAME, EVENT_COLUMNS, METRICS_COLUMNS
 
 INSERTED, REPLACED, OUTDATED = "inserted", "replaced", "outdated"
@@ -101,6 +102,17 @@ def upsert_metrics(
     return kept.select(*METRICS_COLUMNS).unionByName(recomputed.select(*METRICS_COLUMNS))
 
 
+def backfill_metrics(
+    events: DataFrame, metric_store: DataFrame, run_ts: dt.datetime | Column, job_name: str | Column = DEFAULT_JOB_NAME
+) -> DataFrame:
+    """The current stored metrics, and rows for the minutes that hold ``events``
+    but aren't stored. Stored minutes stay as they are, whatever the events say,
+    so doing it again adds nothing."""
+    stored = latest_metric_rows(metric_store)
+    computed = metrics_from_totals(minute_totals(events), run_ts, job_name).select(*METRICS_COLUMNS)
+    return stored.unionByName(computed.join(stored.select(*BUCKET_COLUMNS), list(BUCKET_COLUMNS), "left_anti"))
+
+
 # Reference SQL (DuckDB) --------------------------------------------------------------
 
 # Appends the CTE `merged` (stored events upserted with the feed's valid
@@ -160,3 +172,28 @@ UPSERTED_METRICS_SQL = (
 )
 SELECT * FROM kept UNION ALL SELECT * FROM recomputed"""
 )
+
+
+BACKFILLED_METRICS_SQL = (
+    LATEST_EVENTS_CTE
+    + f""", stored_current AS (
+  SELECT service, event_date, event_hour, event_minute, request_count, avg_latency_ms, error_rate,
+         timezone('UTC', processed_at) AS processed_at, processed_by
+  FROM metric_store
+  QUALIFY row_number() OVER (PARTITION BY service, event_date, event_hour, event_minute
+                             ORDER BY metric_store.processed_at DESC) = 1
+), computed AS (
+  SELECT service, strftime(event_ts, '%Y-%m-%d') AS event_date, CAST(hour(event_ts) AS BIGINT) AS event_hour,
+         CAST(minute(event_ts) AS BIGINT) AS event_minute, count(*) AS request_count,
+         CAST(sum(coalesce(latency_ms, 0)) AS DOUBLE) / count(*) AS avg_latency_ms,
+         CAST(sum({_ERROR_SQL}) AS DOUBLE) / count(*) AS error_rate,
+         (SELECT timezone('UTC', max(processed_at)) FROM metric_store) AS processed_at,
+         'tidemark.pipeline' AS processed_by
+  FROM latest_events WHERE service IS NOT NULL GROUP BY 1, 2, 3, 4
+)
+SELECT * FROM stored_current
+UNION ALL
+SELECT c.* FROM computed c ANTI JOIN stored_current s
+  ON s.service = c.service AND s.event_date = c.event_date AND s.event_hour = c.event_hour
+ AND s.event_minute = c.event_minute"""
+)
