@@ -6,7 +6,7 @@ import pytest
 from helpers import duck_rows, spark_rows
 
 from tidemark.operators import analytics, dedup, metrics, quality, series, serving, spans, validate
-from tidemark.plans import event_store, jobs, layout, refresh, upsert
+from tidemark.plans import erasure, event_store, jobs, layout, refresh, upsert
 
 PAIRS = [
     (jobs.scan_table_job, serving.ALL_STORED_EVENTS_SQL),
@@ -73,6 +73,9 @@ PAIRS = [
     (jobs.user_sessions, spans.USER_SESSIONS_SQL),
     (jobs.error_incidents, spans.ERROR_INCIDENTS_SQL),
     (jobs.audit_producer_deliveries, quality.PRODUCER_DELIVERIES_SQL),
+    (jobs.survey_feed_fields, quality.FEED_FIELDS_SQL),
+    (jobs.purchase_funnel, spans.PURCHASE_FUNNEL_SQL),
+    (jobs.erase_user_data, erasure.ERASED_PROBE_SQL),
 ]
 
 

@@ -6,8 +6,8 @@ import datetime as dt
 
 from helpers import RUN_TS, at, feed, request
 
-from tidemark.operators.quality import audit_producer_deliveries
-from tidemark.operators.spans import error_incidents, user_sessions
+from tidemark.operators.quality import audit_producer_deliveries, survey_fields
+from tidemark.operators.spans import error_incidents, purchase_funnel, user_sessions
 from tidemark.operators.validate import parse_lines, valid_events
 from tidemark.schemas import LANDING_FILES_SCHEMA
 
@@ -45,3 +45,31 @@ def test_lost_files_and_lines_by_producer(spark):
     assert rows == {"shop": (2, 1, 7, 4, 3, 1, 1, 1 / 3), None: (1, 1, 1, 1, 0, 0, 0, None)}
     [unknown] = audit_producer_deliveries(lines, manifest.limit(0), "none").collect()
     assert tuple(unknown) == (None, 0, 0, 0, 0, 3, 1, 1, 1 / 3)
+
+
+def test_fields_by_producer_and_type(spark):
+    raws = ['{"user_id": 7, "\\u0061": null, "a": [1]}', '{"user_id": 1.5, "A": {"a": "x"}}', '["user_id"]', '{"user_id"', "{}"]
+    manifest = spark.createDataFrame([("landing/test.jsonl", "shop", RUN_TS, 5)] * 2, LANDING_FILES_SCHEMA)
+    rows = {tuple(row) for row in survey_fields(feed(spark, raws), manifest).collect()}
+    first, second = at("11:00"), at("11:00:01")
+    assert rows == {
+        ("shop", "user_id", "number", 2, first, second, True),
+        ("shop", "a", "array", 1, first, first, False),
+        ("shop", "A", "object", 1, second, second, False),
+    }
+    assert {row.producer for row in survey_fields(feed(spark, raws), manifest.limit(0)).collect()} == {None}
+
+
+def test_steps_count_only_after_the_step_before_passed(spark):
+    raws = [
+        request("a", "08:00", "catalog"),  # before the search
+        request("b", "08:05", "search", 500),
+        request("c", "08:20", "search"),
+        request("d", "08:20", "catalog"),  # at the same time is in time
+        request("e", "08:45", "checkout", 503),
+        request("f", "12:00", "search", None),
+        request("g", "12:01", "checkout"),
+        request("h", "18:00", "auth"),
+    ]
+    rows = {tuple(row)[1:] for row in purchase_funnel(events(spark, raws)).collect()}
+    assert rows == {(1, "search", 2, 2), (2, "catalog", 1, 1), (3, "checkout", 1, 0), (4, "payments", 0, 0)}

@@ -13,7 +13,7 @@ from tidemark.operators.dedup import deduplicate_events
 from tidemark.operators.metrics import minute_metrics
 from tidemark.operators.serving import get_event, list_events
 from tidemark.operators.validate import parse_lines, valid_events
-from tidemark.plans import event_store, jobs, refresh
+from tidemark.plans import erasure, event_store, jobs, refresh
 from tidemark.schemas import EVENT_COLUMNS, EVENT_SCHEMA, FEED_SCHEMA, SERVICES
 from tidemark.sources import versions
 from tidemark.sources.lines import read_lines, read_texts
@@ -219,6 +219,18 @@ def test_a_recovered_line_replaces_an_older_version(spark, scratch_dir):
     assert versions.current(spark, scratch_dir).tables["events"] == after.tables["events"]
 
 
+def test_erased_users_leave_no_line_and_no_event(spark, scratch_dir):
+    raws = [request("a", "10:00"), request("b", "10:00").replace("ida", "Ida"), '{"user_id": "\\u0069da"}', '{"note": "ida"}',
+            '{"user_id": "ida", "user_id": "eve"}', 'cut off "ida', "[]", None]
+    first = {"lines": feed(spark, raws), "events": valid(spark, *raws[:2])}
+    counts = [tuple(row) for row in erasure.erase_users(spark, scratch_dir, first, ["ida", "ann"]).collect()]
+    assert counts == [("lines", 8, 3, 5), ("events", 2, 1, 1)]
+    left = versions.read_parts(spark, scratch_dir, "lines", versions.current(spark, scratch_dir).tables["lines"], FEED_SCHEMA)
+    assert spark_rows(left) == spark_rows(first["lines"].filter("line_id in (1, 3, 4, 6, 7)"))
+    again = [tuple(row) for row in erasure.erase_users(spark, scratch_dir, first, ["ida", "ann"]).collect()]
+    assert again == [("lines", 5, 0, 5), ("events", 1, 0, 1)]
+
+
 # Numbers and files --------------------------------------------------------------------
 
 

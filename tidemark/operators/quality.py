@@ -14,11 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.json import STATUS_OBJECT, decode_status, json_type, wrapped_parse
 from tidemark.functions.literals import string_lit, timestamp_lit
 from tidemark.operators.analytics import exact_percentiles, hour_start
 from tidemark.operators.dedup import DEDUPLICATED_CTE
 from tidemark.operators.validate import PARSED_FEED_SQL
-from tidemark.schemas import DEFAULT_JOB_NAME, EVENT_COLUMNS
+from tidemark.schemas import DEFAULT_JOB_NAME, ERROR_FIELD_ORDER, EVENT_COLUMNS
 
 
 def _seconds_between(later: str, earlier: str):
@@ -262,6 +263,32 @@ def audit_producer_deliveries(parsed: DataFrame, landing_files: DataFrame, place
     return totals.withColumn("reject_rate", F.try_divide("invalid_lines", "lines_received"))
 
 
+def survey_fields(lines: DataFrame, landing_files: DataFrame) -> DataFrame:
+    """Which fields with which JSON types each producer sends: lines that hold
+    them, first and last arrival, and whether events are made from the field.
+
+    Counts every line that is a JSON object, valid or not. Of a key that a line
+    repeats, the last value counts. Fields are totalled per file before they
+    meet the manifest; files that it lacks count under a null producer.
+    """
+    wrapped = lines.select("source", "arrived_at", "raw", wrapped_parse(F.col("raw")).alias("wrapped"))
+    objects = wrapped.filter(decode_status(F.col("raw"), F.col("wrapped")) == STATUS_OBJECT)
+    objects = objects.select("source", "arrived_at", F.try_variant_get("wrapped", "$[0]", "variant").alias("line"))
+    fields = objects.lateralJoin(lines.sparkSession.tvf.variant_explode(F.col("line").outer()))
+    kind = F.regexp_extract(json_type(F.col("value")), "^[A-Z]+", 0)
+    names = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+    known = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    per_file = fields.groupBy("source", F.col("key").alias("field"), F.coalesce(known[kind], F.lit("number")).alias("json_type")).agg(
+        F.count(F.lit(1)).alias("lines"), F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")
+    )
+    return (
+        per_file.join(landing_files.select("source", "producer").distinct(), "source", "left")
+        .groupBy("producer", "field", "json_type")
+        .agg(F.sum("lines").alias("lines"), F.min("first").alias("first_arrived_at"), F.max("last").alias("last_arrived_at"))
+        .withColumn("in_model", F.col("field").isin(*ERROR_FIELD_ORDER, "event_ts"))
+    )
+
+
 # Reference SQL (DuckDB) --------------------------------------------------------------
 
 REJECT_RATE_BY_SOURCE_SQL = (
@@ -400,3 +427,15 @@ SELECT producer, count(l.source) AS files_sent, count(l.source) FILTER (received
        CAST(coalesce(sum(placeholders), 0) AS BIGINT) AS placeholder_lines, sum(invalid) / sum(received) AS reject_rate
 FROM landing_files l FULL JOIN received r ON l.source = r.source GROUP BY producer"""
 )
+
+FEED_FIELDS_SQL = (
+    PARSED_FEED_SQL
+    + """SELECT f.producer, m.key AS field,
+       CASE m.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object'
+                   WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+       count(*) AS lines, min(d.arrived_at) AS first_arrived_at, max(d.arrived_at) AS last_arrived_at,
+       m.key IN ('event_id', 'timestamp', 'event_ts', 'service', 'event_type', 'latency_ms', 'status_code', 'user_id',
+                 'processed_at', 'processed_by') AS in_model
+FROM members m JOIN decoded d USING (line_id) LEFT JOIN (SELECT DISTINCT source, producer FROM landing_files) f USING (source)
+GROUP BY ALL"""
+)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import analytics, dedup, metrics, quality, series, serving, spans, validate
-from tidemark.plans import event_store, layout, refresh, upsert
+from tidemark.plans import erasure, event_store, layout, refresh, upsert
 from tidemark.schemas import (
     DEFAULT_JOB_NAME,
     EVENT_COLUMNS,
@@ -34,7 +34,7 @@ from tidemark.schemas import (
 from tidemark.session import configure, fresh_dir
 from tidemark.sources import versions
 from tidemark.sources.lines import read_texts
-from tidemark.sources.tables import read_feed, read_table, scan_table, write_table
+from tidemark.sources.tables import read_feed, read_table, scan_table, table_path, write_table
 
 
 def _out(spark: SparkSession, job: str) -> str:
@@ -492,6 +492,11 @@ def user_sessions(spark: SparkSession, data_dir: str, gap: dt.timedelta = spans.
     return spans.user_sessions(_events(spark, data_dir), gap)
 
 
+def purchase_funnel(spark: SparkSession, data_dir: str, steps=spans.PURCHASE_STEPS) -> DataFrame:
+    """Sessions of stored events that attempt and pass each step, per day."""
+    return spans.purchase_funnel(_events(spark, data_dir), steps)
+
+
 # Metric time series -------------------------------------------------------------
 
 
@@ -613,6 +618,23 @@ def audit_producer_deliveries(spark: SparkSession, data_dir: str, placeholder: s
     return quality.audit_producer_deliveries(parsed, read_table(spark, data_dir, "landing_files"), placeholder)
 
 
+def survey_feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields each producer sends, with their JSON types and arrival span."""
+    configure(spark)
+    feed = read_feed(spark, data_dir, ("source", "arrived_at", "raw"))
+    return quality.survey_fields(feed, read_table(spark, data_dir, "landing_files"))
+
+
+def erase_user_data(spark: SparkSession, data_dir: str, users=("synthetic-probe",), store: str | None = None) -> DataFrame:
+    """Erase all rows of ``users`` from the raw lines and both event tables;
+    report the numbers. With ``store``, tables that an earlier run left there
+    are replaced; the first run starts from those of the data folder."""
+    configure(spark)
+    first = {name: read_table(spark, data_dir, name) for name in ("feed_lines", "event_store")}
+    first["events_v2"] = spark.read.parquet(table_path(data_dir, "events_v2"))
+    return erasure.erase_users(spark, store or _out(spark, "erase_user_data"), first, users)
+
+
 # Reference SQL (DuckDB) of the default parameterised query.
 SERVICE_HEALTH_REFERENCE_SQL = """
 SELECT e.service, count(*) AS events, avg(e.latency_ms) AS avg_latency_ms, m.minutes
