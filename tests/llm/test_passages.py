@@ -35,6 +35,24 @@ def test_later_runs_of_lines_go(spark):
     assert sorted(str(r.text) for r in again.collect()) == sorted(str(t) for t in left.values() for _ in range(2))
 
 
+def test_repeated_lines_match_a_plain_search(spark):
+    rng = random.Random(9)
+    kinds = ["a", "b b", "c c c", "d d d d d", "e e e e e e e"]
+    texts = [[rng.choice(kinds) for _ in range(rng.randint(0, 14))] for _ in range(60)] + [["a"] * 40, ["a"] * 40]
+    size, seen, expected = 8, set(), {}
+    for doc_id, lines in enumerate(texts):
+        for i in range(len(lines)):
+            for j in range(i + 1, len(lines) + 1):
+                run = tuple(lines[i:j])
+                if len(" ".join(run).split()) >= size:
+                    if run in seen:
+                        expected.setdefault(doc_id, set()).update(range(i, j))
+                    seen.add(run)
+    frame = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: set(r.lines) for r in line_dedup.documents_with_repeats(frame, size).collect()}
+    assert found == expected and len(expected) > 20
+
+
 def test_repeated_passages_are_found_wherever_they_start(spark):
     rng = random.Random(5)
     passage = _prose(rng, 90)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.frames import read_columns, staged
@@ -29,83 +29,71 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.withColumns({"at": F.row_number().over(order), "before": F.coalesce(before, F.lit(0)).cast("long")})
 
 
+def _windows(lines: DataFrame, min_words: int) -> DataFrame:
+    """Shortest runs of lines with ``min_words`` words: one from each line
+    onwards and one back from each line, unless the two are the same. Each has
+    its first and last line, a hash of its content, and its fingerprint: the
+    smallest line hash in it, with the place of that line."""
+    lines = lines.withColumn("end", F.col("before") + F.col("words"))
+    onwards = Window.partitionBy("doc").orderBy("before").rangeBetween(0, min_words - 1)
+    back = Window.partitionBy("doc").orderBy("end").rangeBetween(1 - min_words, 0)
+    runs = [
+        F.struct(
+            F.min("at").over(window).alias("low"),
+            F.max("at").over(window).alias("high"),
+            F.min(F.struct("hash", "at")).over(window).alias("least"),
+            F.xxhash64(F.collect_list("hash").over(window)).alias("content"),
+            (F.sum("words").over(window) - spare).alias("total"),
+        )
+        for window, spare in ((onwards, F.lit(0)), (back, F.col("words")))
+    ]
+    both = lines.select("doc", "doc_id", F.array(*runs).alias("runs"))
+    found = both.select("doc", "doc_id", F.inline("runs")).filter(F.col("total") >= min_words)
+    return found.select("doc", "doc_id", "low", "high", "content", F.col("least.hash").alias("print"), F.col("least.at").alias("print_at"))
+
+
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Lines to delete, since a run of lines that holds them came earlier.
 
     A run is a sequence of lines with at least ``min_words`` words in all, and
     "earlier" is by ``doc_id``, then by place in the document. Returns ``doc``
-    (see ``_keyed``), ``line`` (0-based) and ``first_doc_id``, the document
-    that keeps the run.
-
-    Winnowing: a window starts at each line and takes in lines until it has
-    ``min_words`` words; its smallest line hash is its fingerprint. Whatever
-    run two documents share, it holds a whole window, and that window selects
-    the same line in both. Windows with a fingerprint that occurs once in the
-    corpus can't repeat and drop out. The others meet their first occurrence
-    in an aggregation, not in a join of all pairs, so a passage that very many
-    documents hold costs no more than other text. Every match then gives an
-    alignment of two documents, along which it extends both ways while lines
-    are equal.
+    (see ``_keyed``), ``line`` (0-based) and ``first_doc_id``, a document that
+    holds the line in such a run earlier.
+
+    Winnowing: the fingerprint of a window is its smallest line hash. Whatever
+    run two documents share, every line of it lies in a window within the run,
+    and that window selects the same line in both. Windows with a fingerprint
+    that occurs once in the corpus can't repeat and drop out. The others meet
+    their first occurrence in an aggregation, not in a join of all pairs, so a
+    passage that very many documents hold costs no more than other text. Every
+    match extends from the fingerprint both ways to the ends of its window, and
+    overlapping ones cover the whole run. So the work grows with the number of
+    lines, also where one text repeats the same line over and over.
     """
     lines = staged(_lines(documents), "lines")
-    window = Window.partitionBy("doc").orderBy("before").rangeBetween(0, min_words - 1)
-    windows = lines.select(
-        "doc",
-        "doc_id",
-        "at",
-        F.min(F.struct("hash", "at")).over(window).alias("least"),
-        F.xxhash64(F.collect_list("hash").over(window)).alias("content"),
-        F.sum("words").over(window).alias("total"),
-    ).filter(F.col("total") >= min_words)
-    print_at = F.col("least.at").alias("print_at")
-    windows = windows.select("doc", "doc_id", "at", "content", F.col("least.hash").alias("print"), print_at)
-    windows = staged(windows, "windows")
-
-    place = F.struct("doc_id", "doc", "at")
+    windows = staged(_windows(lines, min_words), "windows")
     spot = F.struct("doc", "print_at")
-    shared = windows.groupBy("print").agg(F.min(spot).alias("low"), F.max(spot).alias("high"))
-    shared = shared.filter("low <> high").select("print")
+    shared = windows.groupBy("print").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).filter("a <> b").select("print")
     candidates = windows.join(shared, "print", "left_semi")
+    place = F.struct("doc_id", "doc", "low")
     first = candidates.groupBy("print", "content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    first = first.filter("first <> last").drop("last")
-    matches = candidates.join(first, ["print", "content"]).filter(place != F.col("first"))
-    alignments = matches.select(
-        "doc",
-        F.col("first.doc").alias("source"),
-        F.col("first.doc_id").alias("first_doc_id"),
-        (F.col("at") - F.col("first.at")).alias("shift"),
-        F.lit(True).alias("matched"),
-        F.col("at"),
-    )
-    return _extended(lines, staged(alignments, "alignments"))
-
+    matches = candidates.join(first.filter("first <> last").drop("last"), ["print", "content"]).filter(place != F.col("first"))
+    reach = F.max(F.struct("high", F.col("first.doc_id").alias("first_doc_id"))).alias("reach")
+    opened = matches.groupBy("doc", F.col("low").alias("at")).agg(reach)
+    so_far = Window.partitionBy("doc").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    covered = lines.select("doc", "at", "line").join(opened, ["doc", "at"], "left").withColumn("reach", F.max("reach").over(so_far))
+    return covered.filter(F.col("reach.high") >= F.col("at")).select("doc", "line", "reach.first_doc_id")
 
-def _extended(lines: DataFrame, matches: DataFrame) -> DataFrame:
-    """Every line of the longest equal runs around ``matches``.
 
-    The lines of a document are compared with those of its source at the same
-    shift; equal lines in a row form a run, and runs that hold a match count.
-    """
-    pair = ["doc", "source", "shift"]
-    alignments = matches.groupBy(*pair).agg(F.min("first_doc_id").alias("first_doc_id"))
-    own = alignments.join(lines.select("doc", "at", "line", "hash"), "doc")
-    theirs = lines.select(F.col("doc").alias("source"), F.col("at").alias("source_at"), F.col("hash").alias("source_hash"))
-    equal = (
-        own.withColumn("source_at", F.col("at") - F.col("shift"))
-        .join(theirs, ["source", "source_at"])
-        .filter(F.col("hash") == F.col("source_hash"))
-        .select(*pair, "first_doc_id", "at", "line")
-    )
-    marked = equal.join(matches.select(*pair, "at", "matched").distinct(), [*pair, "at"], "left")
-    along = Window.partitionBy(*pair).orderBy("at")
-    runs = marked.withColumn("run", F.col("at") - F.row_number().over(along))
-    held = F.max("matched").over(Window.partitionBy(*pair, "run"))
-    return (
-        runs.withColumn("held", held)
-        .filter("held")
-        .groupBy("doc", "line")
-        .agg(F.min("first_doc_id").alias("first_doc_id"))
-    )
+def _left_over(cut: Column) -> Column:
+    """``text`` without the lines numbered in ``cut``, which ascend. The gaps
+    between them give one flag per line, so each line is looked at once."""
+    before = F.slice(F.concat(F.array(F.lit(-1)), cut), 1, F.size(cut))
+    gaps = F.zip_with(cut, before, lambda line, last: line - last - 1)
+    kept = F.flatten(F.transform(gaps, lambda gap: F.concat(F.array_repeat(F.lit(True), gap), F.array(F.lit(False)))))
+    lines = F.arrays_zip(F.split("text", "\n").alias("line"), kept.alias("kept"))
+    left = F.filter(lines, lambda line: F.coalesce(line.kept, F.lit(True)))
+    return F.array_join(F.transform(left, lambda line: line.line), "\n")
 
 
 def deduplicate_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -118,12 +106,10 @@ def deduplicate_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     stay as they are, and a text of repeated runs alone becomes empty or blank.
     """
     doubled = repeated_lines(_keyed(documents.select("doc_id", "text")), min_words)
-    cut = doubled.groupBy("doc").agg(F.collect_set("line").alias("cut"))
+    cut = doubled.groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("cut"))
     key, cut_lines = "__line_dedup_doc", "__line_dedup_cut"
     cut = cut.select(F.col("doc").alias(key), F.col("cut").alias(cut_lines))
-    lines = F.split("text", "\n")
-    left = F.filter(lines, lambda _, i: ~F.array_contains(F.col(cut_lines), i))
-    text = F.when(F.col(cut_lines).isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    text = F.when(F.col(cut_lines).isNull(), F.col("text")).otherwise(_left_over(F.col(cut_lines)))
     joined = documents.withColumn(key, F.xxhash64("doc_id", "text")).join(cut, key, "left")
     return joined.withColumn("text", text).select(*documents.columns)
 
@@ -138,8 +124,7 @@ def documents_with_repeats(documents: DataFrame, min_words: int = MIN_WORDS) ->
         F.array_sort(F.collect_set("line")).alias("lines"),
         F.array_sort(F.collect_set("first_doc_id")).alias("first_doc_ids"),
     )
-    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(F.col("lines"), i))
-    return keyed.join(cut, "doc").select("doc_id", "lines", "first_doc_ids", F.array_join(left, "\n").alias("text"))
+    return keyed.join(cut, "doc").select("doc_id", "lines", "first_doc_ids", _left_over(F.col("lines")).alias("text"))
 
 
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
