@@ -6,11 +6,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from tidemark.llm import domain_scoring, language_crf, piece_tokenizer, quality_network, toxicity
+from tidemark.llm.text_arrays import text_slices
 
 
 @pytest.fixture(scope="module")
@@ -94,6 +96,25 @@ def test_held_out_quality_and_toxicity(spark, data_root):
     assert _accuracy(toxicity.document_toxicity(spark, folder), labels, "toxic", "predicted") > 0.95
 
 
+def test_the_network_reads_every_byte():
+    rng = np.random.default_rng(4)
+    filters = rng.normal(0, 0.3, (quality_network.WIDTH, 256, quality_network.FILTERS)).astype(np.float32)
+    network = quality_network.QualityNetwork(filters, rng.normal(0, 0.3, 2 * quality_network.FILTERS).astype(np.float32), 0.2)
+    texts = ["", "a", "seven b", "eight by", "nine byte", *("".join(rng.choice([*"abc é"], n)) for n in (440, 455, 456, 457, 2001))]
+    expected = []
+    for text in texts:
+        data = text.encode().ljust(quality_network.WIDTH, b"\0")
+        windows = [sum(filters[j][data[i + j]] for j in range(quality_network.WIDTH)) for i in range(len(data) - quality_network.WIDTH + 1)]
+        size = quality_network.CHUNK_BYTES
+        chunks = np.tanh([np.max(windows[i : i + size], axis=0) for i in range(0, len(windows), size)])
+        total = np.concatenate([chunks.max(axis=0), chunks.mean(axis=0)]) @ network.weights + network.bias
+        expected.append(1 / (1 + np.exp(-total)))
+        data, count = quality_network._chunks(text)
+        np.testing.assert_allclose(np.tanh(quality_network._strongest(network, data, count)[1]), chunks, rtol=1e-4, atol=1e-5)
+    [column] = text_slices(pa.array(texts))
+    np.testing.assert_allclose(network.probabilities(column), expected, rtol=1e-4)
+
+
 def test_classifiers_without_labels_or_text(spark):
     documents = spark.createDataFrame([(1, None), (2, ""), (3, "ab"), (4, "x" * 3000)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -16,9 +16,8 @@ from tidemark.llm.text_arrays import Texts, text_slices
 TRAINING_TEXTS = 3000
 FILTERS = 16
 WIDTH = 8
-STEP = 2
 CHUNK_BYTES = 448  # a chunk also reads the first WIDTH - 1 bytes of the next one
-TRAINING_CHUNKS = 4
+CHUNKS_AT_ONCE = 512  # in training, which bounds its memory whatever the length of a text
 EPOCHS = 6
 BATCH = 64
 SLICE_BYTES = 1 << 19
@@ -35,9 +34,10 @@ class QualityNetwork:
 
     def responses(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Response of every filter to the windows that start at ``at``."""
-        total = self.filters[0][data[at]]
+        values = data.astype(np.intp)
+        total = self.filters[0].take(values[at], axis=0)
         for place in range(1, WIDTH):
-            total += self.filters[place][data[at + place]]
+            total += self.filters[place].take(values[at + place], axis=0)
         return total
 
     def probabilities(self, texts: Texts) -> np.ndarray:
@@ -49,9 +49,9 @@ class QualityNetwork:
         data = np.zeros(bounds[-1], np.uint8)
         row = np.repeat(np.arange(len(texts)), np.diff(texts.bounds))
         data[np.arange(len(texts.data)) + (bounds[:-1] - texts.bounds[:-1])[row]] = texts.data
-        windows = (sizes - WIDTH) // STEP + 1
+        windows = sizes - WIDTH + 1
         first = np.concatenate([[0], np.cumsum(windows)])
-        inside = (np.arange(first[-1]) - np.repeat(first[:-1], windows)) * STEP
+        inside = np.arange(first[-1]) - np.repeat(first[:-1], windows)
         responses = self.responses(data, inside + np.repeat(bounds[:-1], windows))
         chunks = np.flatnonzero(inside % CHUNK_BYTES == 0)
         pooled = np.tanh(np.maximum.reduceat(responses, chunks, axis=0))
@@ -61,21 +61,34 @@ class QualityNetwork:
         return 1 / (1 + np.exp(-(document @ self.weights + self.bias)))
 
 
-def _training_chunks(texts: list[str], rng: np.random.Generator) -> list[np.ndarray]:
-    """Up to ``TRAINING_CHUNKS`` chunks of each text, drawn at random."""
-    length = CHUNK_BYTES + WIDTH
-    found = []
-    for text in texts:
-        data = np.frombuffer(text.encode(), np.uint8)
-        count = max(1, -(-(len(data) - WIDTH + 1) // CHUNK_BYTES))
-        data = np.pad(data, (0, max(0, count * CHUNK_BYTES + WIDTH - len(data))))
-        some = np.sort(rng.permutation(count)[:TRAINING_CHUNKS]) * CHUNK_BYTES
-        found.append(data[some[:, None] + np.arange(length)])
-    return found
+def _chunks(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """All chunks of a text, filled up with zeros, and how many windows start
+    in each."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    windows = max(1, len(data) - WIDTH + 1)
+    starts = np.arange(0, windows, CHUNK_BYTES)
+    data = np.pad(data, (0, starts[-1] + CHUNK_BYTES + WIDTH - 1 - len(data)))
+    return data[starts[:, None] + np.arange(CHUNK_BYTES + WIDTH - 1)], np.minimum(windows - starts, CHUNK_BYTES)
+
+
+def _strongest(network: QualityNetwork, data: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each chunk and filter, the window of the largest response and that
+    response."""
+    best, top = [], []
+    at = np.arange(CHUNK_BYTES)
+    for first in range(0, len(data), CHUNKS_AT_ONCE):
+        some = data[first : first + CHUNKS_AT_ONCE]
+        places = np.arange(len(some))[:, None] * data.shape[1] + at
+        responses = network.responses(some.ravel(), places.ravel()).reshape(len(some), len(at), FILTERS)
+        responses[at >= windows[first : first + CHUNKS_AT_ONCE, None]] = -np.inf
+        best.append(responses.argmax(axis=1))
+        top.append(np.take_along_axis(responses, best[-1][:, None, :], 1)[:, 0])
+    return np.concatenate(best), np.concatenate(top)
 
 
 def train(texts: list[str], labels: list[int], seed: int = 2) -> QualityNetwork:
-    """Learn filters and weights by stochastic gradient descent (Adam)."""
+    """Learn filters and weights by stochastic gradient descent (Adam), from all
+    chunks of every text."""
     rng = np.random.default_rng(seed)
     share = min(0.99, max(0.01, float(np.mean(labels)) if labels else 0.5))
     filters = rng.normal(0, 0.15, (WIDTH, 256, FILTERS)).astype(np.float32)
@@ -86,20 +99,17 @@ def train(texts: list[str], labels: list[int], seed: int = 2) -> QualityNetwork:
     truth = np.array(labels, np.float32)
     parameters = [network.filters, network.weights]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
-    at = np.arange(0, CHUNK_BYTES, STEP)
+    chunks = [_chunks(text) for text in texts]
     step = 0
     for _ in range(EPOCHS):
-        chunks = _training_chunks(texts, rng)
         order = rng.permutation(len(texts))
         for batch in np.split(order, range(BATCH, len(order), BATCH)):
-            data = np.concatenate([chunks[i] for i in batch])
-            counts = np.array([len(chunks[i]) for i in batch])
+            data, windows = (np.concatenate([chunks[i][part] for i in batch]) for part in (0, 1))
+            counts = np.array([len(chunks[i][1]) for i in batch])
             starts = np.cumsum(counts) - counts
             lines = np.arange(len(data))
-            places = (lines[:, None] * data.shape[1] + at).ravel()
-            responses = network.responses(data.ravel(), places).reshape(len(data), len(at), FILTERS)
-            best = responses.argmax(axis=1)
-            pooled = np.tanh(np.take_along_axis(responses, best[:, None, :], 1)[:, 0])
+            best, responses = _strongest(network, data, windows)
+            pooled = np.tanh(responses)
             owner = np.repeat(np.arange(len(batch)), counts)
             top = np.maximum.reduceat(pooled, starts, axis=0)
             document = np.hstack([top, np.add.reduceat(pooled, starts, axis=0) / counts[:, None]])
@@ -109,7 +119,7 @@ def train(texts: list[str], labels: list[int], seed: int = 2) -> QualityNetwork:
             to_chunks *= 1 - pooled**2
             slope = np.zeros_like(filters)
             for place in range(WIDTH):
-                seen = data[lines[:, None], at[best] + place]
+                seen = data[lines[:, None], best + place]
                 np.add.at(slope[place], (seen, np.arange(FILTERS)), to_chunks)
             network.bias -= 0.05 * float(error.mean())
             step += 1
