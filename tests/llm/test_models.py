@@ -96,7 +96,8 @@ def test_held_out_quality_and_toxicity(spark, data_root):
     assert _accuracy(toxicity.document_toxicity(spark, folder), labels, "toxic", "predicted") > 0.95
 
 
-def test_the_network_reads_every_byte():
+def test_the_network_reads_every_byte(monkeypatch):
+    monkeypatch.setattr(quality_network, "CHUNKS_AT_ONCE", 3)
     rng = np.random.default_rng(4)
     filters = rng.normal(0, 0.3, (quality_network.WIDTH, 256, quality_network.FILTERS)).astype(np.float32)
     network = quality_network.QualityNetwork(filters, rng.normal(0, 0.3, 2 * quality_network.FILTERS).astype(np.float32), 0.2)

@@ -17,7 +17,7 @@ TRAINING_TEXTS = 3000
 FILTERS = 16
 WIDTH = 8
 CHUNK_BYTES = 448  # a chunk also reads the first WIDTH - 1 bytes of the next one
-CHUNKS_AT_ONCE = 512  # in training, which bounds its memory whatever the length of a text
+CHUNKS_AT_ONCE = 512  # bounds the memory for responses, whatever the length of a text
 EPOCHS = 6
 BATCH = 64
 SLICE_BYTES = 1 << 19
@@ -34,10 +34,9 @@ class QualityNetwork:
 
     def responses(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Response of every filter to the windows that start at ``at``."""
-        values = data.astype(np.intp)
-        total = self.filters[0].take(values[at], axis=0)
+        total = self.filters[0].take(data[at], axis=0)
         for place in range(1, WIDTH):
-            total += self.filters[place].take(values[at + place], axis=0)
+            total += self.filters[place].take(data[at + place], axis=0)
         return total
 
     def probabilities(self, texts: Texts) -> np.ndarray:
@@ -52,9 +51,15 @@ class QualityNetwork:
         windows = sizes - WIDTH + 1
         first = np.concatenate([[0], np.cumsum(windows)])
         inside = np.arange(first[-1]) - np.repeat(first[:-1], windows)
-        responses = self.responses(data, inside + np.repeat(bounds[:-1], windows))
+        at = inside + np.repeat(bounds[:-1], windows)
         chunks = np.flatnonzero(inside % CHUNK_BYTES == 0)
-        pooled = np.tanh(np.maximum.reduceat(responses, chunks, axis=0))
+        pooled = []
+        ends = np.append(chunks, len(at))
+        for first_chunk in range(0, len(chunks), CHUNKS_AT_ONCE):
+            some = ends[first_chunk : first_chunk + CHUNKS_AT_ONCE + 1]
+            responses = self.responses(data, at[some[0] : some[-1]])
+            pooled.append(np.maximum.reduceat(responses, some[:-1] - some[0], axis=0))
+        pooled = np.tanh(np.concatenate(pooled))
         starts = np.searchsorted(chunks, first[:-1])
         counts = np.diff(np.append(starts, len(chunks)))[:, None]
         document = np.hstack([np.maximum.reduceat(pooled, starts, axis=0), np.add.reduceat(pooled, starts, axis=0) / counts])
