@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from helpers import RUN_TS, at, feed, request
@@ -174,6 +175,27 @@ def test_stream_metrics_of_an_id_that_many_lines_share(spark, stream_dirs):
     assert row.avg_latency_ms == pytest.approx((120 + 59) / 121) and row.error_rate == pytest.approx(120 / 121)
 
 
+def test_stream_metrics_of_a_repeated_batch(spark, stream_dirs):
+    """Latest versions are stored beside the metrics, not held in executor memory. A
+    batch that runs again compares with earlier batches only, also after a compaction."""
+    landing, out, checkpoint = stream_dirs
+    phases = [
+        [request("a", "10:05", ms=1), request("b", "10:05", ms=2), request("c", "10:06", None)],
+        [request("a", "10:07", ms=3), request("b", "10:04", ms=4), request("c", "10:08", ms=5)],
+    ]
+    for phase, raws in enumerate(phases):
+        land(spark, raws, landing, at("11:00") + dt.timedelta(hours=phase))
+        before = shutil.copytree(checkpoint, f"{checkpoint}-before") if phase else checkpoint
+        query = streams.start_minute_metrics(spark, landing, out, checkpoint, RUN_TS)
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"] == []
+    for _ in range(2):
+        rows = streams.read_stream_metrics(spark, out, RUN_TS).collect()
+        assert sorted((r.event_minute, r.request_count, r.avg_latency_ms) for r in rows) == [(5, 1, 2), (7, 1, 3), (8, 1, 5)]
+        streams.compact_log(spark, f"{out}/latest_versions", streams.VERSIONS_SCHEMA, streams._latest_only, 1)
+        streams.start_minute_metrics(spark, landing, out, before, RUN_TS).awaitTermination()
+
+
 def test_stream_valid_events_exactly_once(spark, stream_dirs):
     landing, out, checkpoint = stream_dirs
     raws = [request("a", "10:30"), request("a", "10:30"), request("b", "10:30", status=700)]
