@@ -230,6 +230,21 @@ def test_watermarked_stream_drops_late_lines(spark, stream_dirs):
     assert (12, 0) in rows
 
 
+def test_watermarked_stream_keeps_its_state_on_disk(spark, stream_dirs):
+    """The ids it remembers are in a store on disk, not in executor memory, and still count once after a restart."""
+    landing, out, checkpoint = stream_dirs
+    for clock in ("12:00", "12:01"):
+        land(spark, [request("a", "12:00"), request(clock, "12:00")], landing, at(clock))
+        query = streams.start_minute_metrics_watermarked(spark, landing, out, checkpoint, RUN_TS)
+        query.awaitTermination()
+        stores = query.lastProgress["stateOperators"]
+        assert len(stores) == 2 and all("rocksdbSstFileSize" in store["customMetrics"] for store in stores)
+    land(spark, [request("z", "13:00")], landing, at("13:00"))
+    streams.start_minute_metrics_watermarked(spark, landing, out, checkpoint, RUN_TS).awaitTermination()
+    [row] = streams.read_watermarked_metrics(spark, out).collect()
+    assert (row.event_hour, row.event_minute, row.request_count) == (12, 0, 3)
+
+
 def test_read_lines_numbers_lines_across_many_splits(spark, scratch_dir):
     root = os.path.join(scratch_dir, "landing")
     os.makedirs(os.path.join(root, "a"))
